@@ -28,9 +28,12 @@ def cumulative_counts(df: DataFrame, value: str, descending: bool = False,
     """
     hist = (df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("rows")))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = hist.agg(F.percentile_approx(F.col(value), probs, 1000).alias("b")).scalar()
+    # buckets - 1 boundary values: a fixed-size array whatever the data size.
+    bounds = hist.agg(F.percentile_approx(F.col(value), probs, 1000).alias("b")).first()["b"] or []
     v = F.col(value)
-    bucket = F.size(F.filter(bounds, lambda b: (b > v) if descending else (b < v)))
+    bucket = F.lit(0)
+    for b in sorted(set(bounds)):
+        bucket = bucket + ((F.lit(b) > v) if descending else (F.lit(b) < v)).cast("int")
     hist = hist.withColumn("_bucket", bucket)
     order = F.desc(value) if descending else F.asc(value)
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

@@ -20,7 +20,9 @@ MONEY = "decimal(22,2)"
 AVG_MONEY = "decimal(14,2)"
 RATING = "decimal(5,2)"
 
-_WHOLE = Window.partitionBy()  # only ever applied to small grouped results
+def _whole():
+    """A window over all rows; only ever applied to small grouped results."""
+    return Window.partitionBy()
 
 
 def top_customers(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
@@ -225,7 +227,7 @@ def order_frequency(orders: DataFrame) -> DataFrame:
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count")))
     hist = per_customer.groupBy("order_count").agg(F.count(F.lit(1)).alias("num_customers"))
     return (hist.select("order_count", "num_customers",
-                        pct("num_customers", F.sum("num_customers").over(_WHOLE)).alias("pct"))
+                        pct("num_customers", F.sum("num_customers").over(_whole())).alias("pct"))
             .orderBy("order_count"))
 
 

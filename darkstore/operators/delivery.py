@@ -17,13 +17,15 @@ from darkstore.functions.rows import current_orders, is_on_time
 
 AVG = "decimal(14,2)"
 
-_WHOLE = Window.partitionBy()  # only ever applied to small grouped results
+def _whole():
+    """A window over all rows; only ever applied to small grouped results."""
+    return Window.partitionBy()
 
 
 def delivery_status_share(deliveries: DataFrame) -> DataFrame:
     """Rows and exact percent of all rows per stored delivery status, largest first."""
     grouped = deliveries.groupBy("delivery_status").agg(F.count(F.lit(1)).alias("total_deliveries"))
-    return (grouped.withColumn("pct", pct("total_deliveries", F.sum("total_deliveries").over(_WHOLE)))
+    return (grouped.withColumn("pct", pct("total_deliveries", F.sum("total_deliveries").over(_whole())))
             .orderBy(F.desc("total_deliveries"), F.asc("delivery_status")))
 
 

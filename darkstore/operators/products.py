@@ -19,7 +19,9 @@ from darkstore.functions.rows import current_orders, month_text
 LINE_MONEY = "decimal(23,2)"
 MONEY = "decimal(22,2)"
 
-_WHOLE = Window.partitionBy()  # only ever applied to small grouped results
+def _whole():
+    """A window over all rows; only ever applied to small grouped results."""
+    return Window.partitionBy()
 
 
 def line_amount():
@@ -256,7 +258,7 @@ def category_contribution(order_items: DataFrame, products: DataFrame) -> DataFr
                .join(products.select("product_id", "category"), "product_id")
                .groupBy("category").agg(F.sum("revenue").alias("revenue")))
     pareto = Window.orderBy(F.desc("revenue"), F.asc("category")).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("revenue").over(_WHOLE)
+    total = F.sum("revenue").over(_whole())
     return (grouped.select("category", F.col("revenue").cast(LINE_MONEY).alias("revenue"),
                            pct("revenue", total).alias("pct_of_total"),
                            pct(F.sum("revenue").over(pareto), total).alias("cumulative_pct"))

@@ -17,7 +17,9 @@ MONEY = "decimal(22,2)"
 AVG = "decimal(14,2)"
 RATING = "decimal(5,2)"
 
-_WHOLE = Window.partitionBy()  # only ever applied to small grouped results
+def _whole():
+    """A window over all rows; only ever applied to small grouped results."""
+    return Window.partitionBy()
 
 
 def top_areas_by_revenue(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
@@ -54,8 +56,8 @@ def regional_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
                    F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers")))
     level = (F.when(F.col("_gid") == 0, F.lit("area"))
              .when(F.col("_gid") == 1, F.lit("zone")).otherwise(F.lit("total")))
-    total_revenue = F.max(F.when(F.col("_gid") == 3, F.col("revenue"))).over(_WHOLE)
-    total_orders = F.max(F.when(F.col("_gid") == 3, F.col("orders"))).over(_WHOLE)
+    total_revenue = F.max(F.when(F.col("_gid") == 3, F.col("revenue"))).over(_whole())
+    total_orders = F.max(F.when(F.col("_gid") == 3, F.col("orders"))).over(_whole())
     return (rolled.select(level.alias("level"), "zone", "area",
                           F.col("revenue").cast(MONEY).alias("revenue"), F.col("orders").cast("bigint").alias("orders"),
                           "customers",
@@ -123,7 +125,7 @@ def regional_growth(orders: DataFrame, customers: DataFrame,
     def growth(recent, prior):
         return exact_ratio(recent - prior, prior, factor=100, dtype=AVG)
 
-    overall = growth(F.sum("recent").over(_WHOLE), F.sum("prior").over(_WHOLE))
+    overall = growth(F.sum("recent").over(_whole()), F.sum("prior").over(_whole()))
     g = growth(F.col("recent"), F.col("prior"))
     label = (F.when(g.isNull(), F.lit(None).cast("string"))
              .when(g > overall, F.lit("high-growth")).otherwise(F.lit("underperforming")))
@@ -145,8 +147,8 @@ g AS (SELECT area,
              COALESCE(SUM(order_total) FILTER (WHERE order_date < TIMESTAMP '2024-01-01 00:00:00'), 0) AS prior
       FROM j GROUP BY 1),
 t AS (SELECT SUM(recent) AS tr, SUM(prior) AS tp FROM g),
-i AS (SELECT g.*, CAST((recent - prior) * 100 AS HUGEINT) * 100 AS x, CAST(prior * 100 AS HUGEINT) AS dd,
-             CAST((tr - tp) * 100 AS HUGEINT) * 100 AS tx, CAST(tp * 100 AS HUGEINT) AS td FROM g, t),
+i AS (SELECT g.*, CAST((recent - prior) * 100 AS HUGEINT) * 10000 AS x, CAST(prior * 100 AS HUGEINT) AS dd,
+             CAST((tr - tp) * 100 AS HUGEINT) * 10000 AS tx, CAST(tp * 100 AS HUGEINT) AS td FROM g, t),
 r AS (SELECT area, recent, prior,
              CAST(CAST(CASE WHEN (x < 0) <> (dd < 0) THEN -1 ELSE 1 END * ((2 * abs(x) + abs(dd)) // NULLIF(2 * abs(dd), 0))
                   AS DECIMAL(20,0)) * 0.01 AS DECIMAL(14,2)) AS growth_pct,

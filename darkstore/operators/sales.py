@@ -19,7 +19,9 @@ from darkstore.functions.rows import current_orders, month_text
 MONEY = "decimal(22,2)"
 AVG_MONEY = "decimal(14,2)"
 
-_WHOLE = Window.partitionBy()  # only ever applied to small grouped results
+def _whole():
+    """A window over all rows; only ever applied to small grouped results."""
+    return Window.partitionBy()
 
 
 def revenue_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def payment_method_share(orders: DataFrame) -> DataFrame:
     """Revenue per stored payment method and its exact percent of all revenue."""
     grouped = orders.groupBy("payment_method").agg(F.sum("order_total").alias("revenue"))
     return (grouped
-            .withColumn("pct_of_revenue", pct("revenue", F.sum("revenue").over(_WHOLE)))
+            .withColumn("pct_of_revenue", pct("revenue", F.sum("revenue").over(_whole())))
             .select("payment_method", F.col("revenue").cast(MONEY).alias("revenue"), "pct_of_revenue")
             .orderBy(F.desc("revenue"), F.asc("payment_method")))
 
@@ -176,7 +178,7 @@ s AS (SELECT strftime(CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS
 f AS (SELECT s.month, COALESCE(g.revenue, 0) AS revenue, COALESCE(g.total_orders, 0) AS total_orders
       FROM s LEFT JOIN g ON s.month = g.month),
 l AS (SELECT *, LAG(revenue) OVER (ORDER BY month) AS pr, LAG(total_orders) OVER (ORDER BY month) AS po FROM f),
-i AS (SELECT *, CAST((revenue - pr) * 100 AS HUGEINT) * 100 AS xr, CAST(pr * 100 AS HUGEINT) AS dr,
+i AS (SELECT *, CAST((revenue - pr) * 100 AS HUGEINT) * 10000 AS xr, CAST(pr * 100 AS HUGEINT) AS dr,
              CAST(total_orders - po AS HUGEINT) * 10000 AS xo, CAST(po AS HUGEINT) AS dn FROM l)
 SELECT month, CAST(revenue AS DECIMAL(22,2)) AS revenue, total_orders,
        CAST(CAST(CASE WHEN (xr < 0) <> (dr < 0) THEN -1 ELSE 1 END
@@ -230,8 +232,8 @@ def sales_seasonality(orders: DataFrame) -> DataFrame:
           .agg(F.sum("order_total").alias("revenue")))
     by_month = (ym.groupBy("month_num")
                 .agg(F.count(F.lit(1)).alias("years_observed"), F.sum("revenue").alias("total")))
-    all_revenue = F.sum("total").over(_WHOLE)
-    year_months = F.sum("years_observed").over(_WHOLE)
+    all_revenue = F.sum("total").over(_whole())
+    year_months = F.sum("years_observed").over(_whole())
     return (by_month.select(
         F.col("month_num").cast("int").alias("month_num"),
         "years_observed",
