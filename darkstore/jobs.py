@@ -7,16 +7,34 @@ result; column pruning and filter push-down reach the Parquet scans.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from darkstore.operators import approx, checks, customers, delivery, feedback, products, regions, sales
-from darkstore.sources.tables import TABLE_NAMES, load_tables, read_table
+from darkstore.operators import (approx, baskets, checks, customers, delivery, feedback, models, products,
+                                 regions, sales)
+from darkstore.plans import facts, refresh
+from darkstore.session import job_dir
+from darkstore.sources import ingest
+from darkstore.sources.tables import TABLE_NAMES, load_tables, read_table, table_path
+from darkstore.streaming import feeds
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _out(spark: SparkSession, name: str, folder: str) -> str:
+    """The job's output folder in the shared folder, one per source folder.
+
+    Running a job again on the same sources reuses the folder, so streaming jobs
+    resume from their checkpoint and batch jobs replace their tables.
+    """
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return os.path.join(job_dir(spark, name), digest)
+
+
 # Sales
 
 def revenue_by_segment(spark, folder):
@@ -284,3 +302,85 @@ def approx_delay_quantiles(spark, folder):
 
 def approx_order_value_quantiles(spark, folder):
     return approx.approx_order_value_quantiles(_t(spark, folder, "shop_orders"))
+
+
+# Baskets
+
+def frequently_bought_together(spark, folder):
+    return baskets.frequently_bought_together(_t(spark, folder, "order_items"))
+
+
+# Ingestion and current state
+
+def ingest_raw_tables(spark, folder):
+    return ingest.ingest_raw_tables(spark, folder, _out(spark, "ingest_raw_tables", folder))
+
+
+def orders_current_state(spark, folder):
+    path = os.path.join(_out(spark, "orders_current_state", folder), "orders_current")
+    return facts.write_table(facts.orders_current_state(_t(spark, folder, "shop_orders")), path)
+
+
+def order_fact_build(spark, folder):
+    fact = facts.order_fact(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"),
+                            _t(spark, folder, "order_items"), _t(spark, folder, "deliveries"),
+                            _t(spark, folder, "feedback"))
+    return facts.write_table(fact, os.path.join(_out(spark, "order_fact_build", folder), "order_fact"))
+
+
+def order_drill_through(spark, folder):
+    return facts.order_drill_through(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"),
+                                     _t(spark, folder, "products"), _t(spark, folder, "customers"),
+                                     _t(spark, folder, "deliveries"))
+
+
+# Publishing
+
+def dashboard_refresh(spark, folder):
+    return refresh.dashboard_refresh(spark, load_tables(spark, folder), _out(spark, "dashboard_refresh", folder))
+
+
+def sql_analysis_run(spark, folder):
+    return refresh.sql_analysis_run(spark, load_tables(spark, folder), _out(spark, "sql_analysis_run", folder))
+
+
+# Streaming
+
+def orders_stream_upsert(spark, folder):
+    return feeds.orders_stream_upsert(spark, table_path(folder, "shop_orders"),
+                                      _out(spark, "orders_stream_upsert", folder))
+
+
+def live_order_kpis(spark, folder):
+    return feeds.live_order_kpis(spark, table_path(folder, "shop_orders"), _out(spark, "live_order_kpis", folder))
+
+
+def live_delivery_monitor(spark, folder):
+    return feeds.live_delivery_monitor(spark, table_path(folder, "deliveries"),
+                                       _out(spark, "live_delivery_monitor", folder))
+
+
+def streaming_monthly_sales(spark, folder):
+    return feeds.streaming_monthly_sales(spark, table_path(folder, "shop_orders"),
+                                         _out(spark, "streaming_monthly_sales", folder))
+
+
+def live_negative_review_rate(spark, folder):
+    return feeds.live_negative_review_rate(spark, table_path(folder, "feedback"), _t(spark, folder, "customers"),
+                                           _out(spark, "live_negative_review_rate", folder))
+
+
+# Models
+
+def customer_kmeans_segments(spark, folder):
+    return models.customer_kmeans_segments(_t(spark, folder, "customers"), _t(spark, folder, "shop_orders"))
+
+
+def churn_prediction(spark, folder):
+    return models.churn_prediction(_t(spark, folder, "customers"), _t(spark, folder, "shop_orders"),
+                                   _t(spark, folder, "deliveries"), _t(spark, folder, "feedback"))
+
+
+def demand_forecast(spark, folder):
+    return models.demand_forecast(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"),
+                                  _t(spark, folder, "products"))
