@@ -218,7 +218,8 @@ def _merge_into(target: str, staging: str, buckets: int):
             if not touched:
                 return
             merged = incoming
-            if _exists(spark, os.path.join(target, "_SUCCESS")):
+            # Dynamic partition overwrite leaves no marker at the root; the folder is the table.
+            if _exists(spark, target):
                 existing = spark.read.parquet(target).where(F.col("bucket").isin(touched))
                 merged = current_orders(existing.select(*ORDER_COLUMNS, "bucket").unionByName(incoming))
             merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
