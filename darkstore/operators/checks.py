@@ -271,3 +271,34 @@ SELECT COALESCE(cur.order_id, l.order_id) AS order_id, cur.order_total,
             WHEN abs(cur.order_total - l.lines_total) <= 0 THEN 'match' ELSE 'mismatch' END AS status
 FROM cur FULL JOIN l ON cur.order_id = l.order_id
 """
+
+
+def reconcile(actual: DataFrame, expected: DataFrame, keys: Sequence[str], measures: Sequence[str],
+              tolerance=0) -> DataFrame:
+    """Compare a computed table with a reported one, key by key.
+
+    Both tables carry ``keys`` (one row per key combination) and ``measures``.
+    Keys match null-safely. Per key of either side: ``<measure>_actual``,
+    ``<measure>_expected`` and ``status``: 'missing_actual', 'missing_expected',
+    'match' when every measure differs by at most ``tolerance`` (two nulls are
+    equal), else 'mismatch'. One full outer join on the keys.
+    """
+    a = actual.select(*[F.col(k).alias(f"_a_{k}") for k in keys], *[F.col(m).alias(f"{m}_actual") for m in measures],
+                      F.lit(True).alias("_in_actual"))
+    e = expected.select(*[F.col(k).alias(f"_e_{k}") for k in keys],
+                        *[F.col(m).alias(f"{m}_expected") for m in measures], F.lit(True).alias("_in_expected"))
+    on = reduce(lambda x, y: x & y, [F.col(f"_a_{k}").eqNullSafe(F.col(f"_e_{k}")) for k in keys])
+    both = a.join(e, on, "full")
+    tol = F.lit(tolerance)
+
+    def close(m):
+        x, y = F.col(f"{m}_actual"), F.col(f"{m}_expected")
+        return (x.isNull() & y.isNull()) | F.coalesce(F.abs(x - y) <= tol, F.lit(False))
+
+    all_close = reduce(lambda x, y: x & y, [close(m) for m in measures]) if measures else F.lit(True)
+    status = (F.when(F.col("_in_actual").isNull(), F.lit("missing_actual"))
+              .when(F.col("_in_expected").isNull(), F.lit("missing_expected"))
+              .when(all_close, F.lit("match")).otherwise(F.lit("mismatch")))
+    return both.select(*[F.coalesce(F.col(f"_a_{k}"), F.col(f"_e_{k}")).alias(k) for k in keys],
+                       *[c for m in measures for c in (f"{m}_actual", f"{m}_expected")],
+                       status.alias("status"))
