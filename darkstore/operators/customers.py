@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from darkstore.functions.exact import exact_mean, exact_ratio, pct
 from darkstore.functions.ranks import cumulative_counts
+from darkstore.session import shared_dir
 from darkstore.functions.rows import current_orders, is_late, month_text
 
 MONEY = "decimal(22,2)"
@@ -449,6 +450,10 @@ def rfm_scores(orders: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), buckets:
     base = per_customer.select(
         "customer_id", "frequency", F.col("monetary").cast(MONEY).alias("monetary"),
         F.datediff(F.lit(as_of), F.to_date("last_order")).cast("int").alias("recency_days"))
+    # One row per customer, read five times below: written once to the shared
+    # checkpoint folder so the order history is deduplicated and grouped once.
+    shared_dir(base.sparkSession)
+    base = base.checkpoint()
     n = base.agg(F.count(F.lit(1))).scalar()
 
     def score(cum):

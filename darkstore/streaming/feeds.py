@@ -12,27 +12,26 @@ holds the running aggregates, so nothing is lost or counted twice.
   micro-batch rewrites the whole (small) result table in complete mode.
 * Re-sent rows are dropped with ``dropDuplicates`` on the columns that identify a
   row (rows equal there are copies), keeping one state entry per key.
-* Hourly order KPIs must replace an order's old total when a newer version
-  arrives. A stateful step keyed by ``order_id`` (``applyInPandasWithState``)
-  remembers each order's current version and emits corrections (remove the old
-  version, add the new one) that a streaming aggregation sums per hour.
 * The order upsert merges each micro-batch into a target table partitioned by
-  an ``order_id`` hash bucket; only buckets the batch touches are rewritten.
+  an ``order_id`` hash bucket; only buckets the batch touches are read and
+  rewritten, with one join on ``order_id`` between the batch and those buckets.
+* Hourly order KPIs must replace an order's old total when a newer version
+  arrives. They ride on the upsert: the same join yields, per batch, the
+  versions that are new or newer (+1, +total) and the stored versions they
+  replace (-1, -total), which are added to the hourly table.
 
 No watermark is set: late rows are never dropped, as every job here requires.
-State therefore grows with the number of distinct keys (orders, reviews),
-spread over the shuffle partitions of the state store.
+De-duplication state therefore grows with the number of distinct keys
+(deliveries, reviews), spread over the shuffle partitions of the state store;
+the order jobs keep their per-order state in the bucketed current-state table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from darkstore.functions.exact import exact_ratio
 from darkstore.functions.rows import current_orders, is_late, month_text
@@ -135,55 +134,7 @@ def live_negative_review_rate(spark: SparkSession, feedback_path: str, customers
                     exact_ratio("negative", "reviews", factor=100, dtype="decimal(7,2)").alias("negative_pct")))
 
 
-# Hourly order KPIs with corrections
-
-_VERSION_STATE = "updated_at long, cents long, hour timestamp_ntz"
-_CORRECTION = "window_start timestamp_ntz, d_orders int, d_cents long"
-
-
-def _order_corrections(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one order: if a newer version arrived, emit -old and +new contributions."""
-    newest = None
-    for pdf in batches:
-        top = pdf.loc[pdf["updated_at"].idxmax()]
-        if newest is None or top["updated_at"] > newest["updated_at"]:
-            newest = top
-    if newest is None:
-        return
-    new_at = pd.Timestamp(newest["updated_at"]).value // 1000
-    hour = pd.Timestamp(newest["hour"])
-    cents = int(newest["cents"])
-    rows = []
-    if state.exists:
-        old_at, old_cents, old_hour = state.get
-        if new_at <= old_at:
-            return
-        rows.append((pd.Timestamp(old_hour), -1, -int(old_cents)))
-    rows.append((hour, 1, cents))
-    state.update((new_at, cents, hour.to_pydatetime()))
-    yield pd.DataFrame(rows, columns=["window_start", "d_orders", "d_cents"])
-
-
-def live_order_kpis(spark: SparkSession, orders_path: str, out_root: str,
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Orders and revenue per hour of order_date, each order counted once at its latest version."""
-    orders = (read_feed(spark, orders_path, "shop_orders", files_per_batch)
-              .dropDuplicates(["order_id", "updated_at"])
-              .select("order_id", "updated_at",
-                      (F.col("order_total") * 100).cast("long").alias("cents"),
-                      F.date_trunc("hour", "order_date").cast("timestamp_ntz").alias("hour")))
-    corrections = orders.groupBy("order_id").applyInPandasWithState(
-        _order_corrections, _CORRECTION, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    hourly = (corrections.groupBy("window_start")
-              .agg(F.sum("d_orders").alias("orders"), F.sum("d_cents").alias("cents")))
-    table = os.path.join(out_root, "order_kpis")
-    _run(hourly, "complete", os.path.join(out_root, "_checkpoint"), _replace_table(table))
-    return (spark.read.parquet(table).where(F.col("orders") > 0)
-            .select("window_start", F.col("orders").cast("bigint").alias("orders"),
-                    (F.col("cents").cast("decimal(22,0)") / 100).cast("decimal(22,2)").alias("revenue")))
-
-
-# Order upsert
+# Order upsert and hourly order KPIs
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
@@ -200,32 +151,82 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _merge_into(target: str, staging: str, buckets: int):
+def _hourly_corrections(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per hour of order_date, the change in orders and revenue that ``incoming`` makes.
+
+    An incoming version counts (+1, +total) when its order is new or it is newer
+    than the stored version, and the stored version it replaces is taken out
+    (-1, -total). Older or equal incoming versions change nothing.
+    """
+    stored = existing.select("order_id", F.col("updated_at").alias("_old_at"),
+                             F.date_trunc("hour", "order_date").alias("_old_hour"),
+                             F.col("order_total").alias("_old_total"))
+    pairs = incoming.join(stored, "order_id", "left")
+    newer = pairs.where(F.col("_old_at").isNull() | (F.col("updated_at") > F.col("_old_at")))
+    added = newer.select(F.date_trunc("hour", "order_date").alias("window_start"),
+                         F.lit(1).alias("d_orders"), F.col("order_total").alias("d_revenue"))
+    removed = (newer.where(F.col("_old_at").isNotNull())
+               .select(F.col("_old_hour").alias("window_start"), F.lit(-1).alias("d_orders"),
+                       (-F.col("_old_total")).alias("d_revenue")))
+    return (added.unionByName(removed).groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start"))
+            .agg(F.sum("d_orders").alias("d_orders"), F.sum("d_revenue").alias("d_revenue")))
+
+
+def _merge_into(target: str, staging: str, buckets: int, kpi_table: str | None = None):
     """A sink merging each micro-batch into ``target``, keeping the greatest updated_at per order.
 
-    The merged buckets are first written to ``staging/batch_id=N``; a replay of
-    a batch whose staging copy is complete publishes that copy instead of merging
-    again, so a stop between the two writes loses nothing.
+    Only the hash buckets the batch touches are read and rewritten. With
+    ``kpi_table``, the hourly order counts and revenue are kept in step: the
+    batch's corrections (``_hourly_corrections``) are added to the stored hourly
+    table, which has one row per hour.
+
+    Everything a batch will publish is first written to ``staging/batch_id=N``.
+    A replay of a batch whose staging copy is complete publishes that copy
+    instead of merging again, so a stop between the writes neither loses nor
+    double-applies the batch.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = current_orders(batch.select(*ORDER_COLUMNS)).withColumn("bucket", _bucket(buckets))
+        # Used by the merge and by the corrections; kept for the batch (recomputed if lost).
+        incoming = (current_orders(batch.select(*ORDER_COLUMNS)).withColumn("bucket", _bucket(buckets))
+                    .persist())
         stage = os.path.join(staging, f"batch_id={batch_id}")
+        stage_orders, stage_kpis = os.path.join(stage, "orders"), os.path.join(stage, "kpis")
         made_here = False
-        if not _exists(spark, os.path.join(stage, "_SUCCESS")):
+        if not _exists(spark, os.path.join(stage, "_COMPLETE")):
             # At most ``buckets`` small integers.
             touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
             if not touched:
+                incoming.unpersist()
                 return
-            merged = incoming
             # Dynamic partition overwrite leaves no marker at the root; the folder is the table.
             if _exists(spark, target):
-                existing = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-                merged = current_orders(existing.select(*ORDER_COLUMNS, "bucket").unionByName(incoming))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+                existing = (spark.read.parquet(target).where(F.col("bucket").isin(touched))
+                            .select(*ORDER_COLUMNS, "bucket"))
+            else:
+                existing = spark.createDataFrame([], incoming.schema)
+            merged = current_orders(existing.unionByName(incoming))
+            # One writer per bucket: one file per bucket instead of one per task and bucket.
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage_orders)
+            if kpi_table:
+                corrections = _hourly_corrections(existing, incoming)
+                if _exists(spark, kpi_table):
+                    stored = spark.read.parquet(kpi_table)
+                    corrections = (stored.select("window_start", F.col("orders").alias("d_orders"),
+                                                 F.col("revenue").alias("d_revenue"))
+                                   .unionByName(corrections))
+                (corrections.groupBy("window_start")
+                 .agg(F.sum("d_orders").cast("bigint").alias("orders"),
+                      F.sum("d_revenue").cast("decimal(22,2)").alias("revenue"))
+                 .write.mode("overwrite").parquet(stage_kpis))
+            fs, p = _fs(spark, os.path.join(stage, "_COMPLETE"))
+            fs.create(p, True).close()
             made_here = True
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (spark.read.parquet(stage_orders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(target))
+        if kpi_table:
+            spark.read.parquet(stage_kpis).write.mode("overwrite").parquet(kpi_table)
+        incoming.unpersist()
         if made_here:
             fs, p = _fs(spark, stage)
             fs.delete(p, True)
@@ -246,6 +247,23 @@ def orders_stream_upsert(spark: SparkSession, orders_path: str, out_root: str, b
     return spark.read.parquet(target).select(*ORDER_COLUMNS)
 
 
+def live_order_kpis(spark: SparkSession, orders_path: str, out_root: str, buckets: int = 64,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Orders and revenue per hour of order_date, each order counted once at its latest version.
+
+    Late rows and corrections update past hours whenever they arrive: the job
+    keeps the current version of every order (as the upsert does) and applies
+    each batch's corrections to the hourly table.
+    """
+    orders = read_feed(spark, orders_path, "shop_orders", files_per_batch)
+    kpis = os.path.join(out_root, "order_kpis")
+    _run(orders, "append", os.path.join(out_root, "_checkpoint"),
+         _merge_into(os.path.join(out_root, "orders_current"), os.path.join(out_root, "_staging"), buckets,
+                     kpi_table=kpis))
+    return (spark.read.parquet(kpis).where(F.col("orders") > 0)
+            .select("window_start", "orders", "revenue"))
+
+
 # What each stream's final table holds, stated in SQL over views named after the source tables.
 
 ORDERS_STREAM_UPSERT_SQL = """
