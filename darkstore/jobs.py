@@ -161,6 +161,14 @@ def best_worst_sellers(spark, folder):
     return products.best_worst_sellers(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
 
 
+def damage_by_store(spark, folder):
+    return products.damage_by_store(_t(spark, folder, "inventory"))
+
+
+def basket_size_profile(spark, folder):
+    return products.basket_size_profile(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"))
+
+
 def inventory_trend(spark, folder):
     return products.inventory_trend(_t(spark, folder, "inventory"), _t(spark, folder, "products"))
 

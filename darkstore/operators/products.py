@@ -322,3 +322,66 @@ SELECT *, CASE WHEN received - damaged > 0 THEN
               AS DECIMAL(20,0)) * 0.01 AS DECIMAL(14,2)) END AS sell_through_pct
 FROM j
 """
+
+
+def damage_by_store(inventory: DataFrame) -> DataFrame:
+    """Stock received and damaged per dark store and their ratio (of sums), worst first.
+
+    Exact repeated receipts are dropped first; receipts of unknown products count,
+    since the damage happened in the store either way. total_damaged skips null
+    damage and is null when every receipt's damage is null.
+    """
+    per_store = (inventory.distinct().groupBy("store_id")
+                 .agg(F.count(F.lit(1)).alias("receipts"),
+                      F.sum("stock_received").cast("bigint").alias("total_received"),
+                      F.sum("damaged_stock").cast("bigint").alias("total_damaged")))
+    return (per_store.withColumn("damage_ratio",
+                                 exact_ratio("total_damaged", "total_received", places=3, dtype="decimal(10,3)"))
+            .orderBy(F.desc_nulls_last("damage_ratio"), F.asc("store_id")))
+
+
+DAMAGE_BY_STORE_SQL = """
+WITH g AS (SELECT store_id, COUNT(*) AS receipts, CAST(SUM(stock_received) AS BIGINT) AS total_received,
+                  CAST(SUM(damaged_stock) AS BIGINT) AS total_damaged
+           FROM (SELECT DISTINCT * FROM inventory) GROUP BY 1)
+SELECT store_id, receipts, total_received, total_damaged,
+       CAST(CAST(CASE WHEN total_damaged < 0 THEN -1 ELSE 1 END
+                 * ((2 * abs(CAST(total_damaged AS HUGEINT)) * 1000 + abs(total_received))
+                    // NULLIF(2 * abs(total_received), 0)) * CASE WHEN total_received < 0 THEN -1 ELSE 1 END
+                 AS DECIMAL(20,0)) * 0.001 AS DECIMAL(10,3)) AS damage_ratio
+FROM g
+"""
+
+
+def basket_size_profile(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders by basket size (distinct products in the order) with their share and mean order value.
+
+    Current orders with at least one line count; repeated lines and quantities do
+    not change an order's basket size.
+    """
+    sizes = (order_items.select("order_id", "product_id").distinct()
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size")))
+    per_order = current_orders(orders).select("order_id", "order_total").join(sizes, "order_id")
+    grouped = (per_order.groupBy("basket_size")
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue")))
+    return (grouped.select("basket_size", "orders",
+                           pct("orders", F.sum("orders").over(_whole())).alias("pct_of_orders"),
+                           exact_ratio("revenue", "orders", dtype="decimal(14,2)").alias("avg_order_value"))
+            .orderBy("basket_size"))
+
+
+BASKET_SIZE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_orders),
+m AS (SELECT order_id, MAX(updated_at) AS mu FROM d GROUP BY order_id),
+cur AS (SELECT d.order_id, d.order_total FROM d JOIN m ON d.order_id = m.order_id AND d.updated_at = m.mu),
+s AS (SELECT order_id, COUNT(DISTINCT product_id) AS basket_size FROM order_items GROUP BY 1),
+g AS (SELECT s.basket_size, COUNT(*) AS orders, SUM(cur.order_total) AS revenue
+      FROM cur JOIN s ON cur.order_id = s.order_id GROUP BY 1),
+i AS (SELECT *, SUM(orders) OVER () AS total, CAST(revenue * 100 AS HUGEINT) AS xr FROM g)
+SELECT basket_size, orders,
+       CAST(CAST((2 * CAST(orders AS HUGEINT) * 10000 + total) // (2 * total) AS DECIMAL(20,0)) * 0.01
+            AS DECIMAL(7,2)) AS pct_of_orders,
+       CAST(CAST(CASE WHEN xr < 0 THEN -1 ELSE 1 END * ((2 * abs(xr) + orders) // (2 * orders)) AS DECIMAL(20,0))
+            * 0.01 AS DECIMAL(14,2)) AS avg_order_value
+FROM i
+"""
