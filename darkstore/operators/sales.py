@@ -3,7 +3,7 @@
 Two readings of the order feed are used, as each analysis defines:
 
 * raw rows - every stored ``shop_orders`` row counts, repeats included
-  (the segment, payment and monthly reports of the original SQL);
+  (the segment, payment and monthly reports);
 * current orders - exact repeats dropped and only each order's latest version
   kept (``current_orders``), for the dashboard measures.
 """

@@ -2,8 +2,8 @@
 
 * ``dashboard_refresh`` - every dataset behind the six report pages, each
   written as its own table under ``out_root/<page>/<dataset>``;
-* ``sql_analysis_run`` - the twenty-one analysis statements of the original SQL
-  script, each result set written under ``out_root/<name>``.
+* ``sql_analysis_run`` - the twenty-one core analyses (revenue, delivery, review,
+  stock and customer questions), each result set written under ``out_root/<name>``.
 
 Each dataset is a lazy plan over the raw tables, written with ``overwrite`` so
 that a rerun replaces the published copy. The source tables are read once per
@@ -77,7 +77,7 @@ def report_pages(t: Tables) -> dict[str, dict[str, Callable[[], DataFrame]]]:
 
 
 def analysis_statements(t: Tables) -> dict[str, Callable[[], DataFrame]]:
-    """The analyses of the original SQL script, in its order, as plans over the raw tables."""
+    """The twenty-one core analyses, as plans over the raw tables."""
     o, c, i, p, d, f, inv = (t["shop_orders"], t["customers"], t["order_items"], t["products"],
                              t["deliveries"], t["feedback"], t["inventory"])
     return {
@@ -125,6 +125,6 @@ def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str) -> Dat
 
 
 def sql_analysis_run(spark: SparkSession, tables: Tables, out_root: str) -> DataFrame:
-    """Run every analysis of the original script and save each result set."""
+    """Run every core analysis and save each result set."""
     rows = _publish(spark, analysis_statements(tables), out_root, None)
     return spark.createDataFrame(rows, "analysis string, rows bigint, path string")
