@@ -25,14 +25,28 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+# Version of the layout of the jobs' output folders (tables and stream checkpoints).
+# A change of an output format bumps it, so no job resumes from a checkpoint or
+# reads a table written in an older layout.
+LAYOUT_VERSION = 2
+
+# Optional session setting naming a run; jobs of different runs keep separate outputs.
+RUN_SETTING = "spark.darkstore.run"
+
+
 def _out(spark: SparkSession, name: str, folder: str) -> str:
     """The job's output folder in the shared folder, one per source folder.
 
-    Running a job again on the same sources reuses the folder, so streaming jobs
-    resume from their checkpoint and batch jobs replace their tables.
+    Running a job again on the same sources (and run name, if set) reuses the
+    folder, so streaming jobs resume from their checkpoint and batch jobs
+    replace their tables.
     """
     digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(job_dir(spark, name), digest)
+    parts = [job_dir(spark, name), f"layout-{LAYOUT_VERSION}"]
+    run = spark.conf.get(RUN_SETTING, None)
+    if run:
+        parts.append(f"run-{run}")
+    return os.path.join(*parts, digest)
 
 
 # Sales

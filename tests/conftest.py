@@ -1,7 +1,9 @@
 import os
+import uuid
 
 import pytest
 
+from darkstore.jobs import RUN_SETTING
 from darkstore.session import build_session
 
 
@@ -12,10 +14,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("darkstore-tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
+    session = build_session("darkstore-tests", master="local[4]", conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        shared = str(tmp_path_factory.mktemp("checkpoints"))
+        session.conf.set("spark.checkpoint.dir", shared)
+        session.sparkContext.setCheckpointDir(shared)
+    # Each test session writes its job outputs apart from earlier sessions.
+    session.conf.set(RUN_SETTING, f"tests-{uuid.uuid4().hex[:12]}")
     yield session
 
 
