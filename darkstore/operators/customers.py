@@ -388,20 +388,23 @@ def customer_360(customers: DataFrame, orders: DataFrame, deliveries: DataFrame,
     """One wide profile per customer: identity, spend, recency, reviews, late deliveries."""
     custs = customers.distinct()
     cur = current_orders(orders).where(F.col("customer_id").isNotNull())
-    spend = cur.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"),
-                                          F.sum("order_total").alias("lifetime_value"),
-                                          F.max("order_date").alias("last_order_date"))
     late_per_order = (deliveries.distinct().where(is_late())
                       .groupBy("order_id").agg(F.count(F.lit(1)).alias("late")))
-    late = (cur.select("order_id", "customer_id").join(late_per_order, "order_id")
-            .groupBy("customer_id").agg(F.sum("late").alias("late_deliveries")))
+    # One pass over the current orders: the late counts join on order_id, by which
+    # the current orders are already partitioned, then one aggregate per customer.
+    spend = (cur.select("order_id", "customer_id", "order_total", "order_date")
+             .join(late_per_order, "order_id", "left")
+             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"),
+                                         F.sum("order_total").alias("lifetime_value"),
+                                         F.max("order_date").alias("last_order_date"),
+                                         F.sum(F.coalesce("late", F.lit(0))).alias("late_deliveries")))
     reviews = (feedback.distinct().where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                .agg(F.count(F.lit(1)).alias("reviews"),
                     exact_mean("rating", dtype=RATING).alias("avg_rating"),
                     F.count(F.when(F.col("sentiment") == F.lit("Negative"), True)).alias("negative_reviews")))
     profile = custs.select("customer_id", "customer_name", "customer_segment", "area", "zone") \
         .dropDuplicates(["customer_id"])
-    return (profile.join(spend, "customer_id", "left").join(late, "customer_id", "left")
+    return (profile.join(spend, "customer_id", "left")
             .join(reviews, "customer_id", "left")
             .select("customer_id", "customer_name", "customer_segment", "area", "zone",
                     F.coalesce("orders", F.lit(0)).alias("orders"),
