@@ -186,14 +186,15 @@ def segment_profile(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per stored segment: customers, ordering customers, share of all customers, revenue."""
     custs = customers.distinct()
     per_customer = _per_customer_current(orders)
-    all_customers = customers.agg(F.count_distinct("customer_id")).scalar()
     joined = custs.select("customer_id", "customer_segment").join(per_customer, "customer_id", "left")
     grouped = (joined.groupBy("customer_segment")
                .agg(F.count_distinct("customer_id").alias("customers"),
                     F.count_distinct(F.when(F.col("orders") > 0, F.col("customer_id"))).alias("ordering_customers"),
                     F.coalesce(F.sum("lifetime_value"), F.lit(0)).alias("revenue")))
     return (grouped.select("customer_segment", "customers", "ordering_customers",
-                           pct("customers", all_customers).alias("pct_of_customers"),
+                           # Rows equal in customer_id are copies, so each customer is in one
+                           # segment and the segments' counts add up to all customers.
+                           pct("customers", F.sum("customers").over(_whole())).alias("pct_of_customers"),
                            F.col("revenue").cast(MONEY).alias("revenue"),
                            exact_ratio("revenue", "customers", dtype=MONEY).alias("revenue_per_customer"))
             .orderBy(F.desc("customers"), F.asc("customer_segment")))
