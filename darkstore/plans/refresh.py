@@ -7,7 +7,9 @@
 
 Each dataset is a lazy plan over the raw tables, written with ``overwrite`` so
 that a rerun replaces the published copy. The source tables are read once per
-dataset; Spark prunes their columns per plan. The returned report has one row
+dataset; Spark prunes their columns per plan. The report refresh collapses the
+order feed to current orders once, into a written table that the current-order
+datasets read. The returned report has one row
 per dataset with its row count, read back from the written table.
 """
 
@@ -24,54 +26,62 @@ from darkstore.operators import feedback as fe
 from darkstore.operators import products as pr
 from darkstore.operators import regions as re_
 from darkstore.operators import sales as sa
+from darkstore.plans import facts
 
 Tables = dict[str, DataFrame]
 
 
-def report_pages(t: Tables) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """The datasets of each report page, as plans over the raw tables ``t``."""
+def report_pages(t: Tables, current: DataFrame | None = None) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+    """The datasets of each report page, as plans over the raw tables ``t``.
+
+    Datasets defined on current orders read ``current`` when given (the order
+    feed already collapsed to one row per order, e.g. a written table); their
+    own collapse to current orders then leaves it unchanged. Datasets defined on
+    every stored order row read the raw feed.
+    """
     o, c, i, p, d, f, inv = (t["shop_orders"], t["customers"], t["order_items"], t["products"],
                              t["deliveries"], t["feedback"], t["inventory"])
+    cur = o if current is None else current
     return {
         "overview": {
-            "executive_kpis": lambda: sa.executive_kpis(o),
-            "month_over_month_growth": lambda: sa.month_over_month_growth(o),
+            "executive_kpis": lambda: sa.executive_kpis(cur),
+            "month_over_month_growth": lambda: sa.month_over_month_growth(cur),
             "payment_method_share": lambda: sa.payment_method_share(o),
             "delivery_status_share": lambda: de.delivery_status_share(d),
         },
         "sales": {
-            "sales_trend": lambda: sa.sales_trend(o),
+            "sales_trend": lambda: sa.sales_trend(cur),
             "monthly_sales": lambda: sa.monthly_sales(o),
-            "sales_seasonality": lambda: sa.sales_seasonality(o),
-            "payment_mix_by_month": lambda: sa.payment_mix_by_month(o),
-            "order_hour_heatmap": lambda: sa.order_hour_heatmap(o),
+            "sales_seasonality": lambda: sa.sales_seasonality(cur),
+            "payment_mix_by_month": lambda: sa.payment_mix_by_month(cur),
+            "order_hour_heatmap": lambda: sa.order_hour_heatmap(cur),
             "category_subcategory_sales": lambda: pr.category_subcategory_sales(i, p),
         },
         "customers": {
-            "segment_profile": lambda: cu.segment_profile(c, o),
+            "segment_profile": lambda: cu.segment_profile(c, cur),
             "order_frequency": lambda: cu.order_frequency(o),
-            "new_vs_returning": lambda: cu.new_vs_returning(o),
-            "customer_lifetime_value": lambda: cu.customer_lifetime_value(o, c),
-            "cohort_retention": lambda: cu.cohort_retention(o),
-            "customer_growth": lambda: cu.customer_growth(o),
+            "new_vs_returning": lambda: cu.new_vs_returning(cur),
+            "customer_lifetime_value": lambda: cu.customer_lifetime_value(cur, c),
+            "cohort_retention": lambda: cu.cohort_retention(cur),
+            "customer_growth": lambda: cu.customer_growth(cur),
         },
         "products": {
             "best_worst_sellers": lambda: pr.best_worst_sellers(i, p),
             "category_contribution": lambda: pr.category_contribution(i, p),
             "discount_impact": lambda: pr.discount_impact(i),
             "inventory_trend": lambda: pr.inventory_trend(inv, p),
-            "stock_sell_through": lambda: pr.stock_sell_through(inv, i, o),
+            "stock_sell_through": lambda: pr.stock_sell_through(inv, i, cur),
         },
         "delivery": {
             "delivery_delay_profile": lambda: de.delivery_delay_profile(d),
             "partner_performance": lambda: de.partner_performance(d),
-            "fulfillment_efficiency": lambda: de.fulfillment_efficiency(d, o, c),
+            "fulfillment_efficiency": lambda: de.fulfillment_efficiency(d, cur, c),
             "rating_by_delivery_status": lambda: fe.rating_by_delivery_status(d, f),
         },
         "regions": {
-            "regional_performance": lambda: re_.regional_performance(o, c),
-            "regional_growth": lambda: re_.regional_growth(o, c),
-            "area_scorecard": lambda: re_.area_scorecard(o, c, d, f),
+            "regional_performance": lambda: re_.regional_performance(cur, c),
+            "regional_growth": lambda: re_.regional_growth(cur, c),
+            "area_scorecard": lambda: re_.area_scorecard(cur, c, d, f),
         },
     }
 
@@ -116,9 +126,17 @@ def _publish(spark: SparkSession, datasets: dict[str, Callable[[], DataFrame]],
 
 
 def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str) -> DataFrame:
-    """Recompute and replace every report dataset; one report row per dataset."""
+    """Recompute and replace every report dataset; one report row per dataset.
+
+    The current orders are collapsed once and written to ``out_root/_current_orders``;
+    the datasets defined on current orders read that table instead of each
+    collapsing the raw feed again.
+    """
+    current_path = os.path.join(out_root, "_current_orders")
+    facts.orders_current_state(tables["shop_orders"]).write.mode("overwrite").parquet(current_path)
+    current = spark.read.parquet(current_path)
     rows = []
-    for page, datasets in report_pages(tables).items():
+    for page, datasets in report_pages(tables, current).items():
         rows += _publish(spark, datasets, out_root, page)
     # One row per published dataset.
     return spark.createDataFrame(rows, "page string, dataset string, rows bigint, path string")

@@ -89,3 +89,14 @@ def test_upsert_stream_equals_batch_current_state(spark, folder):
         return sorted(map(tuple, rows), key=str)
     assert key(jobs.orders_stream_upsert(spark, folder).collect()) == \
         key(jobs.orders_current_state(spark, folder).collect())
+
+
+def test_report_refresh_publishes_the_analyses(spark, folder):
+    published = {(r.page, r.dataset): r.path for r in jobs.dashboard_refresh(spark, folder).collect()}
+    assert len(published) == 28
+    for page, name in (("overview", "executive_kpis"), ("customers", "cohort_retention"),
+                       ("regions", "area_scorecard"), ("sales", "monthly_sales")):
+        direct = getattr(jobs, name)(spark, folder)
+        stored = spark.read.parquet(published[(page, name)]).select(*direct.columns)
+        assert direct.exceptAll(stored).count() == 0 and stored.exceptAll(direct).count() == 0, name
+        assert stored.count() == direct.count()
