@@ -9,9 +9,15 @@ Apriori way first, which keeps the answer exact: a pair can be in at least
 2. per product, the number of baskets holding it; products below
    ``min_orders`` are dropped before any pair is formed;
 3. the surviving basket rows are self-joined on ``order_id`` with
-   ``product_a < product_b``. Both sides are partitioned by ``order_id``, one
-   exchange, and a basket never spreads across tasks. A staple product on a
-   tenth of all lines is not a join key, so it causes no skew;
+   ``product_a < product_b``. An ordinary basket is joined whole: both sides
+   are partitioned by ``order_id``, one exchange, and a staple product on a
+   tenth of all lines is not a join key, so it causes no skew. A basket with
+   more than ``block_size`` frequent products (a bulk or bad order; one such
+   order may hold a large share of all lines) would put all of its pairs in
+   one task, so its products are hashed into ``ceil(size / block_size)``
+   blocks and the join key becomes ``(order_id, block of a, block of b)``:
+   each product row is repeated once per block of the other side, every pair
+   is formed in exactly one block pair, and the block pairs spread over tasks;
 4. pairs are counted with a partial (map-side) aggregation before the shuffle,
    so a hot pair is combined per task, and filtered to ``min_orders``.
 
@@ -26,21 +32,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def frequently_bought_together(order_items: DataFrame, min_orders: int = 20) -> DataFrame:
+def frequently_bought_together(order_items: DataFrame, min_orders: int = 20,
+                               block_size: int = 1024) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` baskets."""
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
+    if block_size < 2:
+        raise ValueError("block_size must be at least 2")
     baskets = order_items.select("order_id", "product_id").distinct()
     # One number: the count of baskets, brought to the driver as a literal.
     n_baskets = baskets.select(F.count_distinct("order_id")).first()[0] or 0
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = per_product.where(F.col("baskets") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-             .where(F.col("orders_together") >= min_orders))
+    pairs = _pair_counts(kept, block_size).where(F.col("orders_together") >= min_orders)
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
     together = F.col("orders_together").cast("double")
@@ -54,6 +59,36 @@ def frequently_bought_together(order_items: DataFrame, min_orders: int = 20) ->
                     (support / ((F.col("baskets_a") / n) * (F.col("baskets_b") / n))).alias("lift")))
 
 
+def _pair_counts(kept: DataFrame, block_size: int) -> DataFrame:
+    """Baskets holding each product pair, from distinct ``(order_id, product_id)`` rows."""
+    # Sizes are counted with a map-side partial aggregation, so a huge basket is
+    # combined per task; only baskets over the block size are kept, a small table
+    # that the adaptive planner broadcasts when it measures it small.
+    large = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+             .where(F.col("size") > block_size)
+             .select("order_id", F.ceil(F.col("size") / F.lit(block_size)).cast("int").alias("blocks")))
+    tagged = kept.join(large, "order_id", "left")
+
+    whole = tagged.where(F.col("blocks").isNull()).select("order_id", "product_id")
+    a = whole.select("order_id", F.col("product_id").alias("product_a"))
+    b = whole.select("order_id", F.col("product_id").alias("product_b"))
+    small_pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+
+    split = (tagged.where(F.col("blocks").isNotNull())
+             .withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks").cast("long")).cast("int")))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    big_a = split.select("order_id", F.col("block").alias("block_a"), others.alias("block_b"),
+                         F.col("product_id").alias("product_a"))
+    big_b = split.select("order_id", others.alias("block_a"), F.col("block").alias("block_b"),
+                         F.col("product_id").alias("product_b"))
+    big_pairs = (big_a.join(big_b, ["order_id", "block_a", "block_b"])
+                 .where(F.col("product_a") < F.col("product_b"))
+                 .select("order_id", "product_a", "product_b"))
+
+    return (small_pairs.unionByName(big_pairs)
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+
+
 FREQUENTLY_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items),
 n AS (SELECT COUNT(DISTINCT order_id) AS n FROM b),

@@ -18,16 +18,19 @@ from darkstore.sources.tables import TABLE_NAMES, read_table, table_path
 from tests.conftest import data_root
 
 
-def test_frequently_bought_together_matches_brute_force(spark):
+@pytest.mark.parametrize("block_size", [1024, 3, 2])
+def test_frequently_bought_together_matches_brute_force(spark, block_size):
     # Made-up baskets: a staple product (1) in most orders, repeated lines, one large basket.
+    # A small block size sends the larger baskets through the block-split join.
     lines = []
     for order in range(1, 61):
         products = [1] + [2 + order % 4] + ([7, 8, 9, 10, 11] if order % 10 == 0 else [])
+        products += list(range(20, 40)) if order == 30 else []
         for n, product in enumerate(products + [1], start=1):
             lines.append((order, n, product, 1, Decimal("10.00"), Decimal("0")))
     df = spark.createDataFrame(lines, "order_id bigint, line_no int, product_id bigint, quantity int, "
                                       "unit_price decimal(12,2), discount_rate decimal(5,4)")
-    got = {(r.product_a, r.product_b): r for r in baskets.frequently_bought_together(df, min_orders=5).collect()}
+    got = {(r.product_a, r.product_b): r for r in baskets.frequently_bought_together(df, min_orders=5, block_size=block_size).collect()}
     sets = {}
     for order, _, product, *_ in lines:
         sets.setdefault(order, set()).add(product)
