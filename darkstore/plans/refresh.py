@@ -6,7 +6,10 @@
   stock and customer questions), each result set written under ``out_root/<name>``.
 
 Each dataset is a lazy plan over the raw tables, written with ``overwrite`` so
-that a rerun replaces the published copy. The source tables are read once per
+that a rerun replaces the published copy. The datasets are independent and
+mostly small, so up to ``concurrent_jobs`` of them are written at once, each
+from its own thread; Spark runs the jobs side by side and a small dataset no
+longer leaves the rest of the executors idle. The source tables are read once per
 dataset; Spark prunes their columns per plan. The report refresh collapses the
 order feed to current orders once, into a written table that the current-order
 datasets read. The returned report has one row
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,17 +119,24 @@ def analysis_statements(t: Tables) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _publish(spark: SparkSession, datasets: dict[str, Callable[[], DataFrame]], out_root: str,
-             group: str | None) -> list[tuple]:
-    rows = []
-    for name, build in datasets.items():
-        path = os.path.join(out_root, *( [group] if group else []), name)
+def _publish(spark: SparkSession, datasets: list[tuple[str | None, str, Callable[[], DataFrame]]],
+             out_root: str, concurrent_jobs: int) -> list[tuple]:
+    """Write each ``(group, name, build)`` dataset; one ``(group?, name, rows, path)`` row each, in order."""
+    if concurrent_jobs < 1:
+        raise ValueError("concurrent_jobs must be at least 1")
+
+    def publish(item):
+        group, name, build = item
+        path = os.path.join(out_root, *([group] if group else []), name)
         build().write.mode("overwrite").parquet(path)
-        rows.append(((group,) if group else ()) + (name, spark.read.parquet(path).count(), path))
-    return rows
+        return ((group,) if group else ()) + (name, spark.read.parquet(path).count(), path)
+
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        return list(pool.map(publish, datasets))
 
 
-def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str,
+                      concurrent_jobs: int = 4) -> DataFrame:
     """Recompute and replace every report dataset; one report row per dataset.
 
     The current orders are collapsed once and written to ``out_root/_current_orders``;
@@ -135,14 +146,16 @@ def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str) -> Dat
     current_path = os.path.join(out_root, "_current_orders")
     facts.orders_current_state(tables["shop_orders"]).write.mode("overwrite").parquet(current_path)
     current = spark.read.parquet(current_path)
-    rows = []
-    for page, datasets in report_pages(tables, current).items():
-        rows += _publish(spark, datasets, out_root, page)
+    datasets = [(page, name, build) for page, builds in report_pages(tables, current).items()
+                for name, build in builds.items()]
+    rows = _publish(spark, datasets, out_root, concurrent_jobs)
     # One row per published dataset.
     return spark.createDataFrame(rows, "page string, dataset string, rows bigint, path string")
 
 
-def sql_analysis_run(spark: SparkSession, tables: Tables, out_root: str) -> DataFrame:
+def sql_analysis_run(spark: SparkSession, tables: Tables, out_root: str,
+                     concurrent_jobs: int = 4) -> DataFrame:
     """Run every core analysis and save each result set."""
-    rows = _publish(spark, analysis_statements(tables), out_root, None)
+    datasets = [(None, name, build) for name, build in analysis_statements(tables).items()]
+    rows = _publish(spark, datasets, out_root, concurrent_jobs)
     return spark.createDataFrame(rows, "analysis string, rows bigint, path string")

@@ -100,3 +100,13 @@ def test_report_refresh_publishes_the_analyses(spark, folder):
         stored = spark.read.parquet(published[(page, name)]).select(*direct.columns)
         assert direct.exceptAll(stored).count() == 0 and stored.exceptAll(direct).count() == 0, name
         assert stored.count() == direct.count()
+
+
+def test_analysis_run_publishes_every_core_analysis(spark, folder):
+    report = jobs.sql_analysis_run(spark, folder).collect()
+    assert len(report) == 21
+    for r in report:
+        direct = getattr(jobs, r.analysis)(spark, folder)
+        stored = spark.read.parquet(r.path).select(*direct.columns)
+        assert r.rows == direct.count(), r.analysis
+        assert direct.exceptAll(stored).count() == 0 and stored.exceptAll(direct).count() == 0, r.analysis
