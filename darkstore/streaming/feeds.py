@@ -206,8 +206,11 @@ def _merge_into(target: str, staging: str, buckets: int, kpi_table: str | None =
             else:
                 existing = spark.createDataFrame([], incoming.schema)
             merged = current_orders(existing.unionByName(incoming))
-            # One writer per bucket: one file per bucket instead of one per task and bucket.
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage_orders)
+            # Rows of a bucket go to the same writers, so a bucket gets a few files rather
+            # than one per task; AQE splits a large bucket over several writers and packs
+            # small ones together, so no single task writes a whole big bucket.
+            (merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(stage_orders))
             if kpi_table:
                 corrections = _hourly_corrections(existing, incoming)
                 if _exists(spark, kpi_table):
