@@ -45,10 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="darkstore-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # spark.checkpoint.dir is fixed when the session starts; register the folder with
+    # the context, whose (resolved) folder later calls then return.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="darkstore-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:

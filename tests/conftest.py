@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         shared = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", shared)
         session.sparkContext.setCheckpointDir(shared)
     # Each test session writes its job outputs apart from earlier sessions.
     session.conf.set(RUN_SETTING, f"tests-{uuid.uuid4().hex[:12]}")

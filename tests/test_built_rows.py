@@ -9,6 +9,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from darkstore import jobs
 from darkstore.operators import baskets, models
@@ -140,6 +141,18 @@ def test_kmeans_clusters_cover_all_ordering_customers(spark):
     assert {r.cluster for r in seg.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_kmeans_keeps_one_row_per_customer_with_conflicting_segments(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    customers = read_table(spark, folder, "customers")
+    orders = read_table(spark, folder, "shop_orders")
+    some = orders.where("customer_id is not null").select("customer_id").first().customer_id
+    # A made-up second copy of one ordering customer, filed under a segment name that sorts first.
+    extra = customers.where(customers.customer_id == some).withColumn("customer_segment", F.lit("AAA made up"))
+    seg = models.customer_kmeans_segments(customers.unionByName(extra), orders)
+    assert seg.count() == seg.select("customer_id").distinct().count()
+    assert seg.where(seg.customer_id == some).first().customer_segment == "AAA made up"
+
+
 def test_reconcile_flags_each_case(spark):
     from darkstore.operators.checks import reconcile
     # Made-up report rows against made-up computed rows, with a null key on both sides.
