@@ -16,6 +16,7 @@ in its footers.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +86,18 @@ def tag_rows(df: DataFrame, name: str, type_rules: list[tuple[str, Column]] = ()
 
 
 def ingest_raw_tables(spark: SparkSession, folder: str, out_root: str,
-                      names=TABLE_NAMES) -> DataFrame:
+                      names=TABLE_NAMES, concurrent_jobs: int = 4) -> DataFrame:
     """Validate every feed in ``folder``; write ``out_root/valid/<table>`` and
-    ``out_root/quarantine/<table>``; return counts per table."""
-    reports = []
-    for name in names:
+    ``out_root/quarantine/<table>``; return counts per table.
+
+    The feeds are independent, so up to ``concurrent_jobs`` of them are validated
+    at once, each from its own thread; a small feed then does not leave the
+    executors idle while the next one waits.
+    """
+    if concurrent_jobs < 1:
+        raise ValueError("concurrent_jobs must be at least 1")
+
+    def ingest_one(name: str) -> tuple:
         typed, type_rules = read_declared(spark, table_path(folder, name), name)
         tagged = tag_rows(typed, name, type_rules)
         columns = [f.name for f in schema_of(name).fields]
@@ -101,7 +109,10 @@ def ingest_raw_tables(spark: SparkSession, folder: str, out_root: str,
         n_read = spark.read.parquet(table_path(folder, name)).count()
         n_valid = spark.read.parquet(valid_path).count()
         n_bad = spark.read.parquet(bad_path).count()
-        reports.append((name, n_read, n_valid, n_bad))
+        return name, n_read, n_valid, n_bad
+
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        reports = list(pool.map(ingest_one, names))
     # One row per table: a handful of counts.
     return spark.createDataFrame(
         reports, "table_name string, rows_read bigint, rows_valid bigint, rows_quarantined bigint")
