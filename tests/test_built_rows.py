@@ -88,6 +88,20 @@ def test_ingest_quarantines_each_rule_and_reruns_cleanly(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "valid", "order_items")).count() == 2
 
 
+def test_ingest_gives_the_same_tables_one_feed_at_a_time_or_side_by_side(spark, tmp_path):
+    folder = os.path.join(data_root(), "odd")
+    outs = {n: str(tmp_path / f"out{n}") for n in (1, 4)}
+    reports = {n: sorted(map(tuple, ingest.ingest_raw_tables(spark, folder, out, concurrent_jobs=n).collect()))
+               for n, out in outs.items()}
+    assert reports[1] == reports[4]
+    for kind in ("valid", "quarantine"):
+        for name in TABLE_NAMES:
+            a, b = (spark.read.parquet(os.path.join(outs[n], kind, name)) for n in (1, 4))
+            assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    with pytest.raises(ValueError):
+        ingest.ingest_raw_tables(spark, folder, str(tmp_path / "none"), concurrent_jobs=0)
+
+
 def test_orders_current_state_is_idempotent(spark):
     folder = os.path.join(data_root(), "odd")
     orders = read_table(spark, folder, "shop_orders")
