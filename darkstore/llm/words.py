@@ -56,6 +56,9 @@ class Block:
     row: int  #: position of the first text in the column
     hashes: np.ndarray  #: one 64-bit hash per word
     first: np.ndarray
+    starts: np.ndarray  #: byte positions of the words, counted from the first text's start
+    ends: np.ndarray
+    texts: np.ndarray  #: byte positions of the texts, counted likewise
 
     def __len__(self) -> int:
         return len(self.first) - 1
@@ -126,4 +129,4 @@ def blocks(column: pa.Array, plain: np.ndarray | None = None) -> Iterator[Block]
         up, down = _Powers.get(len(part) + 1)
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum((_LOWER[part] + np.uint64(1)) * up[:-1], out=sums[1:])
-        yield Block(row, mix((sums[ends] - sums[starts]) * down[starts]), first)
+        yield Block(row, mix((sums[ends] - sums[starts]) * down[starts]), first, starts, ends, at)
