@@ -25,7 +25,8 @@ class Settings:
     least_documents: int = 5  #: different texts in which a recurring template occurs
     leading_words: int = 4
     half_from: int = 16  #: lines of so many words may vary in one half
-    copy_share: float = 0.3  #: a text with more of it in recurring lines counts as a copy
+    copy_share: float = 0.3  #: a text with more of it in recurring lines counts as a copy,
+    copy_lines: int = 3  #: if these are so many at least, not just a long passage or two
 
 
 def template_keys(line: Column, settings: Settings) -> Column:
@@ -64,7 +65,8 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
 
     recurring = _recurring(keyed, settings)
     copies = keyed.join(recurring, "key").select("text_id", "size", "line", "length").distinct() \
-        .groupBy("text_id", "size").agg(F.sum("length").alias("shared")).where(F.col("shared") > settings.copy_share * F.col("size"))
+        .groupBy("text_id", "size").agg(F.sum("length").alias("shared"), F.count("*").alias("n")) \
+        .where((F.col("shared") > settings.copy_share * F.col("size")) & (F.col("n") >= settings.copy_lines))
     own = keyed.join(copies.select("text_id", "size"), ["text_id", "size"], "left_anti")
     recurring = scratch.write(_recurring(own, settings), "templates")
 
