@@ -55,3 +55,12 @@ def side_pairs(side: np.ndarray) -> np.ndarray:
     if (side == 2).any():
         return np.triu(np.ones((len(side), len(side)), dtype=bool), 1)
     return (side[:, None] == 0) & (side[None, :] == 1)
+
+
+def least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row of a unit the smallest id connected to it, given the positions of linked rows (both ways)."""
+    least, before = ids.copy(), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+    return least

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkstore.llm.groups import in_blocks, map_units, side_pairs
+from darkstore.llm.groups import in_blocks, least_connected, map_units, side_pairs
 from darkstore.llm.links import connected_components
 from darkstore.llm.scratch import Scratch
 from darkstore.llm.words import blocks, mix
@@ -33,8 +33,8 @@ class Settings:
     bands: int = 32
     band_rows: int = 4
     deviations: float = 4.5  #: estimates may fall short of the limit by so many standard deviations
-    block_rows: int = 1024  #: larger candidate groups are compared in blocks of this size
-    first_partners: int = 2  #: partners per document and group that the first round confirms
+    block_rows: int = 1024  #: larger candidate groups are compared in blocks of this size,
+    text_rows: int = 512  #: and in such ones where their texts are needed
 
     @property
     def hashes(self) -> int:
@@ -62,32 +62,27 @@ def link_near_duplicates(docs: DataFrame, settings: Settings = Settings(), id_co
     marks = scratch.write(docs.mapInArrow(lambda b: _marks(b, settings), _MARKS), "marks")
 
     # Documents with equal sets are one class, compared once through its smallest id.
-    sets = marks.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
-    firsts = marks.join(sets.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    rows = firsts.select("doc_id", "n_shingles", "bits", F.explode("bands").alias("band")).distinct()
-    units = scratch.write(in_blocks(rows, "band", "doc_id", settings.block_rows).drop("band"), "units")
-
-    # First round: a few likely partners of each document; most groups of copies become one component.
-    found = scratch.write(_likely(units.withColumn("component", F.col("doc_id")), 0, settings), "first")
-    pairs = found.where("b is not null").select("a", "b").distinct()
-    links = scratch.write(_confirm(docs, pairs, settings, scratch, "first-texts"), "links")
-    components = scratch.write(connected_components(links, scratch, "components"), "first-components")
-
-    # Second round: every other likely pair, unless its ends are known to be connected.
-    rest = units.join(found.where("b is null").select(F.col("a").alias("unit")).distinct(), "unit", "left_semi")
-    rest = rest.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    pairs = _likely(rest, 1, settings).where("b is not null").select("a", "b").distinct()
-    more = scratch.write(_confirm(docs, pairs, settings, scratch, "second-texts"), "more-links")
-    joined = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-    components = connected_components(joined, scratch, "all-components")
-
-    classes = sets.join(components.withColumnRenamed("node", "class_id"), "class_id", "left") \
-        .select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
+    sets = marks.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
+    firsts = marks.join(sets, ["set_a", "set_b", "doc_id"], "left_semi").select("doc_id", "n_shingles", "bits", "bands")
+
+    # Candidates share a band; the packed bits tell which of them may be linked.
+    bands = firsts.select("doc_id", F.explode("bands").alias("band"))
+    units = in_blocks(bands, "band", "doc_id", settings.block_rows).drop("band").join(firsts.drop("bands"), "doc_id")
+    likely = map_units(units, lambda t: _likely(t, settings), "a bigint, b bigint")
+    clusters = scratch.write(connected_components(likely, scratch, "clusters"), "clusters")
+
+    # Each cluster's texts come together once, so that its likely pairs can be confirmed.
+    units = in_blocks(clusters.withColumnRenamed("node", "doc_id"), "component", "doc_id", settings.text_rows) \
+        .drop("component").join(firsts.drop("bands"), "doc_id")
+    links = map_units(units.join(docs, "doc_id"), lambda t: _confirmed(t, settings), "a bigint, b bigint")
+    components = connected_components(links, scratch, "components").withColumnRenamed("node", "doc_id")
+
+    classes = sets.join(components, "doc_id", "left") \
+        .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))
     return scratch.finish(
-        marks.join(classes, ["set_a", "set_b"], "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .select("doc_id", F.col("n_shingles"), "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+        marks.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 _MARKS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits binary"
@@ -130,70 +125,66 @@ def _marks(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa
         ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
-def _likely(units: DataFrame, round_: int, settings: Settings) -> DataFrame:
-    """Pairs ``(a, b)`` whose packed bits suggest a link.
-
-    Partners of a document are ordered: sure ones by id, so that a group of copies
-    gathers around its smallest ids, then the others by estimate. The first round gives
-    each document's first partners, and ``(unit, null)`` where a unit has more; the second
-    gives the rest between different components.
+def _estimates(table: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity of every two rows of a unit by their packed bits, and which pairs may be linked."""
+    ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
+    packed = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+    unlike = np.zeros((len(ids), len(ids)), dtype=np.uint16)
+    for word in packed.T:
+        apart = word[:, None] ^ word[None, :]
+        unlike += np.bitwise_count((apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555))
+    # Of unequal minima, one in four agrees in two bits by chance.
+    estimate = 1 - unlike.astype(np.float32) / settings.hashes * (4 / 3)
+    near = (estimate >= settings.least_estimate) & side_pairs(table.column("side").to_numpy())
+    near &= 100 * np.minimum.outer(sizes, sizes) >= settings.percent * np.maximum.outer(sizes, sizes)
+    near &= ids[:, None] != ids[None, :]
+    return estimate, near
+
+
+def _likely(table: pa.Table, settings: Settings) -> Iterator[pa.RecordBatch]:
+    """``(a, b)``: each document that may have a link, and the smallest id that such pairs connect it to."""
+    a, b = np.nonzero(_estimates(table, settings)[1])
+    if len(a):
+        ids = table.column("doc_id").to_numpy()
+        least = least_connected(ids, np.concatenate([a, b]), np.concatenate([b, a]))
+        some = least != ids
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(least[some])], names=["a", "b"])
+
+
+def _confirmed(table: pa.Table, settings: Settings) -> Iterator[pa.RecordBatch]:
+    """Links ``(a, b)`` that connect whatever full shingle sets connect in a unit.
+
+    The likeliest partner of each document is tried first; a pair that other links already
+    connect needs no test of its own, any other likely pair gets one.
     """
-    sure = (1 + 2 * settings.percent / 100) / 3
-
-    def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
-        packed = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-        unlike = np.zeros((len(ids), len(ids)), dtype=np.uint16)
-        for word in packed.T:
-            apart = word[:, None] ^ word[None, :]
-            unlike += np.bitwise_count((apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555))
-        estimate = 1 - unlike / settings.hashes * (4 / 3)
-        near = (estimate >= settings.least_estimate) & side_pairs(table.column("side").to_numpy())
-        near &= 100 * np.minimum.outer(sizes, sizes) >= settings.percent * np.maximum.outer(sizes, sizes)
-        near &= ids[:, None] != ids[None, :]
-        if round_:
-            component = table.column("component").to_numpy()
-            near &= component[:, None] != component[None, :]
-        near |= near.T
-        a, b = np.nonzero(near)
-        if not len(a):
-            return
-        weak = estimate[a, b] < sure
-        order = np.lexsort((ids[b], np.where(weak, -estimate[a, b], 0), weak, a))
-        a, b = a[order], b[order]
-        place = np.arange(len(a)) - np.searchsorted(a, a)
-        chosen = place >= 0 if round_ else place < settings.first_partners
-        left, right = np.minimum(ids[a], ids[b])[chosen], np.maximum(ids[a], ids[b])[chosen]
-        found = np.unique(np.stack([left, right]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-        if not chosen.all():
-            yield pa.RecordBatch.from_arrays(
-                [table.column("unit").slice(0, 1).combine_chunks(), pa.array([None], type=pa.int64())], names=["a", "b"])
-
-    return map_units(units, work, "a bigint, b bigint")
-
-
-def _confirm(docs: DataFrame, pairs: DataFrame, settings: Settings, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = scratch.write(pairs, f"{name}-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = scratch.write(docs.join(needed, "doc_id", "left_semi"), name)
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for rows in range(0, batch.num_rows, 64):
-                part = batch.slice(rows, 64)
-                left, right = ([np.unique(s) for block in blocks(part.column(c)) for s in block.shingles(settings.shingle_words)]
-                               for c in ("text_a", "text_b"))
-                for row, (x, y) in enumerate(zip(left, right, strict=True), rows):
-                    shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                    keep[row] = shared > 0 and 100 * shared >= settings.percent * (len(x) + len(y) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    estimate, near = _estimates(table, settings)
+    near |= near.T
+    texts = table.column("text").combine_chunks()
+    sets: dict[int, np.ndarray] = {}
+
+    def full_set(row: int) -> np.ndarray:
+        if row not in sets:
+            sets[row] = np.unique(next(next(blocks(texts.slice(row, 1))).shingles(settings.shingle_words)))
+        return sets[row]
+
+    group, found = np.arange(len(near)), []
+    while True:
+        open_pairs = near & (group[:, None] != group[None, :])
+        rows = np.flatnonzero(open_pairs.any(axis=1))
+        if not len(rows):
+            break
+        partners = np.where(open_pairs[rows], estimate[rows], -9).argmax(axis=1)
+        for i, j in zip(rows.tolist(), partners.tolist(), strict=True):
+            if near[i, j] and group[i] != group[j]:
+                near[i, j] = near[j, i] = False
+                x, y = full_set(i), full_set(j)
+                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+                if 100 * shared >= settings.percent * (len(x) + len(y) - shared):
+                    found.append((i, j))
+                    group[group == group[j]] = group[i]
+    if found:
+        ids, (a, b) = table.column("doc_id").to_numpy(), np.array(found).T
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkstore.llm.groups import in_blocks, map_units, side_pairs
+from darkstore.llm.groups import in_blocks, least_connected, map_units, side_pairs
 from darkstore.llm.links import connected_components
 from darkstore.llm.scratch import Scratch
 
@@ -134,11 +134,7 @@ def _links(table: pa.Table, settings: Settings) -> Iterator[pa.RecordBatch]:
         a, b = a[new], b[new]
     a, b = np.concatenate([a, b]), np.concatenate([b, a])
     links = np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
-    least, before = ids.copy(), None
-    while before is None or (least != before).any():
-        before = least.copy()
-        np.minimum.at(least, a, before[b])
-    some = links > 0
+    least, some = least_connected(ids, a, b), links > 0
     yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(least[some]), pa.array(links[some])], names=["a", "b", "links"])
 
 
