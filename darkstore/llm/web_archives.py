@@ -130,8 +130,11 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), kinds, strict=False)], names=names)
 
-    places = packages.select("path").mapInArrow(ranges, "path string, start bigint, end bigint")
-    return places.repartition("path", "start").mapInArrow(records, schema)
+    scratch = Scratch(packages.sparkSession, "archive-ranges")
+    places = scratch.write(packages.select("path").mapInArrow(ranges, "path string, start bigint, end bigint"), "ranges")
+    # The rows are tiny, what they stand for isn't: a fixed number keeps them from being put together.
+    tasks = min(places.count(), 8 * packages.sparkSession.sparkContext.defaultParallelism)
+    return places.repartition(max(1, tasks)).mapInArrow(records, schema)
 
 
 def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
@@ -195,12 +198,16 @@ def record_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
 
 def unpack(data: bytes) -> Iterator[bytes]:
     """The records in a range, each a gzip member of its own."""
-    while data:
-        opener = zlib.decompressobj(wbits=31)
-        yield opener.decompress(data)
-        if not opener.eof:
-            raise ValueError("a record is cut off")
-        data = opener.unused_data
+    at, step = 0, 1 << 16
+    while at < len(data):
+        opener, parts = zlib.decompressobj(wbits=31), []
+        while not opener.eof:
+            if at >= len(data):
+                raise ValueError("a record is cut off")
+            parts.append(opener.decompress(data[at:at + step]))
+            at += step
+        at = min(at, len(data)) - len(opener.unused_data)
+        yield b"".join(parts)
 
 
 def parse(data: bytes) -> tuple:
