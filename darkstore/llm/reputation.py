@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkstore.llm.scratch import Scratch
+
 #: Verdict, host with all its subdomains, and the start of the path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -54,6 +56,8 @@ def host_reputation(pages: DataFrame, least_share: float = 0.5, deviations: floa
     domain, suffix = registered_domain(F.col("host"))
     hosts = pages.groupBy("host").agg(F.sum("good").alias("good"), F.count("good").alias("n")) \
         .select("host", domain.alias("domain"), suffix.alias("suffix"), F.coalesce("good", F.lit(0)).alias("good"), "n")
+    # Every level is read several times; this is one row per host.
+    hosts = Scratch(pages.sparkSession, "host-reputation").write(hosts, "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     total = suffixes.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
