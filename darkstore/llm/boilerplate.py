@@ -56,32 +56,35 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
     """
     scratch = Scratch(docs.sparkSession, "boilerplate")
     text = F.col(text_column)
-    # Hashes of a text and its length stand for it, so no text is moved to count lines.
-    texts = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("text_id"), F.octet_length(text).alias("size"), F.split(text, "\n").alias("lines"))
-    lines = texts.select("text_id", "size", F.posexplode("lines").alias("line", "words")).where(F.trim("words") != "") \
-        .select("text_id", "size", "line", F.octet_length("words").alias("length"), template_keys(F.col("words"), settings).alias("keys"))
-    lines = scratch.write(lines, "lines")
-    keyed = lines.select("text_id", "size", "line", "length", F.explode("keys").alias("key"))
-
-    recurring = _recurring(keyed, settings)
-    copies = keyed.join(recurring, "key").select("text_id", "size", "line", "length").distinct() \
+    mark = F.xxhash64(text).alias("text_id"), F.octet_length(text).alias("size")
+    # Hash and length stand for a text, so that no text is moved to count lines; copies count once.
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
+        i.alias("line"), F.octet_length(line).alias("length"),
+        F.when(F.trim(line) != "", template_keys(line, settings)).alias("keys")))
+    texts = scratch.write(docs.where(text.isNotNull()).select(*mark, lines.alias("lines")).dropDuplicates(["text_id", "size"]), "texts")
+
+    every = F.array_distinct(F.flatten(F.transform(F.filter("lines", lambda x: x["keys"].isNotNull()), lambda x: x["keys"])))
+    recurring = texts.select(F.explode(every).alias("key")).groupBy("key").agg(F.count("*").alias("texts")) \
+        .where(F.col("texts") >= settings.least_documents).select("key")
+    found = texts.select("text_id", "size", F.explode("lines").alias("l")) \
+        .select("text_id", "size", "l.line", "l.length", F.explode("l.keys").alias("key")).join(recurring, "key")
+    found = scratch.write(found, "recurring")
+
+    # Texts that are largely made of recurring lines are copies; what recurs without them is boilerplate.
+    copies = found.select("text_id", "size", "line", "length").distinct() \
         .groupBy("text_id", "size").agg(F.sum("length").alias("shared"), F.count("*").alias("n")) \
         .where((F.col("shared") > settings.copy_share * F.col("size")) & (F.col("n") >= settings.copy_lines))
-    own = keyed.join(copies.select("text_id", "size"), ["text_id", "size"], "left_anti")
-    recurring = scratch.write(_recurring(own, settings), "templates")
+    templates = found.join(copies, ["text_id", "size"], "left_anti").select("key", "text_id", "size").distinct() \
+        .groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") >= settings.least_documents).select("key")
+    dropped = scratch.write(found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set("line").alias("dropped")), "dropped")
 
-    dropped = keyed.join(recurring, "key").groupBy("text_id", "size").agg(F.collect_set("line").alias("dropped"))
-    dropped = scratch.write(dropped, "dropped").withColumnsRenamed({c: f"_{c}" for c in ("text_id", "size", "dropped")})
+    # The list of dropped lines grows with the corpus, so it is joined by a shuffle at every size.
+    dropped = dropped.withColumnsRenamed({c: f"_{c}" for c in dropped.columns}).hint("merge")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
     return docs.join(dropped, (F.xxhash64(text) == F.col("_text_id")) & (F.octet_length(text) == F.col("_size")), "left") \
         .withColumn(text_column, F.when(F.col("_dropped").isNull(), text).otherwise(kept)).select(*docs.columns)
 
 
-def _recurring(keyed: DataFrame, settings: Settings) -> DataFrame:
-    return keyed.select("key", "text_id").distinct().groupBy("key").agg(F.count("*").alias("texts")) \
-        .where(F.col("texts") >= settings.least_documents).select("key")
-
-
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its recurring lines."""
     return drop_recurring_lines(spark.read.parquet(f"{folder}/documents.parquet"))
