@@ -26,7 +26,8 @@ class Settings:
     leading_words: int = 4
     half_from: int = 16  #: lines of so many words may vary in one half
     copy_share: float = 0.3  #: a text with more of it in recurring lines counts as a copy,
-    copy_lines: int = 3  #: if these are so many at least, not just a long passage or two
+    copy_lines: int = 3  #: if these are so many at least, not just a long passage or two,
+    whole_share: float = 0.9  #: or if hardly anything else is in it
 
 
 def template_keys(line: Column, settings: Settings) -> Column:
@@ -73,7 +74,8 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
     # Texts that are largely made of recurring lines are copies; what recurs without them is boilerplate.
     copies = found.select("text_id", "size", "line", "length").distinct() \
         .groupBy("text_id", "size").agg(F.sum("length").alias("shared"), F.count("*").alias("n")) \
-        .where((F.col("shared") > settings.copy_share * F.col("size")) & (F.col("n") >= settings.copy_lines))
+        .where((F.col("shared") > settings.copy_share * F.col("size")) & (F.col("n") >= settings.copy_lines)
+               | (F.col("shared") > settings.whole_share * F.col("size")))
     templates = found.join(copies, ["text_id", "size"], "left_anti").select("key", "text_id", "size").distinct() \
         .groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") >= settings.least_documents).select("key")
     dropped = scratch.write(found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set("line").alias("dropped")), "dropped")
