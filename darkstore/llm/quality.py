@@ -25,7 +25,7 @@ class Settings:
     buckets_log2: int = 17
     size: int = 16
     gram_bytes: tuple[int, ...] = (3, 4)
-    steps: int = 48_000  #: of gradient descent; few documents are gone over more often
+    steps: int = 24_000  #: of gradient descent; few documents are gone over more often
     rate: float = 0.5
     sample_rows: int = 8000  #: labelled documents to learn from, at most
     sample_text_bytes: int = 16_000  #: longer texts are scored like any other, but not learnt from
@@ -69,16 +69,17 @@ def train(texts: pa.Array, good: np.ndarray, settings: Settings, seed: int = 3)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (1 << settings.buckets_log2, settings.size)).astype(np.float32) / settings.size
     output = np.zeros((2, settings.size), dtype=np.float32)
-    bags = []
+    bags = []  # per text: its buckets and how often it has each, as parts of one array per block
     for row, n, buckets, owners in features(texts, settings):
-        order = np.argsort(owners, kind="stable")
-        for i, own in enumerate(np.split(buckets[order], np.cumsum(np.bincount(owners, minlength=n))[:-1]), row):
-            used, counts = np.unique(own, return_counts=True)
-            bags.append((used, (counts / len(own)).astype(np.float32), int(good[i])))
+        both, counts = np.unique(owners << settings.buckets_log2 | buckets, return_counts=True)
+        used, counts = (both & ((1 << settings.buckets_log2) - 1)).astype(np.uint32), counts.astype(np.float32)
+        cuts = np.searchsorted(both, np.arange(n + 1) << settings.buckets_log2)
+        bags += [(used[a:b], counts[a:b], int(good[i])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), row)]
     for step in range(settings.steps):
         if step % len(bags) == 0:
             order = random.permutation(len(bags))
-        used, weights, label = bags[order[step % len(bags)]]
+        used, counts, label = bags[order[step % len(bags)]]
+        weights = counts / counts.sum()
         rate = np.float32(settings.rate * (1 - step / settings.steps))
         own = vectors[used]
         mean = weights @ own
@@ -102,12 +103,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
     """
     chosen = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_good")) \
         .distinct().orderBy(F.xxhash64("_id"), "_good").limit(settings.sample_rows)
-    rows = docs.select(F.col("doc_id").alias("_id"), F.col("text").cast("binary").alias("_text")) \
-        .where(F.octet_length("_text") <= settings.sample_text_bytes).join(F.broadcast(chosen), "_id") \
-        .orderBy("_id", "_good").limit(settings.sample_rows).toArrow()
-    weights = np.zeros(1 << settings.buckets_log2, dtype=np.float32)
-    if rows.num_rows:
-        weights = train(rows.column("_text").combine_chunks(), rows.column("_good").to_numpy(), settings)
+    rows = docs.select(F.col("doc_id").alias("_id"), F.col("text").cast("binary").alias("text")) \
+        .where(F.octet_length("text") <= settings.sample_text_bytes).join(F.broadcast(chosen), "_id") \
+        .orderBy("_id", "_good").limit(settings.sample_rows).select("text", "_good")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, schema=pa.schema([("text", pa.binary()), ("good", pa.int32())]))
+        if sample.num_rows:
+            weights = train(sample.column(0).combine_chunks(), sample.column(1).to_numpy(), settings)
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], names=["weights"])
+
+    # The sample is bounded, so one task trains; without labels every score is 0.5.
+    learnt = rows.withColumnRenamed("_good", "good").mapInArrow(learn, "weights binary").first()
+    weights = np.frombuffer(learnt.weights, dtype=np.float32) if learnt else np.zeros(1 << settings.buckets_log2, dtype=np.float32)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     others = [c for c in docs.columns if c != "score"]
