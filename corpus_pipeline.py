@@ -24,9 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that recur across them; one that had nothing else goes."""
-    lean = drop_recurring_lines(docs)
-    return lean.where(F.col("text").isNull() | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Documents without lines that recur across them."""
+    return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

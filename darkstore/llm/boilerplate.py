@@ -51,9 +51,9 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
     A template recurs if ``least_documents`` different texts hold it. Copies of a document
     share all lines without these being boilerplate: a text that is largely made of
     recurring lines doesn't count, so copies keep their own lines and lose only those that
-    recur elsewhere too. Every row and column stays; texts that lose lines are changed,
-    down to an empty text if nothing else was in them. Null texts stay null; blank lines
-    are kept. Repeated rows are treated alike and count once.
+    recur elsewhere too. A text with hardly anything else in it stays as it is; whether to
+    keep it is a question of duplicate documents. Every row and column stays. Null texts
+    stay null; blank lines are kept. Repeated rows are treated alike and count once.
     """
     scratch = Scratch(docs.sparkSession, "boilerplate")
     text = F.col(text_column)
@@ -78,7 +78,10 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
                | (F.col("shared") > settings.whole_share * F.col("size")))
     templates = found.join(copies, ["text_id", "size"], "left_anti").select("key", "text_id", "size").distinct() \
         .groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") >= settings.least_documents).select("key")
-    dropped = scratch.write(found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set("line").alias("dropped")), "dropped")
+    dropped = found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set(F.struct("line", "length")).alias("lines"))
+    length = F.aggregate("lines", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x["length"])
+    dropped = scratch.write(dropped.where(length <= settings.whole_share * F.col("size"))
+                            .select("text_id", "size", F.col("lines.line").alias("dropped")), "dropped")
 
     # The list of dropped lines grows with the corpus, so it is joined by a shuffle at every size.
     dropped = dropped.withColumnsRenamed({c: f"_{c}" for c in dropped.columns}).hint("merge")
