@@ -143,7 +143,7 @@ def _words(text: str) -> list[tuple[int, int, str]]:
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans found only after normalising; none overlaps a plain one of its kind."""
+    """Spans found only after normalising; none lies within a plain one of its kind."""
     letters = Normalised(text, _letters(text)) if not text.isascii() else Normalised(text, [])
     words = Normalised(letters.text, _words(letters.text))
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
@@ -154,7 +154,7 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
             inner = words.source(start, end)
             if words.touched(start, end) or letters.touched(*inner):
                 a, b = letters.source(*inner)
-                if not any(x < b and a < y for x, y in plain[kind]):
+                if not any(x <= a and b <= y for x, y in plain[kind]):
                     found[kind].append((a, b))
     return found
 
