@@ -15,17 +15,16 @@ def current_orders(orders: DataFrame) -> DataFrame:
     """The current state of every order: its row with the greatest ``updated_at``.
 
     The feed re-sends rows and writes corrected versions with a later
-    ``updated_at``. Ranking within ``order_id`` (rank, so equal timestamps tie)
-    and then removing exact copies gives the latest version. Spark plans the
-    rank filter as a ``WindowGroupLimit`` that already keeps only the top rows of
-    each order before the shuffle, and the final ``distinct`` reuses the
-    ``order_id`` partitioning, so this costs one exchange.
+    ``updated_at``; rows equal in both columns are copies, so any one of them
+    stands for the order. Only ``order_id``, ``updated_at`` and what the caller
+    selects are read and shuffled. Spark plans the filter as a
+    ``WindowGroupLimit`` that already keeps one row of each order before the
+    shuffle.
     """
     latest = Window.partitionBy("order_id").orderBy(F.col("updated_at").desc())
-    return (orders.withColumn("_version_rank", F.rank().over(latest))
-            .where(F.col("_version_rank") == 1)
-            .drop("_version_rank")
-            .distinct())
+    return (orders.withColumn("_version", F.row_number().over(latest))
+            .where(F.col("_version") == 1)
+            .drop("_version"))
 
 
 def normalized_status(status) -> Column:

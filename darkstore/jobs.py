@@ -41,7 +41,9 @@ def _out(spark: SparkSession, name: str, folder: str) -> str:
     folder, so streaming jobs resume from their checkpoint and batch jobs
     replace their tables.
     """
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    # A URL is complete as it is; only a plain path depends on the working directory.
+    place = folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     parts = [job_dir(spark, name), f"layout-{LAYOUT_VERSION}"]
     run = spark.conf.get(RUN_SETTING, None)
     if run:
@@ -171,6 +173,10 @@ def category_subcategory_sales(spark, folder):
     return products.category_subcategory_sales(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
 
 
+def best_worst_categories(spark, folder):
+    return products.best_worst_categories(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
+
+
 def best_worst_sellers(spark, folder):
     return products.best_worst_sellers(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
 
@@ -224,6 +230,11 @@ def partner_performance(spark, folder):
     return delivery.partner_performance(_t(spark, folder, "deliveries"))
 
 
+def fulfillment_by_area_or_slot(spark, folder):
+    return delivery.fulfillment_by_area_or_slot(_t(spark, folder, "deliveries"), _t(spark, folder, "shop_orders"),
+                                                _t(spark, folder, "customers"))
+
+
 def fulfillment_efficiency(spark, folder):
     return delivery.fulfillment_efficiency(_t(spark, folder, "deliveries"), _t(spark, folder, "shop_orders"),
                                            _t(spark, folder, "customers"))

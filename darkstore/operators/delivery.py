@@ -171,30 +171,52 @@ def time_slot(ts="order_date"):
             .when(h < 18, F.lit("12-18")).otherwise(F.lit("18-24")))
 
 
-def fulfillment_efficiency(deliveries: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Deliveries, on-time percent, mean delay and mean order-to-door minutes per (area, slot)."""
+_FULFILLMENT_SUMS = ("deliveries", "on_time", "delay_sum", "delay_cnt", "door_us", "door_cnt")
+
+
+def _fulfillment_sums(deliveries: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per (area, slot) the sums behind the fulfilment figures, which can be added up further."""
     cur = current_orders(orders).select("order_id", "customer_id", "order_date")
-    to_door_us = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("actual_time"))
+    # Decimal sums: microseconds of very many or wildly wrong times don't fit in a BIGINT.
+    to_door_us = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("actual_time")).cast("decimal(20,0)")
     per_customer_slot = (deliveries.distinct().join(cur, "order_id")
                          .groupBy("customer_id", time_slot().alias("time_slot"))
-                         .agg(F.count(F.lit(1)).alias("rows"),
+                         .agg(F.count(F.lit(1)).alias("deliveries"),
                               F.count(F.when(is_on_time(), True)).alias("on_time"),
                               F.sum("delivery_time_minutes").alias("delay_sum"),
                               F.count("delivery_time_minutes").alias("delay_cnt"),
                               F.sum(to_door_us).alias("door_us"), F.count(to_door_us).alias("door_cnt")))
-    grouped = (per_customer_slot.join(customers.distinct().select("customer_id", "area"), "customer_id")
-               .groupBy("area", "time_slot")
-               .agg(F.sum("rows").alias("deliveries"), F.sum("on_time").alias("on_time"),
-                    F.sum("delay_sum").alias("delay_sum"), F.sum("delay_cnt").alias("delay_cnt"),
-                    F.sum("door_us").alias("door_us"), F.sum("door_cnt").alias("door_cnt")))
-    return (grouped.select("area", "time_slot", "deliveries",
-                           pct("on_time", "deliveries").alias("on_time_pct"),
-                           exact_ratio("delay_sum", "delay_cnt", dtype=AVG).alias("avg_delay"),
-                           exact_ratio("door_us", F.col("door_cnt") * 60_000_000, dtype=AVG)
-                           .alias("avg_order_to_door_minutes"))
+    return (per_customer_slot.join(customers.distinct().select("customer_id", "area"), "customer_id")
+            .groupBy("area", "time_slot").agg(*(F.sum(c).alias(c) for c in _FULFILLMENT_SUMS)))
+
+
+def _fulfillment_figures(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.select(*keys, "deliveries",
+                       pct("on_time", "deliveries").alias("on_time_pct"),
+                       exact_ratio("delay_sum", "delay_cnt", dtype=AVG).alias("avg_delay"),
+                       exact_ratio("door_us", F.col("door_cnt") * 60_000_000, dtype=AVG)
+                       .alias("avg_order_to_door_minutes"))
+
+
+def fulfillment_efficiency(deliveries: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Deliveries, on-time percent, mean delay and mean order-to-door minutes per (area, slot)."""
+    return (_fulfillment_figures(_fulfillment_sums(deliveries, orders, customers), "area", "time_slot")
             .orderBy(F.asc("area"), F.asc("time_slot")))
 
 
+def fulfillment_by_area_or_slot(deliveries: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The same figures per area alone (level 'area') and per time slot alone (level 'time_slot').
+
+    Both levels come from one pass over the deliveries, as grouping sets over the
+    (area, slot) sums.
+    """
+    sums = _fulfillment_sums(deliveries, orders, customers)
+    levels = (sums.groupingSets([[F.col("area")], [F.col("time_slot")]], "area", "time_slot")
+              .agg(F.grouping("area").alias("by_slot"), *(F.sum(c).alias(c) for c in _FULFILLMENT_SUMS))
+              .withColumn("level", F.when(F.col("by_slot") == 1, "time_slot").otherwise("area")))
+    return _fulfillment_figures(levels, "level", "area", "time_slot")
+
+
 FULFILLMENT_EFFICIENCY_SQL = """
 WITH d0 AS (SELECT DISTINCT * FROM shop_orders),
 m AS (SELECT order_id, MAX(updated_at) AS mu FROM d0 GROUP BY order_id),
@@ -220,3 +242,31 @@ SELECT area, time_slot, deliveries,
          AS avg_order_to_door_minutes
 FROM g
 """
+
+
+FULFILLMENT_BY_AREA_OR_SLOT_SQL = """
+WITH d0 AS (SELECT DISTINCT * FROM shop_orders),
+m AS (SELECT order_id, MAX(updated_at) AS mu FROM d0 GROUP BY order_id),
+cur AS (SELECT d0.* FROM d0 JOIN m ON d0.order_id = m.order_id AND d0.updated_at = m.mu),
+j AS (SELECT c.area, CASE WHEN hour(o.order_date) < 6 THEN '00-06' WHEN hour(o.order_date) < 12 THEN '06-12'
+                          WHEN hour(o.order_date) < 18 THEN '12-18' ELSE '18-24' END AS time_slot,
+             dl.delivery_status, dl.delivery_time_minutes,
+             CASE WHEN dl.actual_time IS NOT NULL THEN epoch_us(dl.actual_time) - epoch_us(o.order_date) END AS us
+      FROM (SELECT DISTINCT * FROM deliveries) dl JOIN cur o ON dl.order_id = o.order_id
+      JOIN (SELECT DISTINCT * FROM customers) c ON o.customer_id = c.customer_id),
+g AS (SELECT CASE WHEN GROUPING(area) = 1 THEN 'time_slot' ELSE 'area' END AS level, area, time_slot,
+             COUNT(*) AS deliveries,
+             COUNT(*) FILTER (WHERE lower(trim(delivery_status)) = 'on time') AS ot,
+             SUM(delivery_time_minutes) AS s, COUNT(delivery_time_minutes) AS n,
+             SUM(us) AS us_sum, COUNT(us) AS us_n FROM j GROUP BY GROUPING SETS ((area), (time_slot)))
+SELECT level, area, time_slot, deliveries,
+       CAST(CAST(((2 * CAST(ot AS HUGEINT) * 10000 + deliveries) // (2 * deliveries)) AS DECIMAL(20,0)) * 0.01
+            AS DECIMAL(7,2)) AS on_time_pct,
+       CAST(CAST(CASE WHEN s < 0 THEN -1 ELSE 1 END * ((2 * abs(CAST(s AS HUGEINT)) * 100 + n) // NULLIF(2 * n, 0))
+            AS DECIMAL(20,0)) * 0.01 AS DECIMAL(14,2)) AS avg_delay,
+       CAST(CAST(CASE WHEN us_sum < 0 THEN -1 ELSE 1 END
+            * ((2 * abs(CAST(us_sum AS HUGEINT)) * 100 + CAST(us_n AS HUGEINT) * 60000000)
+               // NULLIF(2 * CAST(us_n AS HUGEINT) * 60000000, 0)) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(14,2))
+         AS avg_order_to_door_minutes
+FROM g
+"""

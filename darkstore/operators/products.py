@@ -173,6 +173,35 @@ def best_worst_sellers(order_items: DataFrame, products: DataFrame, n: int = 10)
             .select("side", "rank_in_side", "product_id", "product_name", "category", "revenue", "units_sold"))
 
 
+def best_worst_categories(order_items: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """Top and bottom n categories by line revenue; a category without sales counts as 0."""
+    per_product = _lines_per_product(order_items.distinct())
+    categories = (products.select("product_id", "category").join(per_product, "product_id", "left")
+                  .groupBy("category")
+                  .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(LINE_MONEY).alias("revenue"),
+                       F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units_sold")))
+    # One row per category of the catalogue, so these windows are small.
+    ranked = categories.withColumns({
+        side: F.row_number().over(Window.orderBy(order, F.asc("category")))
+        for side, order in (("best", F.desc("revenue")), ("worst", F.asc("revenue")))})
+    sides = F.explode(F.array(*(F.struct(F.lit(s).alias("side"), F.col(s).alias("rank_in_side")) for s in ("best", "worst"))))
+    return (ranked.select(sides.alias("s"), "category", "revenue", "units_sold").where(F.col("s.rank_in_side") <= n)
+            .select("s.side", "s.rank_in_side", "category", "revenue", "units_sold"))
+
+
+BEST_WORST_CATEGORIES_SQL = """
+WITH l AS (SELECT product_id, SUM(quantity * unit_price) AS revenue, SUM(quantity) AS units
+           FROM (SELECT DISTINCT * FROM order_items) i GROUP BY 1),
+c AS (SELECT p.category, CAST(COALESCE(SUM(l.revenue), 0) AS DECIMAL(23,2)) AS revenue,
+             CAST(COALESCE(SUM(l.units), 0) AS BIGINT) AS units_sold
+      FROM products p LEFT JOIN l ON p.product_id = l.product_id GROUP BY 1),
+r AS (SELECT 'best' AS side, CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, category) AS INTEGER) AS rank_in_side, * FROM c
+      UNION ALL
+      SELECT 'worst', CAST(ROW_NUMBER() OVER (ORDER BY revenue, category) AS INTEGER), * FROM c)
+SELECT * FROM r WHERE rank_in_side <= 5
+"""
+
+
 BEST_WORST_SELLERS_SQL = """
 WITH l AS (SELECT product_id, SUM(quantity * unit_price) AS revenue, SUM(quantity) AS units
            FROM (SELECT DISTINCT * FROM order_items) i GROUP BY 1),

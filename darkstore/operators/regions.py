@@ -227,9 +227,14 @@ FROM g
 
 
 def canonical_area(area="area"):
-    """Area with surrounding white space removed and lower-cased."""
+    """Area without surrounding white space of any script, in one case.
+
+    Lower case alone leaves two letters whose spelling depends on case: the German
+    sharp s, written SS in capitals, and the sigma at the end of a Greek word.
+    """
     c = F.col(area) if isinstance(area, str) else area
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    lower = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.replace(F.translate(lower, "\u03c2", "\u03c3"), F.lit("\u00df"), F.lit("ss"))
 
 
 def area_name_variants(customers: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Jobs that recompute and publish many datasets in one run.
 
 * ``dashboard_refresh`` - every dataset behind the six report pages, each
-  written as its own table under ``out_root/<page>/<dataset>``;
+  written as its own table under ``out_root/versions/<version>/<page>/<dataset>``;
 * ``sql_analysis_run`` - the twenty-one core analyses (revenue, delivery, review,
   stock and customer questions), each result set written under ``out_root/<name>``.
 
-Each dataset is a lazy plan over the raw tables, written with ``overwrite`` so
-that a rerun replaces the published copy. The datasets are independent and
+Each dataset is a lazy plan over the raw tables. A rerun replaces the published
+copies: the refresh by switching to a new version, the analysis run by overwriting. The datasets are independent and
 mostly small, so up to ``concurrent_jobs`` of them are written at once, each
 from its own thread; Spark runs the jobs side by side and a small dataset no
 longer leaves the rest of the executors idle. The source tables are read once per
@@ -19,10 +19,13 @@ per dataset with its row count, read back from the written table.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkstore.operators import customers as cu
 from darkstore.operators import delivery as de
@@ -52,6 +55,7 @@ def report_pages(t: Tables, current: DataFrame | None = None) -> dict[str, dict[
             "month_over_month_growth": lambda: sa.month_over_month_growth(cur),
             "payment_method_share": lambda: sa.payment_method_share(o),
             "delivery_status_share": lambda: de.delivery_status_share(d),
+            "revenue_by_segment": lambda: sa.revenue_by_segment(o, c),
         },
         "sales": {
             "sales_trend": lambda: sa.sales_trend(cur),
@@ -68,9 +72,12 @@ def report_pages(t: Tables, current: DataFrame | None = None) -> dict[str, dict[
             "customer_lifetime_value": lambda: cu.customer_lifetime_value(cur, c),
             "cohort_retention": lambda: cu.cohort_retention(cur),
             "customer_growth": lambda: cu.customer_growth(cur),
+            "top_customers": lambda: cu.top_customers(o, c),
         },
         "products": {
             "best_worst_sellers": lambda: pr.best_worst_sellers(i, p),
+            "best_worst_categories": lambda: pr.best_worst_categories(i, p),
+            "damage_by_month_of_year": lambda: pr.damage_by_month_of_year(inv),
             "category_contribution": lambda: pr.category_contribution(i, p),
             "discount_impact": lambda: pr.discount_impact(i),
             "inventory_trend": lambda: pr.inventory_trend(inv, p),
@@ -80,12 +87,15 @@ def report_pages(t: Tables, current: DataFrame | None = None) -> dict[str, dict[
             "delivery_delay_profile": lambda: de.delivery_delay_profile(d),
             "partner_performance": lambda: de.partner_performance(d),
             "fulfillment_efficiency": lambda: de.fulfillment_efficiency(d, cur, c),
+            "fulfillment_by_area_or_slot": lambda: de.fulfillment_by_area_or_slot(d, cur, c),
+            "sentiment_by_delivery_status": lambda: fe.sentiment_by_delivery_status(f, d),
             "rating_by_delivery_status": lambda: fe.rating_by_delivery_status(d, f),
         },
         "regions": {
             "regional_performance": lambda: re_.regional_performance(cur, c),
             "regional_growth": lambda: re_.regional_growth(cur, c),
             "area_scorecard": lambda: re_.area_scorecard(cur, c, d, f),
+            "top_areas_by_revenue": lambda: re_.top_areas_by_revenue(o, c),
         },
     }
 
@@ -137,20 +147,35 @@ def _publish(spark: SparkSession, datasets: list[tuple[str | None, str, Callable
 
 def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str,
                       concurrent_jobs: int = 4) -> DataFrame:
-    """Recompute and replace every report dataset; one report row per dataset.
+    """Recompute every report dataset and publish them together; one report row per dataset.
 
-    The current orders are collapsed once and written to ``out_root/_current_orders``;
-    the datasets defined on current orders read that table instead of each
-    collapsing the raw feed again.
+    Every refresh writes to a version folder of its own. Its report, which names the
+    datasets' paths, is written last, and ``published_datasets`` reads the newest one: a
+    refresh that fails half-way changes nothing for readers, and readers of the previous
+    version are not disturbed. Old versions stay until someone removes them.
+
+    The current orders are collapsed once and written; the datasets defined on current
+    orders read that table instead of each collapsing the raw feed again.
     """
-    current_path = os.path.join(out_root, "_current_orders")
-    facts.orders_current_state(tables["shop_orders"]).write.mode("overwrite").parquet(current_path)
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder = os.path.join(out_root, "versions", version)
+    current_path = os.path.join(folder, "_current_orders")
+    facts.orders_current_state(tables["shop_orders"]).write.parquet(current_path)
     current = spark.read.parquet(current_path)
     datasets = [(page, name, build) for page, builds in report_pages(tables, current).items()
                 for name, build in builds.items()]
-    rows = _publish(spark, datasets, out_root, concurrent_jobs)
+    rows = _publish(spark, datasets, folder, concurrent_jobs)
     # One row per published dataset.
-    return spark.createDataFrame(rows, "page string, dataset string, rows bigint, path string")
+    report = spark.createDataFrame(rows, "page string, dataset string, rows bigint, path string")
+    report.coalesce(1).write.parquet(os.path.join(out_root, "reports", f"version={version}"))
+    return report
+
+
+def published_datasets(spark: SparkSession, out_root: str) -> DataFrame:
+    """The report of the newest complete refresh: ``page``, ``dataset``, ``rows``, ``path``."""
+    reports = spark.read.parquet(os.path.join(out_root, "reports"))
+    newest = reports.agg(F.max("version")).first()[0]
+    return reports.where(F.col("version") == newest).drop("version")
 
 
 def sql_analysis_run(spark: SparkSession, tables: Tables, out_root: str,

@@ -36,8 +36,9 @@ def build_session(app_name: str = "darkstore", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediates.
 
-    Taken from ``spark.checkpoint.dir``. Only when that is unset (a local run or a
-    test) is a fresh folder made under the system temp directory and registered.
+    Taken from ``spark.checkpoint.dir``. Where that is unset, a local session gets a
+    fresh folder under the system temp directory; a cluster's executors wouldn't see
+    it, so there it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     # spark.checkpoint.dir is fixed when the session starts; register the folder with
     # the context, whose (resolved) folder later calls then return.
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="darkstore-"))

@@ -5,7 +5,8 @@ types. A column stored with another physical type than declared is read as
 stored and converted with ``try_cast``, so a value that cannot be read as its
 type becomes a rule failure instead of failing the job. Each row gets the first
 rule it breaks (``failed_rule``) or none; valid rows go unchanged to one typed
-table per source, bad rows with their rule to a quarantine table per source.
+table per source, bad rows with their rule to a quarantine table per source, where
+converted columns also keep their stored value as text (``raw_<column>``).
 Outputs are written with ``overwrite``, so a rerun replaces them.
 
 Each source is scanned twice (once per output), never collected; the report
@@ -20,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from darkstore.sources.tables import TABLE_NAMES, schema_of, table_path
 
@@ -50,8 +52,8 @@ def _value_rules(name: str) -> list[tuple[str, Column]]:
 def read_declared(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Read one feed as its declared schema, with a type rule per column stored as another type.
 
-    Returns the typed DataFrame (plus a flag column per converted column) and the
-    type rules. Only the Parquet footer is read to learn the stored types.
+    Returns the typed DataFrame (plus a flag and the stored value, ``raw_<column>``, per
+    converted column) and the type rules. Only the Parquet footer is read to learn the stored types.
     """
     declared = schema_of(name)
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
@@ -68,12 +70,25 @@ def read_declared(spark: SparkSession, path: str, name: str) -> tuple[DataFrame,
             converted = F.col(f.name).try_cast(f.dataType)
             cols.append(converted.alias(f.name))
             flag = f"_bad_type_{f.name}"
-            cols.append((F.col(f.name).isNotNull() & converted.isNull()).alias(flag))
+            cols.append((F.col(f.name).isNotNull() & ~_same_value(F.col(f.name), converted, stored[f.name], f.dataType)).alias(flag))
+            cols.append(F.col(f.name).cast("string").alias(f"raw_{f.name}"))
             rules.append((f"bad_type_{f.name}", F.col(flag)))
     typed = spark.read.parquet(path).select(*cols)
     return typed, rules
 
 
+def _same_value(stored: Column, converted: Column, stored_type: T.DataType, declared: T.DataType) -> Column:
+    """Whether a conversion kept the value: 4.7 is no integer, though it can be cast to one."""
+    if isinstance(declared, T.NumericType):
+        exact = "decimal(38,15)"
+        same = stored.try_cast(exact) == converted.try_cast(exact)
+    elif isinstance(stored_type, T.StringType):
+        same = converted.isNotNull()
+    else:
+        same = converted.try_cast(stored_type) == stored
+    return F.coalesce(same, F.lit(False))
+
+
 def tag_rows(df: DataFrame, name: str, type_rules: list[tuple[str, Column]] = ()) -> DataFrame:
     """Add ``failed_rule``: the first rule the row breaks, null for a valid row."""
     rules = list(type_rules)

@@ -247,6 +247,8 @@ def orders_stream_upsert(spark: SparkSession, orders_path: str, out_root: str, b
     target = os.path.join(out_root, "orders_current")
     _run(orders, "append", os.path.join(out_root, "_checkpoint"),
          _merge_into(target, os.path.join(out_root, "_staging"), buckets))
+    if not _exists(spark, target):  # the feed has had no rows yet
+        return spark.createDataFrame([], schema_of("shop_orders")).select(*ORDER_COLUMNS)
     return spark.read.parquet(target).select(*ORDER_COLUMNS)
 
 
@@ -263,6 +265,8 @@ def live_order_kpis(spark: SparkSession, orders_path: str, out_root: str, bucket
     _run(orders, "append", os.path.join(out_root, "_checkpoint"),
          _merge_into(os.path.join(out_root, "orders_current"), os.path.join(out_root, "_staging"), buckets,
                      kpi_table=kpis))
+    if not _exists(spark, kpis):  # the feed has had no rows yet
+        return spark.createDataFrame([], "window_start timestamp_ntz, orders bigint, revenue decimal(22,2)")
     return (spark.read.parquet(kpis).where(F.col("orders") > 0)
             .select("window_start", "orders", "revenue"))
 

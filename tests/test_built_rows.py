@@ -9,13 +9,14 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from darkstore import jobs
-from darkstore.operators import baskets, models
-from darkstore.plans import facts
+from darkstore.operators import baskets, delivery, models, regions
+from darkstore.plans import facts, refresh
 from darkstore.sources import ingest
-from darkstore.sources.tables import TABLE_NAMES, read_table, table_path
+from darkstore.sources.tables import TABLE_NAMES, read_table, schema_of, table_path
 from tests.conftest import data_root
 
 
@@ -124,10 +125,8 @@ def test_churn_model_beats_base_rate_on_held_out_customers(spark):
     data = models.churn_training_set(t["customers"], t["shop_orders"], t["deliveries"], t["feedback"])
     train, test = data.randomSplit([0.7, 0.3], seed=11)
     model = models.churn_model(train)
-    scored = model.transform(test).select("label", "prediction").collect()
-    accuracy = sum(r.label == r.prediction for r in scored) / len(scored)
-    base = max(sum(r.label for r in scored), sum(1 - r.label for r in scored)) / len(scored)
-    assert accuracy >= base - 0.02
+    scored = model.transform(test)
+    assert BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored) >= 0.8
 
 
 def test_demand_forecast_beats_flat_mean_on_held_out_weeks(spark):
@@ -139,12 +138,67 @@ def test_demand_forecast_beats_flat_mean_on_held_out_weeks(spark):
     history = weekly.where(weekly.week_start <= cut)
     actual = {(r.series, r.week_start): r.units for r in weekly.where(weekly.week_start > cut).collect()}
     forecast = {(r.series, r.week_start): r.forecast_units for r in models.forecast_weekly(history, 8).collect()}
-    means = {r.series: r["avg(units)"] for r in history.groupBy("series").avg("units").collect()}
+    recent = history.where(history.week_start > cut - dt.timedelta(weeks=52))
+    means = {r.series: r["avg(units)"] for r in recent.groupBy("series").avg("units").collect()}
     keys = [k for k in actual if k in forecast]
     assert keys
     err_model = sum(abs(forecast[k] - actual[k]) for k in keys)
     err_flat = sum(abs(means[k[0]] - actual[k]) for k in keys)
-    assert err_model <= err_flat * 1.1
+    assert err_model <= err_flat
+
+
+def test_forecast_ignores_a_part_of_a_week_and_continues_stopped_series(spark):
+    # Made-up sales: 10 units a day until a Wednesday; product 2 stops after three weeks.
+    start = dt.datetime(2024, 1, 1, 12)
+    days = [(n, start + dt.timedelta(days=n)) for n in range(8 * 7 + 3)]
+    orders = spark.createDataFrame([(n, 1, day, Decimal("1.00"), "Card", day) for n, day in days], schema_of("shop_orders"))
+    lines = [(n, k, k, 10, Decimal("1.00"), Decimal("0")) for n, _ in days for k in (1, 2) if k == 1 or n < 21]
+    items = spark.createDataFrame(lines, schema_of("order_items"))
+    products = spark.createDataFrame([(1, "a", "A", None, None), (2, "b", "B", None, None)], schema_of("products"))
+    forecast = models.demand_forecast(items, orders, products, horizon=2).collect()
+    assert {r.week_start for r in forecast} == {dt.date(2024, 2, 26), dt.date(2024, 3, 4)}
+    assert all(abs(r.forecast_units - 70) < 1 for r in forecast if r.series == "A")
+    assert all(r.forecast_units < 10 for r in forecast if r.series == "B")
+
+
+def test_ingest_keeps_values_that_cannot_be_converted(spark, tmp_path):
+    folder = str(tmp_path)
+    # Made-up reviews whose ratings were stored as numbers with a fraction.
+    _write(folder, "feedback", pa.table({
+        "feedback_id": pa.array([1, 2], pa.int64()), "order_id": pa.array([1, 2], pa.int64()), "rating": pa.array([4.0, 4.7])}))
+    report = ingest.ingest_raw_tables(spark, folder, str(tmp_path / "out"), names=("feedback",)).first()
+    assert (report.rows_valid, report.rows_quarantined) == (1, 1)
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "feedback")).first()
+    assert (bad.feedback_id, bad.failed_rule, bad.raw_rating) == (2, "bad_type_rating", "4.7")
+
+
+def test_area_spellings_are_compared_by_unicode_rules(spark):
+    names = ["Große Straße", "GROSSE STRASSE", "Οδός", "ΟΔΌΣ", "Pune\u00a0", "pune", "Delhi"]
+    customers = spark.createDataFrame([(i, "n", "s", a, "z") for i, a in enumerate(names)], schema_of("customers"))
+    found = {r.canonical_area: r.variants for r in regions.area_name_variants(customers).collect()}
+    assert found == {"grosse strasse": 2, "οδόσ": 2, "pune": 2}
+
+
+def test_door_minutes_of_wrong_years_do_not_overflow(spark):
+    day = dt.datetime(2024, 1, 1, 12)
+    orders = spark.createDataFrame([(i, 1, day, Decimal("1.00"), "Card", day) for i in range(60)], schema_of("shop_orders"))
+    late = spark.createDataFrame([(i, 1, day, dt.datetime(9999, 1, 1), 5, "On Time") for i in range(60)], schema_of("deliveries"))
+    customers = spark.createDataFrame([(1, "n", "s", "a", "z")], schema_of("customers"))
+    row = delivery.fulfillment_efficiency(late, orders, customers).first()
+    assert row.avg_order_to_door_minutes == (dt.datetime(9999, 1, 1) - day).total_seconds() / 60
+
+
+def test_a_failed_refresh_leaves_the_published_datasets(spark, tmp_path, monkeypatch):
+    tables, out = {"shop_orders": read_table(spark, os.path.join(data_root(), "sf0.001"), "shop_orders")}, str(tmp_path)
+    good = {"page": {"one": lambda: spark.range(3)}}
+    monkeypatch.setattr(refresh, "report_pages", lambda *_: good)
+    refresh.dashboard_refresh(spark, tables, out)
+    before = refresh.published_datasets(spark, out).collect()
+    monkeypatch.setattr(refresh, "report_pages", lambda *_: {"page": {**good["page"], "two": lambda: 1 / 0}})
+    with pytest.raises(ZeroDivisionError):
+        refresh.dashboard_refresh(spark, tables, out)
+    assert refresh.published_datasets(spark, out).collect() == before
+    assert spark.read.parquet(before[0].path).count() == 3
 
 
 def test_kmeans_clusters_cover_all_ordering_customers(spark):

@@ -16,9 +16,10 @@ BATCH_JOBS = [
     "segment_profile", "order_frequency", "new_vs_returning", "customer_lifetime_value", "cohort_retention",
     "customer_growth", "customer_360", "rfm_scores", "damage_by_category", "damage_by_month_of_year",
     "damage_by_store", "top_product_per_category", "category_revenue", "category_subcategory_sales",
-    "best_worst_sellers", "inventory_trend", "discount_impact", "category_contribution", "stock_sell_through",
+    "best_worst_sellers", "best_worst_categories", "inventory_trend", "discount_impact", "category_contribution", "stock_sell_through",
     "basket_size_profile", "delivery_status_share", "worst_areas_by_delay", "best_areas_by_delay",
-    "delivery_delay_profile", "partner_performance", "fulfillment_efficiency", "sentiment_by_delivery_status",
+    "delivery_delay_profile", "partner_performance", "fulfillment_efficiency",
+    "fulfillment_by_area_or_slot", "sentiment_by_delivery_status",
     "rating_by_delivery_status", "sentiment_by_feedback_category", "rating_by_segment", "top_areas_by_rating",
     "low_sample_ratings", "top_areas_by_revenue", "regional_performance", "regional_growth", "area_scorecard",
     "area_name_variants", "table_census", "null_profile", "duplicate_report", "referential_integrity",
@@ -49,3 +50,10 @@ def test_scan_reads_only_needed_columns(spark):
     assert sorted(schemas) == sorted(["order_id:bigint,customer_id:bigint,order_total:decimal(12,2)",
                                       "customer_id:bigint,customer_segment:string"])
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
+
+
+def test_current_orders_read_only_what_is_used(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    plan = _plan(jobs.sales_trend(spark, folder))
+    assert set(re.findall(r"ReadSchema: struct<([^>]*)>", plan)) == {
+        "order_id:bigint,order_date:timestamp_ntz,order_total:decimal(12,2),updated_at:timestamp_ntz"}

@@ -93,3 +93,11 @@ def test_negative_review_rate(spark, tmp_path, folder):
                     lambda feed, out: feeds.live_negative_review_rate(spark, feed, customers, out,
                                                                       files_per_batch=1))
     assert compare(got, folder, feeds.LIVE_NEGATIVE_REVIEW_RATE_SQL) == []
+
+
+def test_a_feed_without_rows_gives_empty_tables(spark, tmp_path, folder):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    pq.write_table(pq.read_table(table_path(folder, "shop_orders")).slice(0, 0), feed / "part-0.parquet")
+    assert feeds.orders_stream_upsert(spark, str(feed), str(tmp_path / "a")).collect() == []
+    assert feeds.live_order_kpis(spark, str(feed), str(tmp_path / "b")).collect() == []
