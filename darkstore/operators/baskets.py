@@ -61,31 +61,19 @@ def frequently_bought_together(order_items: DataFrame, min_orders: int = 20,
 
 def _pair_counts(kept: DataFrame, block_size: int) -> DataFrame:
     """Baskets holding each product pair, from distinct ``(order_id, product_id)`` rows."""
-    # Sizes are counted with a map-side partial aggregation, so a huge basket is
-    # combined per task; only baskets over the block size are kept, a small table
-    # that the adaptive planner broadcasts when it measures it small.
-    large = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-             .where(F.col("size") > block_size)
+    # Products of a basket are dealt into blocks, and every two blocks (or one block with
+    # itself) are a unit of their own; an ordinary basket is a single block.
+    sizes = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
              .select("order_id", F.ceil(F.col("size") / F.lit(block_size)).cast("int").alias("blocks")))
-    tagged = kept.join(large, "order_id", "left")
-
-    whole = tagged.where(F.col("blocks").isNull()).select("order_id", "product_id")
-    a = whole.select("order_id", F.col("product_id").alias("product_a"))
-    b = whole.select("order_id", F.col("product_id").alias("product_b"))
-    small_pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-
-    split = (tagged.where(F.col("blocks").isNotNull())
+    dealt = (kept.join(sizes, "order_id")
              .withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks").cast("long")).cast("int")))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    big_a = split.select("order_id", F.col("block").alias("block_a"), others.alias("block_b"),
-                         F.col("product_id").alias("product_a"))
-    big_b = split.select("order_id", others.alias("block_a"), F.col("block").alias("block_b"),
-                         F.col("product_id").alias("product_b"))
-    big_pairs = (big_a.join(big_b, ["order_id", "block_a", "block_b"])
-                 .where(F.col("product_a") < F.col("product_b"))
-                 .select("order_id", "product_a", "product_b"))
-
-    return (small_pairs.unionByName(big_pairs)
+    a = dealt.select("order_id", F.col("block").alias("block_a"), others.alias("block_b"),
+                     F.col("product_id").alias("product_a"))
+    b = dealt.select("order_id", others.alias("block_a"), F.col("block").alias("block_b"),
+                     F.col("product_id").alias("product_b"))
+    return (a.join(b, ["order_id", "block_a", "block_b"])
+            .where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
 
 

@@ -106,26 +106,21 @@ def referential_integrity(tables: Mapping[str, DataFrame],
                           references=REFERENCES) -> DataFrame:
     """Null and dangling references for every child -> parent relationship.
 
-    Child rows are counted per key value before the anti-join with the parent's
-    distinct keys, so a hot key is a single row.
+    Child rows are counted per key value before they are matched with the parent's
+    distinct keys, so a hot key is a single row; each table is read once per
+    reference, and one aggregate gives all its figures.
     """
     frames = []
     for child, column, parent, parent_column in references:
         per_key = tables[child].groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-        parent_keys = tables[parent].select(F.col(parent_column).alias("_key")).distinct()
-        orphans = per_key.where(F.col("_key").isNotNull()).join(parent_keys, "_key", "left_anti")
-        totals = per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
-                             F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))), F.lit(0))
-                             .alias("null_refs"))
-        orphan_totals = orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
-                                    F.count(F.lit(1)).alias("orphan_keys"))
-        frames.append(totals.select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-            F.lit(parent).alias("parent_table"),
-            F.col("child_rows").cast("bigint").alias("child_rows"),
-            F.col("null_refs").cast("bigint").alias("null_refs"),
-            orphan_totals.select(F.col("orphan_rows").cast("bigint")).scalar().alias("orphan_rows"),
-            orphan_totals.select("orphan_keys").scalar().alias("orphan_keys")))
+        parent_keys = tables[parent].select(F.col(parent_column).alias("_key")).distinct().withColumn("_known", F.lit(True))
+        orphan = F.col("_key").isNotNull() & F.col("_known").isNull()
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
+        frames.append(per_key.join(parent_keys, "_key", "left").agg(
+            total(F.lit(True)).alias("child_rows"), total(F.col("_key").isNull()).alias("null_refs"),
+            total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"))
+            .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                    F.lit(parent).alias("parent_table"), "child_rows", "null_refs", "orphan_rows", "orphan_keys"))
     return _stack(frames)
 
 
