@@ -34,7 +34,7 @@ class Settings:
     similarity: float = 0.75
     radius: int = 23
     index_blocks: int = 8  #: of 8 bits each
-    pass_bytes: int = 16 << 20  #: text of the items that one pass over the documents searches for
+    pass_bytes: int = 4 << 20  #: text of the items that one pass over the documents searches for
 
     @property
     def block_radius(self) -> int:

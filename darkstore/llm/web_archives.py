@@ -234,10 +234,10 @@ def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
 
 def _open(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path or URI."""
-    if "://" not in path and not path.startswith("file:"):
-        return FileSystem.from_uri(f"file://{path}")
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{'/' * (not rest.startswith('//'))}{rest.removeprefix('//')}")
+    scheme, separator, rest = path.partition("://")
+    if not separator:
+        scheme, rest = "file", path.removeprefix("file:")
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
 
 
 def path_of(folder: str, path: str) -> str:
