@@ -28,7 +28,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # Version of the layout of the jobs' output folders (tables and stream checkpoints).
 # A change of an output format bumps it, so no job resumes from a checkpoint or
 # reads a table written in an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 # Optional session setting naming a run; jobs of different runs keep separate outputs.
 RUN_SETTING = "spark.darkstore.run"

@@ -93,7 +93,7 @@ def test_upsert_stream_equals_batch_current_state(spark, folder):
 
 def test_report_refresh_publishes_the_analyses(spark, folder):
     published = {(r.page, r.dataset): r.path for r in jobs.dashboard_refresh(spark, folder).collect()}
-    assert len(published) == 28
+    assert len(published) == 35
     for page, name in (("overview", "executive_kpis"), ("customers", "cohort_retention"),
                        ("regions", "area_scorecard"), ("sales", "monthly_sales")):
         direct = getattr(jobs, name)(spark, folder)
