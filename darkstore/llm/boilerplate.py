@@ -4,36 +4,57 @@ As in log parsing, a line belongs to a template found along a tree of fixed dept
 number of words, its leading words, then what stays constant after them. Words with
 digits are variable, and in a longer line so is one half of the words after the leading
 ones. Lines of templates that recur across documents (navigation, licences, notices,
-shared passages) are dropped. Only DataFrame functions are used.
+shared passages) are dropped. A passage may also stand in the middle of a paragraph, so a
+longer line of several sentences is parsed sentence by sentence, each with the next one.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkstore.llm.scratch import Scratch
 
 # Whole words that hold a digit; possessive, so that long words cost no more than others.
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_AFTER_SENTENCE = r"(?<=[.!?] )"
+# A part of a text is numbered by its line (upper half) and its place there (lower half).
+_LINE = 1 << 32
 
 
 @dataclass(frozen=True)
 class Settings:
     least_documents: int = 5  #: different texts in which a recurring template occurs
     leading_words: int = 4
-    half_from: int = 16  #: lines of so many words may vary in one half
+    half_from: int = 16  #: lines of so many words may vary in one half, or are parsed by sentence
+    pair_words: int = 8  #: two sentences with fewer words may recur by chance
     copy_share: float = 0.3  #: a text with more of it in recurring lines counts as a copy,
-    copy_lines: int = 3  #: if these are so many at least, not just a long passage or two,
+    copy_lines: int = 3  #: if these are so many separate ones at least, not just a long passage or two,
     whole_share: float = 0.9  #: or if hardly anything else is in it
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words(text: Column) -> Column:
+    """The words with variable ones masked."""
+    return F.split(F.trim(F.regexp_replace(text, _VARIABLE, "0")), r"\s+")
+
+
+def sentences(line: Column, settings: Settings) -> Column:
+    """The parts of a line that may recur by themselves; together they are the line."""
+    return F.when(F.size(F.split(line, " ")) < settings.half_from, F.array(line)).otherwise(F.split(line, _AFTER_SENTENCE))
+
+
 def template_keys(line: Column, settings: Settings) -> Column:
     """One key for the whole line with its variable words masked, and for longer lines one for each constant half."""
-    words = F.split(F.trim(F.regexp_replace(line, _VARIABLE, "0")), r"\s+")
-
     def keys(w: Column) -> Column:
         n, lead = F.size(w), settings.leading_words
         half = F.floor((n - lead) / 2).cast("int")
@@ -42,7 +63,24 @@ def template_keys(line: Column, settings: Settings) -> Column:
             F.xxhash64(F.lit(0), w), F.xxhash64(F.lit(1), n, start, F.slice(w, lead + 1, half)),
             F.xxhash64(F.lit(2), n, start, F.slice(w, lead + 1 + half, n)))).otherwise(F.array(F.xxhash64(F.lit(0), w)))
 
-    return F.transform(F.array(words), keys)[0]
+    return _with(_words(line), keys)
+
+
+def _pair_keys(parts: Column, settings: Settings) -> Column:
+    """Per sentence, one key for it and the next one; none for the last one and for very short ones."""
+    marks = F.transform(parts, lambda part: _with(_words(part), lambda w: F.struct(
+        F.xxhash64(w).alias("hash"), F.size(w).alias("words"))))
+    return _with(marks, lambda m: F.transform(m, lambda own, i: _with(F.get(m, i + 1), lambda after: F.when(
+        own["words"] + after["words"] >= settings.pair_words, F.array(F.xxhash64(F.lit(3), own["hash"], after["hash"]))))))
+
+
+def _parts(line: Column, number: Column, settings: Settings) -> Column:
+    """The line's parts with their number, length and keys."""
+    return _with(sentences(line, settings), lambda parts: _with(
+        F.when(F.size(parts) > 1, _pair_keys(parts, settings))
+        .otherwise(F.array(F.when(F.trim(line) != "", template_keys(line, settings)))),
+        lambda keys: F.transform(parts, lambda part, i: F.struct(
+            (number * F.lit(_LINE) + i).alias("part"), F.octet_length(part).alias("length"), F.get(keys, i).alias("keys")))))
 
 
 def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_column: str = "text") -> DataFrame:
@@ -53,39 +91,46 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
     recurring lines doesn't count, so copies keep their own lines and lose only those that
     recur elsewhere too. A text with hardly anything else in it stays as it is; whether to
     keep it is a question of duplicate documents. Every row and column stays. Null texts
-    stay null; blank lines are kept. Repeated rows are treated alike and count once.
+    stay null; blank lines are kept. A line goes as a whole only if all its sentences do.
+    Repeated rows are treated alike and count once.
     """
     scratch = Scratch(docs.sparkSession, "boilerplate")
     text = F.col(text_column)
     mark = F.xxhash64(text).alias("text_id"), F.octet_length(text).alias("size")
     # Hash and length stand for a text, so that no text is moved to count lines; copies count once.
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("line"), F.octet_length(line).alias("length"),
-        F.when(F.trim(line) != "", template_keys(line, settings)).alias("keys")))
-    texts = scratch.write(docs.where(text.isNotNull()).select(*mark, lines.alias("lines")).dropDuplicates(["text_id", "size"]), "texts")
+    parts = F.flatten(F.transform(F.split(text, "\n"), lambda line, i: _parts(line, i, settings)))
+    parts = F.filter(parts, lambda x: x["keys"].isNotNull()).alias("parts")
+    texts = scratch.write(docs.where(text.isNotNull()).select(*mark, parts).dropDuplicates(["text_id", "size"]), "texts")
 
-    every = F.array_distinct(F.flatten(F.transform(F.filter("lines", lambda x: x["keys"].isNotNull()), lambda x: x["keys"])))
+    every = F.array_distinct(F.flatten(F.transform("parts", lambda x: x["keys"])))
     recurring = texts.select(F.explode(every).alias("key")).groupBy("key").agg(F.count("*").alias("texts")) \
         .where(F.col("texts") >= settings.least_documents).select("key")
-    found = texts.select("text_id", "size", F.explode("lines").alias("l")) \
-        .select("text_id", "size", "l.line", "l.length", F.explode("l.keys").alias("key")).join(recurring, "key")
+    found = texts.select("text_id", "size", F.explode("parts").alias("p")) \
+        .select("text_id", "size", "p.part", "p.length", F.explode("p.keys").alias("key")).join(recurring, "key")
     found = scratch.write(found, "recurring")
 
     # Texts that are largely made of recurring lines are copies; what recurs without them is boilerplate.
-    copies = found.select("text_id", "size", "line", "length").distinct() \
-        .groupBy("text_id", "size").agg(F.sum("length").alias("shared"), F.count("*").alias("n")) \
+    before = F.lag("part").over(Window.partitionBy("text_id", "size").orderBy("part"))
+    copies = found.select("text_id", "size", "part", "length").repartition("text_id", "size").distinct() \
+        .withColumn("apart", before.isNull() | (F.col("part") - before > 1)) \
+        .groupBy("text_id", "size").agg(F.sum("length").alias("shared"), F.count_if("apart").alias("n")) \
         .where((F.col("shared") > settings.copy_share * F.col("size")) & (F.col("n") >= settings.copy_lines)
                | (F.col("shared") > settings.whole_share * F.col("size")))
     templates = found.join(copies, ["text_id", "size"], "left_anti").select("key", "text_id", "size").distinct() \
         .groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") >= settings.least_documents).select("key")
-    dropped = found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set(F.struct("line", "length")).alias("lines"))
-    length = F.aggregate("lines", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x["length"])
+    dropped = found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set(F.struct("part", "length")).alias("parts"))
+    length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x["length"])
+    # A sentence recurs together with the next one; a line that is a single part has none.
+    both = F.array_union("parts.part", F.transform("parts.part", lambda part: part + 1))
     dropped = scratch.write(dropped.where(length <= settings.whole_share * F.col("size"))
-                            .select("text_id", "size", F.col("lines.line").alias("dropped")), "dropped")
+                            .select("text_id", "size", both.alias("dropped")), "dropped")
 
     # The list of dropped lines grows with the corpus, so it is joined by a shuffle at every size.
     dropped = dropped.withColumnsRenamed({c: f"_{c}" for c in dropped.columns}).hint("merge")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
+    left = F.transform(F.split(text, "\n"), lambda line, i: _with(sentences(line, settings), lambda parts: F.transform(
+        F.array_except(F.transform(parts, lambda _, k: i * F.lit(_LINE) + k), F.col("_dropped")),
+        lambda part: F.get(parts, (part % _LINE).cast("int")))))
+    kept = F.array_join(F.transform(F.filter(left, lambda x: F.size(x) > 0), lambda x: F.array_join(x, "")), "\n")
     return docs.join(dropped, (F.xxhash64(text) == F.col("_text_id")) & (F.octet_length(text) == F.col("_size")), "left") \
         .withColumn(text_column, F.when(F.col("_dropped").isNull(), text).otherwise(kept)).select(*docs.columns)
 

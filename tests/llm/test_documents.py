@@ -154,3 +154,15 @@ def test_empty_tables_give_no_rows(spark):
     for found in (link_near_duplicates(docs), drop_recurring_lines(docs), score_quality(docs, labels), pack_documents(docs),
                   count_section_tokens(docs), find_benchmark_passages(docs, bench)):
         assert found.collect() == []
+
+
+def test_a_passage_within_paragraphs_goes_and_the_rest_stays(spark):
+    r = random.Random(8)
+    passage = " ".join(sentence(r, 9) + "." for _ in range(7))
+    own = {i: [sentence(r, r.randint(3, 30)) + ". " + sentence(r, 40) + ".", sentence(r, 30) + ". The end.", sentence(r, 9)] for i in range(9)}
+    docs = {i: f"{a} {passage} {b}\n{c}" for i, (a, b, c) in own.items()}
+    # Edited copies of one paragraph share most sentences, but these are their own text.
+    whole = [sentence(r, 10) + "." for _ in range(24)]
+    docs |= {100 + i: " ".join(sentence(r, 10) + "." if k % 8 == i else s for k, s in enumerate(whole)) for i in range(8)}
+    kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, docs)).collect()}
+    assert kept == {i: f"{own[i][0]} {own[i][1]}\n{own[i][2]}" if i < 9 else t for i, t in docs.items()}
