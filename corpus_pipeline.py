@@ -41,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of 1,024 tokens."""
-    return pack_documents(docs, with_ids=False)
+    """Pieces of documents with their token ids and places in sequences of 1,024 tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [

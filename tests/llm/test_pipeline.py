@@ -17,4 +17,5 @@ def test_every_stage_takes_effect(spark, sf_small, tmp_path):
     assert link_near_duplicates(docs).where("not kept").isEmpty()
     assert find_benchmark_passages(docs, spark.read.parquet(f"{sf_small}/benchmark.parquet")).isEmpty()
     packed = corpus_pipeline.run(spark, sf_small)
+    assert packed.where("ids is null or size(ids) != length").isEmpty()
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
