@@ -38,12 +38,20 @@ _SPELLED = "|".join(sorted(_DIGITS, key=len, reverse=True))
 _DIGIT = rf"(?:(?:{_SPELLED})(?![^\W\d_])|[0-9])"
 _DIGIT_RUN = re.compile(rf"(?<!\w)(?:plus[ -])?{_DIGIT}(?:[ ,.-]{{0,2}}{_DIGIT}){{5,}}", re.I)
 _DIGIT_WORD = re.compile(rf"(?<![^\W\d_])(?:plus|{_SPELLED})(?![^\W\d_])", re.I)
-_AT = r"\s*[\[({<]\s*(?:at|@|ät|arroba|arobase)\s*[\])}>]\s*"
-_DOT = r"\s*[\[({<]\s*(?:dot|\.|punkt|point|punto)\s*[\])}>]\s*"
+# An address part of one to three digits, each a word or not.
+_PART = rf"{_DIGIT}(?:[ ,-]{{0,2}}{_DIGIT}){{0,2}}+"
+_SPELLED_IP = re.compile(rf"(?<![\w.]){_PART}(?:\.{_PART}){{3}}(?!\.?{_DIGIT})", re.I)
+_DOT_DIGIT = re.compile(rf"\.{_DIGIT}", re.I)
+_IP_PART, _ONE_DIGIT = re.compile(_PART, re.I), re.compile(rf"{_SPELLED}|[0-9]", re.I)
+_AT = r"(?<!\s)\s*+[\[({<]\s*+(?:at|@|ät|arroba|arobase)\s*+[\])}>]\s*+"
+_DOT = r"(?<!\s)\s*+[\[({<]\s*+(?:dot|\.|punkt|point|punto)\s*+[\])}>]\s*+"
 _WRITTEN_AT, _WRITTEN_DOT = re.compile(_AT, re.I), re.compile(_DOT, re.I)
-# Without brackets, "at" is only an address where a "dot" follows the next word.
-_SPOKEN = re.compile(r"(?<=[\w])(\s+at\s+)[\w-]+((?:\s+dot\s+[\w-]+)+)", re.I)
-_SPOKEN_DOT = re.compile(r"\s+dot\s+", re.I)
+# Without brackets, "at" is only an address where a written-out dot follows the next word.
+_SPOKEN_AT = re.compile(rf"(?<=\w)\s++at\s++(?=[\w.-]++(?:\s++dot\s++[\w-]|{_DOT}))", re.I)
+# A bare "dot" counts next to an address's other parts and between numbers.
+_SPOKEN_ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++(?:\s++dot\s++[\w.%+-]++)*+@[\w.-]++(?:\s++dot\s++[\w-]++)*+", re.I)
+_SPOKEN_DOT = re.compile(r"\s++dot\s++", re.I)
+_NUMBER_DOT = re.compile(rf"(?:[0-9]|(?<![^\W\d_])(?:{_SPELLED}))(\s++dot\s++)(?={_DIGIT})", re.I)
 _UNUSUAL = re.compile(f"[{_HIDDEN}Ͱ-ϿЀ-ԯ！-～․﹒٠-٩\U0001d400-\U0001d7ff]")
 _HINT = re.compile(r"[\[({<]\s*(?:at|@|ät|arroba|arobase|dot|\.|punkt|point|punto)\s*[\])}>]|\sdot\s", re.I)
 
@@ -122,40 +130,60 @@ def _letters(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
-def _words(text: str) -> list[tuple[int, int, str]]:
-    """Spelled digits in runs of six or more, and written-out at and dot."""
-    edits = []
+def _ats(text: str) -> list[tuple[int, int, str]]:
+    return [(*m.span(), "@") for written in (_WRITTEN_AT, _SPOKEN_AT) for m in written.finditer(text)]
+
+
+def _written_dots(text: str) -> list[tuple[int, int, str]]:
+    return [(*m.span(), ".") for m in _WRITTEN_DOT.finditer(text)]
+
+
+def _spoken_dots(text: str) -> list[tuple[int, int, str]]:
+    edits = [(*m.span(1), ".") for m in _NUMBER_DOT.finditer(text)]
+    if "@" in text:
+        edits += [(*d.span(), ".") for m in _SPOKEN_ADDRESS.finditer(text) for d in _SPOKEN_DOT.finditer(text, *m.span())]
+    return edits
+
+
+def _digits(text: str) -> list[tuple[int, int, str]]:
+    """Spelled digits in IP addresses and in runs of six or more."""
+    edits, addresses = [], []
+    for m in _SPELLED_IP.finditer(text) if len(_DOT_DIGIT.findall(text)) > 2 else ():
+        parts = [(*p.span(), "".join(_DIGITS.get(d.lower(), d) for d in _ONE_DIGIT.findall(p[0])))
+                 for p in _IP_PART.finditer(text, *m.span())]
+        if _DIGIT_WORD.search(text, *m.span()) and all(int(put) <= 255 for *_, put in parts) \
+                and text[max(0, m.start() - 5):m.start() - 1].lower() != "plus":
+            addresses.append(m.span())
+            edits += parts
     for run in _DIGIT_RUN.finditer(text):
-        words = list(_DIGIT_WORD.finditer(text, *run.span()))
+        words = [w for w in _DIGIT_WORD.finditer(text, *run.span()) if not any(a <= w.start() < b for a, b in addresses)]
         for word, after in zip(words, [*words[1:], None], strict=False):
             # The gap up to the next digit goes too, so that any separators between them do no harm.
             end = after.start() if after and not re.search(r"[^ ,.-]", text[word.end():after.start()]) else word.end()
             edits.append((word.start(), end, "+" if word[0].lower() == "plus" else _DIGITS[word[0].lower()]))
-    if _HINT.search(text):
-        edits += [(*m.span(), "@") for m in _WRITTEN_AT.finditer(text)]
-        edits += [(*m.span(), ".") for m in _WRITTEN_DOT.finditer(text)]
-        for m in _SPOKEN.finditer(text):
-            edits.append((*m.span(1), "@"))
-            edits += [(*d.span(), ".") for d in _SPOKEN_DOT.finditer(text, *m.span(2))]
-        edits += [(*m.span(), ".") for m in re.finditer(r"(?<=\w)\s+dot\s+(?=\w)", text, re.I)
-                  if "@" in text[max(0, m.start() - 80):m.start()]]
     return edits
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Spans found only after normalising; none lies within a plain one of its kind."""
-    letters = Normalised(text, _letters(text)) if not text.isascii() else Normalised(text, [])
-    words = Normalised(letters.text, _words(letters.text))
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    if not letters.edited and not words.edited:
+    steps = [] if text.isascii() else [Normalised(text, _letters(text))]
+    now = steps[-1].text if steps else text
+    # Each replacement is looked for in what the ones before it left.
+    for look in (*((_ats, _written_dots, _spoken_dots) if _HINT.search(now) else ()), _digits):
+        if edits := look(now):
+            steps.append(Normalised(now, edits))
+            now = steps[-1].text
+    if not any(step.edited for step in steps):
         return found
-    for kind, spans in plain_spans(words.text).items():
+    for kind, spans in plain_spans(now).items():
         for start, end in spans:
-            inner = words.source(start, end)
-            if words.touched(start, end) or letters.touched(*inner):
-                a, b = letters.source(*inner)
-                if not any(x <= a and b <= y for x, y in plain[kind]):
-                    found[kind].append((a, b))
+            touched = False
+            for step in reversed(steps):
+                touched = touched or step.touched(start, end)
+                start, end = step.source(start, end)
+            if touched and not any(x <= start and end <= y for x, y in plain[kind]):
+                found[kind].append((start, end))
     return found
 
 

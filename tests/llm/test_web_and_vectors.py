@@ -110,6 +110,12 @@ def test_personal_data_plain_and_disguised(spark):
         "card 4111-1111-1111-1111, phone +1 (555) 010-9999.": ["4111-1111-1111-1111", "+1 (555) 010-9999"],
         "é jane [at] example (dot) com": ["jane [at] example (dot) com"],
         "ask jane at example dot com": ["jane at example dot com"],
+        # All made up for the test, like the others.
+        "ask john (at) example dot com": ["john (at) example dot com"],
+        "ask john dot smith at mail (dot) example dot com now": ["john dot smith at mail (dot) example dot com"],
+        "ping 192 dot 168 dot 1 dot 10 now": ["192 dot 168 dot 1 dot 10"],
+        "ping one nine two dot one six eight dot one (dot) 10, please": ["one nine two dot one six eight dot one (dot) 10"],
+        "the version is one dot two, a dot on 5 lines": [],
         "look at example.com, one of two or three": [],
         "call plus one five five five zero one zero nine nine nine nine": ["plus one five five five zero one zero nine nine nine nine"],
         "​card ４111 1111 1111 1111": ["４111 1111 1111 1111"],
