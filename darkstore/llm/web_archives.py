@@ -44,9 +44,11 @@ def write_packages(pages: DataFrame, folder: str, revisit_from: int = 1000) -> D
     scratch = Scratch(pages.sparkSession, "web-archives")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    sums = rows.where(F.octet_length("payload") >= revisit_from).select("page_id", F.sha1("payload").alias("digest"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= revisit_from, F.sha1("payload")))
+    sums = rows.where("digest is not null").select("page_id", "digest")
     first = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = scratch.write(sums.join(first, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    revisits = scratch.write(sums.join(first, "digest").where("page_id < refers_to")
+                             .select("page_id", "digest", "refers_to").distinct(), "revisits")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +72,8 @@ def write_packages(pages: DataFrame, folder: str, revisit_from: int = 1000) -> D
                     member.write(json.dumps({"offset": offset, "length": length}).encode() + b"\n")
         yield pa.RecordBatch.from_arrays([pa.array([path_of(folder, path)]), pa.array([len(index)])], names=["path", "records"])
 
-    joined = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    # An id may occur with several payloads, each with revisits of its own.
+    joined = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     return scratch.write(joined.mapInArrow(run, "path string, records bigint"), "packages")
 
 

@@ -31,6 +31,15 @@ def test_archived_pages_come_back_whole(spark):
         assert found[i].payload == (body if first == i else None)
 
 
+def test_versions_of_a_page_are_archived_each_by_its_payload(spark):
+    a, b, c = ("<p>" + x * 2000 for x in "abc")
+    table = spark.createDataFrame([(1, a), (1, b), (1, c), (2, a), (3, b)], "page_id bigint, html string").selectExpr("*", "'u' url")
+    found = read_packages(write_packages(table, Scratch(spark, "archive-test").path("packages"))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.payload_digest, (r.payload or b"").decode()) for r in found) == sorted(
+        (page, refers_to, hashlib.sha1(html.encode()).hexdigest(), "" if refers_to else html)
+        for page, refers_to, html in ((1, 2, a), (1, 3, b), (1, 0, c), (2, 0, a), (3, 0, b)))
+
+
 def test_members_of_zip_files_with_and_without_zip64(monkeypatch):
     for wide in (False, True):
         if wide:  # as if everything were beyond 4 GB
