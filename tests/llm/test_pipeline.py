@@ -1,5 +1,7 @@
 """The corpus pipeline on the smallest documents table."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from darkstore.llm.decontamination import find_benchmark_passages
 from darkstore.llm.near_duplicates import link_near_duplicates
@@ -19,3 +21,14 @@ def test_every_stage_takes_effect(spark, sf_small, tmp_path):
     packed = corpus_pipeline.run(spark, sf_small)
     assert packed.where("ids is null or size(ids) != length").isEmpty()
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_one_by_one(spark, sf_small):
+    leak = spark.read.parquet(f"{sf_small}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
+    copied, own, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("copied", "own", "other"))
+    docs = spark.createDataFrame([(1, copied), (1, copied), (None, copied), (None, own), (None, own), (2, other), (2, leak), (None, leak)],
+                                 "doc_id bigint, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, sf_small)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, copied), (None, own), (2, other), (2, leak)], key=str)
+    found = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf_small)
+    assert sorted(x.text for x in found.collect()) == sorted([copied] * 3 + [own] * 2 + [other])
