@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -147,7 +148,12 @@ def _improve(sequences: list[list[int]], lengths: list[int], capacity: int) -> l
             room = capacity - fill(members)
             while room and there:
                 # Give nothing, one piece or two, and get one that is longer by at most the room.
-                given = [(), *((i,) for i in members), *((i, j) for a, i in enumerate(members[:40]) for j in members[a + 1:40])]
+                # Only lengths matter, and a sequence has few different ones: two pieces of each stand for all.
+                alike: dict[int, list[int]] = {}
+                for i in members:
+                    alike.setdefault(lengths[i], []).append(i)
+                some = [i for same in alike.values() for i in same[:2]]
+                given = [(), *((same[0],) for same in alike.values()), *combinations(some, 2)]
                 gains = [((there >> (size := fill(g)) + 1 & (1 << room) - 1).bit_length(), size, g) for g in given
                          if fill(g) < capacity]
                 gain, size, best = max(gains, key=lambda g: (g[0], -len(g[2])))

@@ -13,7 +13,7 @@ from darkstore.llm.boilerplate import drop_recurring_lines
 from darkstore.llm.decontamination import Settings as Search
 from darkstore.llm.decontamination import find_benchmark_passages
 from darkstore.llm.near_duplicates import Settings, link_near_duplicates
-from darkstore.llm.packing import cut_documents, pack, pack_documents
+from darkstore.llm.packing import _improve, cut_documents, pack, pack_documents
 from darkstore.llm.quality import held_out, score_quality
 from darkstore.llm.token_counts import count_section_tokens
 
@@ -133,6 +133,8 @@ def test_local_search_empties_a_sequence_that_best_fit_leaves():
     assert len(pack([], 10)) == 0
     with pytest.raises(ValueError):
         pack([11], 10)
+    # The first sequence is filled only by giving both of its threes, behind forty ones, for a seven.
+    assert len(_improve([[*range(42)], [42, 43], [44]], [1] * 40 + [3, 3, 7, 33, 8], 47)) == 2
 
 
 def test_section_tokens_add_up(spark, texts):
