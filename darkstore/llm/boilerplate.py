@@ -5,7 +5,8 @@ number of words, its leading words, then what stays constant after them. Words w
 digits are variable, and in a longer line so is one half of the words after the leading
 ones. Lines of templates that recur across documents (navigation, licences, notices,
 shared passages) are dropped. A passage may also stand in the middle of a paragraph, so a
-longer line of several sentences is parsed sentence by sentence, each with the next one.
+longer line of several sentences is parsed sentence by sentence, very short ones with
+their neighbours.
 Only DataFrame functions are used.
 """
 
@@ -66,18 +67,24 @@ def template_keys(line: Column, settings: Settings) -> Column:
     return _with(_words(line), keys)
 
 
-def _pair_keys(parts: Column, settings: Settings) -> Column:
-    """Per sentence, one key for it and the next one; none for the last one and for very short ones."""
+def _sentence_keys(parts: Column, settings: Settings) -> Column:
+    """Per sentence its own keys; a very short one has none and recurs only together with a neighbour."""
     marks = F.transform(parts, lambda part: _with(_words(part), lambda w: F.struct(
         F.xxhash64(w).alias("hash"), F.size(w).alias("words"))))
-    return _with(marks, lambda m: F.transform(m, lambda own, i: _with(F.get(m, i + 1), lambda after: F.when(
-        own["words"] + after["words"] >= settings.pair_words, F.array(F.xxhash64(F.lit(3), own["hash"], after["hash"]))))))
+
+    def pair(one: Column, other: Column) -> Column:
+        short = F.least(one["words"], other["words"]) < settings.pair_words
+        return F.when(short & (one["words"] + other["words"] >= settings.pair_words), F.xxhash64(F.lit(3), one["hash"], other["hash"]))
+
+    return _with(marks, lambda m: F.transform(m, lambda own, i: F.concat(
+        F.when(own["words"] >= settings.pair_words, template_keys(F.get(parts, i), settings)).otherwise(F.array().cast("array<bigint>")),
+        F.array_compact(F.array(pair(F.get(m, i - 1), own), pair(own, F.get(m, i + 1)))))))
 
 
 def _parts(line: Column, number: Column, settings: Settings) -> Column:
     """The line's parts with their number, length and keys."""
     return _with(sentences(line, settings), lambda parts: _with(
-        F.when(F.size(parts) > 1, _pair_keys(parts, settings))
+        F.when(F.size(parts) > 1, _sentence_keys(parts, settings))
         .otherwise(F.array(F.when(F.trim(line) != "", template_keys(line, settings)))),
         lambda keys: F.transform(parts, lambda part, i: F.struct(
             (number * F.lit(_LINE) + i).alias("part"), F.octet_length(part).alias("length"), F.get(keys, i).alias("keys")))))
@@ -99,7 +106,7 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
     mark = F.xxhash64(text).alias("text_id"), F.octet_length(text).alias("size")
     # Hash and length stand for a text, so that no text is moved to count lines; copies count once.
     parts = F.flatten(F.transform(F.split(text, "\n"), lambda line, i: _parts(line, i, settings)))
-    parts = F.filter(parts, lambda x: x["keys"].isNotNull()).alias("parts")
+    parts = F.filter(parts, lambda x: F.size(x["keys"]) > 0).alias("parts")
     texts = scratch.write(docs.where(text.isNotNull()).select(*mark, parts).dropDuplicates(["text_id", "size"]), "texts")
 
     every = F.array_distinct(F.flatten(F.transform("parts", lambda x: x["keys"])))
@@ -120,10 +127,8 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
         .groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") >= settings.least_documents).select("key")
     dropped = found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set(F.struct("part", "length")).alias("parts"))
     length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x["length"])
-    # A sentence recurs together with the next one; a line that is a single part has none.
-    both = F.array_union("parts.part", F.transform("parts.part", lambda part: part + 1))
     dropped = scratch.write(dropped.where(length <= settings.whole_share * F.col("size"))
-                            .select("text_id", "size", both.alias("dropped")), "dropped")
+                            .select("text_id", "size", F.col("parts.part").alias("dropped")), "dropped")
 
     # The list of dropped lines grows with the corpus, so it is joined by a shuffle at every size.
     dropped = dropped.withColumnsRenamed({c: f"_{c}" for c in dropped.columns}).hint("merge")

@@ -168,3 +168,11 @@ def test_a_passage_within_paragraphs_goes_and_the_rest_stays(spark):
     docs |= {100 + i: " ".join(sentence(r, 10) + "." if k % 8 == i else s for k, s in enumerate(whole)) for i in range(8)}
     kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, docs)).collect()}
     assert kept == {i: f"{own[i][0]} {own[i][1]}\n{own[i][2]}" if i < 9 else t for i, t in docs.items()}
+
+
+def test_a_single_long_sentence_within_paragraphs_goes(spark):
+    r = random.Random(9)
+    shared = sentence(r, 60) + ". "
+    own = {i: (sentence(r, 20) + ". ", sentence(r, 30) + ".") for i in range(9)}
+    kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, {i: a + shared + b for i, (a, b) in own.items()})).collect()}
+    assert kept == {i: a + b for i, (a, b) in own.items()}
