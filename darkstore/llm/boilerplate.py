@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkstore.llm.links import connected_components
 from darkstore.llm.scratch import Scratch
 
 # Whole words that hold a digit; possessive, so that long words cost no more than others.
@@ -34,9 +35,8 @@ class Settings:
     leading_words: int = 4
     half_from: int = 16  #: lines of so many words may vary in one half, or are parsed by sentence
     pair_words: int = 8  #: two sentences with fewer words may recur by chance
-    copy_share: float = 0.3  #: a text with more of it in recurring lines counts as a copy,
-    copy_lines: int = 3  #: if these are so many separate ones at least, not just a long passage or two,
-    whole_share: float = 0.9  #: or if hardly anything else is in it
+    copy_share: float = 0.4  #: near copies have this much of their joint parts and bytes in common
+    minima: int = 32  #: hash functions by which that is estimated
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -90,16 +90,41 @@ def _parts(line: Column, number: Column, settings: Settings) -> Column:
             (number * F.lit(_LINE) + i).alias("part"), F.octet_length(part).alias("length"), F.get(keys, i).alias("keys")))))
 
 
+def _minima(parts: Column, settings: Settings, by_length: bool) -> Column:
+    """Minimum hashes of a text's parts: two texts agree in about as many as they share of their parts, or of these' bytes."""
+    marks = F.transform(parts, lambda x: F.struct(x["keys"][0].alias("key"), x["length"].alias("length")))
+    unit = lambda x, k: (F.shiftrightunsigned(F.xxhash64(x["key"], k), 11) + 1) / float(1 << 53)
+    rank = lambda x, k: -F.log(unit(x, k)) / x["length"] if by_length else F.xxhash64(x["key"], k)
+    return _with(marks, lambda m: F.transform(F.sequence(F.lit(1), F.lit(settings.minima)), lambda k: F.array_min(
+        F.transform(m, lambda x: F.struct(rank(x, k).alias("rank"), x["key"].alias("key"))))["key"]))
+
+
+def _near_copies(texts: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
+    """``(text_id, copies)`` for texts with near copies; ``copies`` is the same for all of a group."""
+    # A long passage is much of the bytes but few parts, a menu many parts but few bytes; copies share much of both.
+    signs = scratch.write(texts.select("text_id", _minima(F.col("parts"), settings, True).alias("bytes"),
+                                       _minima(F.col("parts"), settings, False).alias("parts")), "minima")
+    each = signs.select("text_id", F.posexplode("bytes").alias("k", "least"))
+    first = each.groupBy("k", "least").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = each.join(first, ["k", "least"]).where("text_id <> first").select("text_id", "first").distinct()
+    others = signs.select(F.col("text_id").alias("first"), F.col("bytes").alias("_bytes"), F.col("parts").alias("_parts"))
+    alike = lambda c: F.size(F.filter(F.zip_with(c, f"_{c}", lambda x, y: x == y), lambda same: same)) \
+        >= settings.copy_share * settings.minima
+    links = pairs.join(signs, "text_id").join(others, "first").where(alike("bytes") & alike("parts"))
+    groups = connected_components(links.select(F.col("text_id").alias("a"), F.col("first").alias("b")), scratch, "copies")
+    return groups.select(F.col("node").alias("text_id"), F.col("component").alias("copies"))
+
+
 def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_column: str = "text") -> DataFrame:
     """The documents without lines of templates that recur across documents.
 
-    A template recurs if ``least_documents`` different texts hold it. Copies of a document
-    share all lines without these being boilerplate: a text that is largely made of
-    recurring lines doesn't count, so copies keep their own lines and lose only those that
-    recur elsewhere too. A text with hardly anything else in it stays as it is; whether to
-    keep it is a question of duplicate documents. Every row and column stays. Null texts
-    stay null; blank lines are kept. A line goes as a whole only if all its sentences do.
-    Repeated rows are treated alike and count once.
+    A template recurs if ``least_documents`` different texts hold it. Near copies of a
+    document share lines without these being boilerplate, so a group of them counts as one
+    text: copies keep their own lines and lose those that recur elsewhere too, whatever
+    share of a text these fill. Pages that have hardly anything besides the same boilerplate
+    are near copies as well. Every row and column stays. Null texts stay null; blank lines are
+    kept. A line goes as a whole only if all its sentences do. Repeated rows are treated
+    alike and count once.
     """
     scratch = Scratch(docs.sparkSession, "boilerplate")
     text = F.col(text_column)
@@ -113,22 +138,16 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings(), text_
     recurring = texts.select(F.explode(every).alias("key")).groupBy("key").agg(F.count("*").alias("texts")) \
         .where(F.col("texts") >= settings.least_documents).select("key")
     found = texts.select("text_id", "size", F.explode("parts").alias("p")) \
-        .select("text_id", "size", "p.part", "p.length", F.explode("p.keys").alias("key")).join(recurring, "key")
+        .select("text_id", "size", "p.part", F.explode("p.keys").alias("key")).join(recurring, "key")
     found = scratch.write(found, "recurring")
 
-    # Texts that are largely made of recurring lines are copies; what recurs without them is boilerplate.
-    before = F.lag("part").over(Window.partitionBy("text_id", "size").orderBy("part"))
-    copies = found.select("text_id", "size", "part", "length").repartition("text_id", "size").distinct() \
-        .withColumn("apart", before.isNull() | (F.col("part") - before > 1)) \
-        .groupBy("text_id", "size").agg(F.sum("length").alias("shared"), F.count_if("apart").alias("n")) \
-        .where((F.col("shared") > settings.copy_share * F.col("size")) & (F.col("n") >= settings.copy_lines)
-               | (F.col("shared") > settings.whole_share * F.col("size")))
-    templates = found.join(copies, ["text_id", "size"], "left_anti").select("key", "text_id", "size").distinct() \
+    # Lines that only near copies share are their own text.
+    copies = _near_copies(texts.join(found.select("text_id", "size").distinct(), ["text_id", "size"], "left_semi"), scratch, settings)
+    templates = found.select("key", "text_id").distinct().join(copies, "text_id", "left") \
+        .select("key", F.coalesce("copies", "text_id").alias("text")).distinct() \
         .groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") >= settings.least_documents).select("key")
-    dropped = found.join(templates, "key").groupBy("text_id", "size").agg(F.collect_set(F.struct("part", "length")).alias("parts"))
-    length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x["length"])
-    dropped = scratch.write(dropped.where(length <= settings.whole_share * F.col("size"))
-                            .select("text_id", "size", F.col("parts.part").alias("dropped")), "dropped")
+    dropped = scratch.write(found.join(templates, "key").groupBy("text_id", "size")
+                            .agg(F.collect_set("part").alias("dropped")), "dropped")
 
     # The list of dropped lines grows with the corpus, so it is joined by a shuffle at every size.
     dropped = dropped.withColumnsRenamed({c: f"_{c}" for c in dropped.columns}).hint("merge")

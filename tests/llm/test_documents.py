@@ -88,8 +88,7 @@ def test_recurring_lines_go_and_copies_keep_theirs(spark):
     docs |= {100 + i: whole.replace(whole.split("\n")[i], sentence(r, 12)) for i in range(8)}
     docs |= {200: None, 201: "", 202: notice.format(9)}
     kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, docs)).collect()}
-    assert kept == {i: "\n".join(line for line in t.split("\n") if not line.startswith("Page ")) if i < 8 else t
-                    for i, t in docs.items()}
+    assert kept == {i: t and "\n".join(line for line in t.split("\n") if not line.startswith("Page ")) for i, t in docs.items()}
 
 
 def test_quality_is_learnt_and_others_are_left_alone(spark):
@@ -176,3 +175,12 @@ def test_a_single_long_sentence_within_paragraphs_goes(spark):
     own = {i: (sentence(r, 20) + ". ", sentence(r, 30) + ".") for i in range(9)}
     kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, {i: a + shared + b for i, (a, b) in own.items()})).collect()}
     assert kept == {i: a + b for i, (a, b) in own.items()}
+
+
+def test_boilerplate_goes_from_short_pages_that_it_half_fills(spark):
+    r = random.Random(10)
+    frame = [sentence(r, 6) for _ in range(4)]
+    own = {i: sentence(r, 30) for i in range(12)}
+    docs = {i: "\n".join([*frame[:2], text, *frame[2:]]) for i, text in own.items()} | {20: frame[0], 21: "\n".join(frame)}
+    kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, docs)).collect()}
+    assert kept == own | {20: "", 21: ""}
