@@ -54,38 +54,35 @@ def sentences(line: Column, settings: Settings) -> Column:
     return F.when(F.size(F.split(line, " ")) < settings.half_from, F.array(line)).otherwise(F.split(line, _AFTER_SENTENCE))
 
 
-def template_keys(line: Column, settings: Settings) -> Column:
-    """One key for the whole line with its variable words masked, and for longer lines one for each constant half."""
-    def keys(w: Column) -> Column:
-        n, lead = F.size(w), settings.leading_words
-        half = F.floor((n - lead) / 2).cast("int")
-        start = F.slice(w, 1, lead)
-        return F.when(n >= settings.half_from, F.array(
-            F.xxhash64(F.lit(0), w), F.xxhash64(F.lit(1), n, start, F.slice(w, lead + 1, half)),
-            F.xxhash64(F.lit(2), n, start, F.slice(w, lead + 1 + half, n)))).otherwise(F.array(F.xxhash64(F.lit(0), w)))
-
-    return _with(_words(line), keys)
+def template_keys(words: Column, settings: Settings) -> Column:
+    """One key for the whole line or sentence with its variable words masked, and for longer lines one for each constant half."""
+    n, lead = F.size(words), settings.leading_words
+    half = F.floor((n - lead) / 2).cast("int")
+    start = F.slice(words, 1, lead)
+    return F.when(n >= settings.half_from, F.array(
+        F.xxhash64(F.lit(0), words), F.xxhash64(F.lit(1), n, start, F.slice(words, lead + 1, half)),
+        F.xxhash64(F.lit(2), n, start, F.slice(words, lead + 1 + half, n)))).otherwise(F.array(F.xxhash64(F.lit(0), words)))
 
 
 def _sentence_keys(parts: Column, settings: Settings) -> Column:
     """Per sentence its own keys; a very short one has none and recurs only together with a neighbour."""
     marks = F.transform(parts, lambda part: _with(_words(part), lambda w: F.struct(
-        F.xxhash64(w).alias("hash"), F.size(w).alias("words"))))
+        F.xxhash64(w).alias("hash"), F.size(w).alias("words"),
+        F.when(F.size(w) >= settings.pair_words, template_keys(w, settings)).otherwise(F.array().cast("array<bigint>")).alias("keys"))))
 
     def pair(one: Column, other: Column) -> Column:
         short = F.least(one["words"], other["words"]) < settings.pair_words
         return F.when(short & (one["words"] + other["words"] >= settings.pair_words), F.xxhash64(F.lit(3), one["hash"], other["hash"]))
 
     return _with(marks, lambda m: F.transform(m, lambda own, i: F.concat(
-        F.when(own["words"] >= settings.pair_words, template_keys(F.get(parts, i), settings)).otherwise(F.array().cast("array<bigint>")),
-        F.array_compact(F.array(pair(F.get(m, i - 1), own), pair(own, F.get(m, i + 1)))))))
+        own["keys"], F.array_compact(F.array(pair(F.get(m, i - 1), own), pair(own, F.get(m, i + 1)))))))
 
 
 def _parts(line: Column, number: Column, settings: Settings) -> Column:
     """The line's parts with their number, length and keys."""
     return _with(sentences(line, settings), lambda parts: _with(
         F.when(F.size(parts) > 1, _sentence_keys(parts, settings))
-        .otherwise(F.array(F.when(F.trim(line) != "", template_keys(line, settings)))),
+        .otherwise(F.array(F.when(F.trim(line) != "", _with(_words(line), lambda w: template_keys(w, settings))))),
         lambda keys: F.transform(parts, lambda part, i: F.struct(
             (number * F.lit(_LINE) + i).alias("part"), F.octet_length(part).alias("length"), F.get(keys, i).alias("keys")))))
 
