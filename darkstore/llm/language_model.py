@@ -27,7 +27,7 @@ _BEFORE, _END = b"\xfe", b"\xff"
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _END_WORD = -1
 _WORD, _BYTE, _TEXT = 0, 1, 2
-_STEP = 1 << 21  # bytes of text whose contexts are looked at together
+_STEP = 1 << 19  # bytes of text whose contexts are looked at together
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ def _survey(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[p
             data, _ = _joined(texts, settings.order)
             words = [b.hashes.view(np.int64) for b in blocks(texts)] + [np.full(len(texts), _END_WORD)]
             held.append(_counted(_WORD, np.concatenate(words), learnt))
-            held += [_counted(_BYTE, keys, learnt) for _, keys in _keys(data, settings.order)]
+            held += [_counted(_BYTE, keys, learnt) for _, keys in _keys(data, settings.order, 1 << 22)]
             size += len(data)
         none = pa.nulls(batch.num_rows, pa.int64())
         yield _found(block, pa.array(np.full(batch.num_rows, _TEXT, dtype=np.int32)), batch.column("doc_id"), none, batch.column("text"))
@@ -137,9 +137,8 @@ def _survey(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[p
 
 
 def _counted(kind: int, keys: np.ndarray, learnt: bool) -> pa.Table:
-    counts = pc.value_counts(pa.array(keys))
-    n = counts.field("counts").to_numpy() * learnt
-    return pa.table({"kind": np.full(len(n), kind, dtype=np.int32), "key": counts.field("values"), "n": n})
+    keys, n = np.unique(keys, return_counts=True)
+    return pa.table({"kind": np.full(len(n), kind, dtype=np.int32), "key": keys, "n": n * learnt})
 
 
 def _merged(tables: list[pa.Table]) -> pa.Table:
@@ -164,10 +163,10 @@ def _joined(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), dtype=np.uint8), starts
 
 
-def _keys(data: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+def _keys(data: np.ndarray, order: int, step: int = _STEP) -> Iterator[tuple[int, np.ndarray]]:
     """Every run of ``order + 1`` bytes, packed in a number, some at a time with the place of the first one's end."""
-    for at in range(order, len(data), _STEP):
-        end = min(at + _STEP, len(data))
+    for at in range(order, len(data), step):
+        end = min(at + step, len(data))
         keys = data[at - order:end - order].astype(np.int64)
         for k in range(order - 1, -1, -1):
             keys <<= 8
@@ -175,9 +174,38 @@ def _keys(data: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
         yield at, keys
 
 
+class Lookup:
+    """Values of distinct 64-bit keys. Keys that share a slot are left to another, smaller table."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables, self.kind, factor = [], values.dtype, 0x9E3779B97F4A7C15
+        while len(keys):
+            bits = max(4, (2 * len(keys)).bit_length())
+            table = (np.uint64(factor), np.uint64(64 - bits), np.full(1 << bits, -1, dtype=np.int64), np.zeros(1 << bits, dtype=self.kind))
+            slots = (keys.view(np.uint64) * table[0] >> table[1]).view(np.int64)
+            table[2][slots] = np.arange(len(keys))
+            own = table[2][slots] == np.arange(len(keys))
+            table[2][slots[own]], table[3][slots[own]] = keys[own], values[own]
+            self.tables.append(table)
+            keys, values, factor = keys[~own], values[~own], factor * 0xD6E8FEB86659FD93 % (1 << 64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, 0 for keys without one."""
+        found, left = np.zeros(len(keys), dtype=self.kind), slice(None)
+        for factor, shift, slots, values in self.tables:
+            at = (keys.view(np.uint64) * factor >> shift).view(np.int64)
+            here = slots[at] == keys
+            found[left] = np.where(here, values[at], 0)
+            left = np.flatnonzero(~here) if isinstance(left, slice) else left[~here]
+            keys = keys[~here]
+            if not len(keys):
+                break
+        return found
+
+
 def _score(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     """Add up the prices of each text. A block's prices come before its texts."""
-    block, tables, model = None, [], {}
+    block, tables, model = None, [], None
     for batch in batches:
         blocks_here = batch.column("block").to_numpy()
         cuts = [0, *(np.flatnonzero(blocks_here[1:] != blocks_here[:-1]) + 1).tolist(), len(blocks_here)]
@@ -186,43 +214,44 @@ def _score(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa
             if not part.num_rows:
                 continue
             if blocks_here[a] != block:
-                block, tables, model = blocks_here[a], [], {}
+                block, tables, model = blocks_here[a], [], None
             texts = part.filter(pc.equal(part["kind"], _TEXT))
             if texts.num_rows < part.num_rows:
                 tables.append(part.filter(pc.not_equal(part["kind"], _TEXT)).drop_columns(["text", "block"]))
             if texts.num_rows:
-                if tables:
-                    whole = pa.Table.from_batches(tables)
-                    model = {k: whole.filter(pc.equal(whole["kind"], k)).combine_chunks() for k in (_WORD, _BYTE)}
-                    tables = []
-                yield _scored(texts["key"], texts["text"].fill_null(b""), model, settings.order)
-
-
-def _scored(ids: pa.Array, texts: pa.Array, model: dict[int, pa.Table], order: int) -> pa.RecordBatch:
-    n = len(texts)
-    # One more price, 0, is for marks before a text.
-    keys = pa.array(model[_BYTE]["key"].to_numpy())
-    prices = np.append(model[_BYTE]["price"].to_numpy(), 0.0)
-    data, starts = _joined(texts, order)
-    score = np.zeros(n)
-    for at, runs in _keys(data, order):
-        found = prices[pc.index_in(pa.array(runs), keys).fill_null(len(keys)).to_numpy()]
-        first, last = np.searchsorted(starts, [at, at + len(runs) - 1], side="right") - 1
-        score[first:last + 1] += np.add.reduceat(found, np.maximum(starts[first:last + 1] - at, 0))
-
-    keys = pa.array(model[_WORD]["key"].to_numpy())
-    prices, known = model[_WORD]["price"].to_numpy(), model[_WORD]["known"].to_numpy()
-    end = pc.index_in(pa.scalar(_END_WORD), keys).as_py()
-    sizes, base, learnt = np.ones(n, dtype=np.int64), np.full(n, prices[end]), np.full(n, int(known[end]))
-    for b in blocks(texts):
-        found = pc.index_in(pa.array(b.hashes.view(np.int64)), keys).to_numpy()
-        of = np.repeat(np.arange(len(b)), np.diff(b.first))
-        rows = slice(b.row, b.row + len(b))
-        sizes[rows] += np.diff(b.first)
-        base[rows] += np.bincount(of, prices[found], len(b))
-        learnt[rows] += np.bincount(of, known[found], len(b)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(learnt), pa.array(base), pa.array(score)],
-                                      names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                if model is None:
+                    model, tables = _Model(pa.Table.from_batches(tables)), []
+                yield model.score(texts["key"], texts["text"].fill_null(b""), settings.order)
+
+
+class _Model:
+    """What a block's texts need of the model."""
+
+    def __init__(self, prices: pa.Table):
+        runs, words = (prices.filter(pc.equal(prices["kind"], k)) for k in (_BYTE, _WORD))
+        self.runs = Lookup(runs["key"].to_numpy(), runs["price"].to_numpy())
+        self.words = Lookup(words["key"].to_numpy(), words["price"].to_numpy())
+        self.known = Lookup(words["key"].to_numpy(), words["known"].to_numpy().astype(np.int64))
+
+    def score(self, ids: pa.Array, texts: pa.Array, order: int) -> pa.RecordBatch:
+        n = len(texts)
+        data, starts = _joined(texts, order)
+        score = np.zeros(n)
+        for at, runs in _keys(data, order):
+            # Marks before a text have no price.
+            found = self.runs.get(runs)
+            first, last = np.searchsorted(starts, [at, at + len(runs) - 1], side="right") - 1
+            score[first:last + 1] += np.add.reduceat(found, np.maximum(starts[first:last + 1] - at, 0))
+
+        end = np.array([_END_WORD])
+        sizes, base, known = np.ones(n, dtype=np.int64), np.repeat(self.words.get(end), n), np.repeat(self.known.get(end), n)
+        for b in blocks(texts):
+            words, of, rows = b.hashes.view(np.int64), np.repeat(np.arange(len(b)), np.diff(b.first)), slice(b.row, b.row + len(b))
+            sizes[rows] += np.diff(b.first)
+            base[rows] += np.bincount(of, self.words.get(words), len(b))
+            known[rows] += np.bincount(of, self.known.get(words), len(b)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(known), pa.array(base), pa.array(score)],
+                                          names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 def document_log_probabilities(spark, folder: str) -> DataFrame:
