@@ -28,7 +28,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # Version of the layout of the jobs' output folders (tables and stream checkpoints).
 # A change of an output format bumps it, so no job resumes from a checkpoint or
 # reads a table written in an older layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 # Optional session setting naming a run; jobs of different runs keep separate outputs.
 RUN_SETTING = "spark.darkstore.run"
@@ -388,6 +388,11 @@ def live_order_kpis(spark, folder):
     return feeds.live_order_kpis(spark, table_path(folder, "shop_orders"), _out(spark, "live_order_kpis", folder))
 
 
+def live_order_tracking(spark, folder):
+    return feeds.live_order_tracking(spark, table_path(folder, "shop_orders"), table_path(folder, "deliveries"),
+                                     _out(spark, "live_order_tracking", folder))
+
+
 def live_delivery_monitor(spark, folder):
     return feeds.live_delivery_monitor(spark, table_path(folder, "deliveries"),
                                        _out(spark, "live_delivery_monitor", folder))

@@ -12,18 +12,17 @@ holds the running aggregates, so nothing is lost or counted twice.
   micro-batch rewrites the whole (small) result table in complete mode.
 * Re-sent rows are dropped with ``dropDuplicates`` on the columns that identify a
   row (rows equal there are copies), keeping one state entry per key.
-* The order upsert merges each micro-batch into a target table partitioned by
-  an ``order_id`` hash bucket; only buckets the batch touches are read and
-  rewritten, with one join on ``order_id`` between the batch and those buckets.
-* Hourly order KPIs must replace an order's old total when a newer version
-  arrives. They ride on the upsert: the same join yields, per batch, the
-  versions that are new or newer (+1, +total) and the stored versions they
-  replace (-1, -total), which are added to the hourly table.
+* Orders, and counts that need a join, are kept in tables that a micro-batch only
+  appends to (``DeltaTable``): the latest version per order, or sums per window, are
+  resolved when the table is read. What a batch writes grows with the batch alone.
+* Hourly order KPIs must replace an order's old total when a newer version arrives.
+  Each batch looks up the stored versions of its own orders and appends corrections:
+  (+1, +total) for versions that are new or newer, (-1, -total) for those they replace.
 
 No watermark is set: late rows are never dropped, as every job here requires.
 De-duplication state therefore grows with the number of distinct keys
 (deliveries, reviews), spread over the shuffle partitions of the state store;
-the order jobs keep their per-order state in the bucketed current-state table.
+the order jobs keep no state besides their tables.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 from darkstore.functions.exact import exact_ratio
 from darkstore.functions.rows import current_orders, is_late, month_text
 from darkstore.sources.tables import schema_of
+from darkstore.streaming.deltas import DeltaTable
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "order_total", "payment_method", "updated_at"]
 
@@ -114,161 +114,140 @@ def live_delivery_monitor(spark: SparkSession, deliveries_path: str, out_root: s
 
 # Negative review share per day and area
 
+def _summed(*keys: str):
+    """A merge of parts that adds up all columns besides the keys."""
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast(t).alias(c) for c, t in rows.dtypes if c not in keys]
+        return rows.groupBy(*keys).agg(*sums)
+    return merge
+
+
 def live_negative_review_rate(spark: SparkSession, feedback_path: str, customers: DataFrame,
                               out_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Reviews, negative reviews and their percent per review day and customer area.
 
     ``customers`` is a static table; each review takes its customer's stored area
-    (null for a null or unknown customer).
+    (null for a null or unknown customer). Areas are joined within each batch, where
+    Spark splits frequent customers over tasks, and not within the stateful stream.
     """
     reviews = read_feed(spark, feedback_path, "feedback", files_per_batch).dropDuplicates(["feedback_id"])
     areas = customers.select("customer_id", "area").distinct()
-    daily = (reviews.join(areas, "customer_id", "left")
-             .groupBy(F.to_date("feedback_date").alias("review_date"), "area")
-             .agg(F.count(F.lit(1)).alias("reviews"),
-                  F.count_if(F.col("sentiment") == F.lit("Negative")).alias("negative")))
-    table = os.path.join(out_root, "negative_review_rate")
-    _run(daily, "complete", os.path.join(out_root, "_checkpoint"), _replace_table(table))
-    return (spark.read.parquet(table)
-            .select("review_date", "area", "reviews", "negative",
-                    exact_ratio("negative", "reviews", factor=100, dtype="decimal(7,2)").alias("negative_pct")))
+    table = DeltaTable(spark, os.path.join(out_root, "negative_reviews"), _summed("review_date", "area"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch.join(areas, "customer_id", "left")
+                     .select(F.to_date("feedback_date").alias("review_date"), "area", F.lit(1).cast("bigint").alias("reviews"),
+                             F.coalesce((F.col("sentiment") == "Negative").cast("bigint"), F.lit(0)).alias("negative")), batch_id)
 
+    _run(reviews, "append", os.path.join(out_root, "_checkpoint"), sink)
+    return _current(table, "review_date date, area string, reviews bigint, negative bigint").select(
+        "*", exact_ratio("negative", "reviews", factor=100, dtype="decimal(7,2)").alias("negative_pct"))
 
-# Order upsert and hourly order KPIs
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+def _current(table: DeltaTable, schema: str) -> DataFrame:
+    """The table's rows; none while its feed has had none."""
+    rows = table.read()
+    return table.spark.createDataFrame([], schema) if rows is None else rows
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+# Order upsert and hourly order KPIs
 
+def orders_stream_upsert(spark: SparkSession, orders_path: str, out_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Upsert the order feed into ``out_root/orders_current`` keyed by order_id.
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+    An incoming row replaces the stored row of its order when its updated_at is
+    greater, is inserted when the order is new, and is otherwise ignored.
+    """
+    orders = read_feed(spark, orders_path, "shop_orders", files_per_batch).select(*ORDER_COLUMNS)
+    table = DeltaTable(spark, os.path.join(out_root, "orders_current"), current_orders)
+    _run(orders, "append", os.path.join(out_root, "_checkpoint"), table.append)
+    return _current(table, schema_of("shop_orders"))
 
 
-def _hourly_corrections(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per hour of order_date, the change in orders and revenue that ``incoming`` makes.
+def _hourly_corrections(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Per hour of order_date, what ``incoming`` adds to the orders and revenue of the ``stored`` versions.
 
     An incoming version counts (+1, +total) when its order is new or it is newer
     than the stored version, and the stored version it replaces is taken out
     (-1, -total). Older or equal incoming versions change nothing.
     """
-    stored = existing.select("order_id", F.col("updated_at").alias("_old_at"),
-                             F.date_trunc("hour", "order_date").alias("_old_hour"),
-                             F.col("order_total").alias("_old_total"))
-    pairs = incoming.join(stored, "order_id", "left")
-    newer = pairs.where(F.col("_old_at").isNull() | (F.col("updated_at") > F.col("_old_at")))
-    added = newer.select(F.date_trunc("hour", "order_date").alias("window_start"),
-                         F.lit(1).alias("d_orders"), F.col("order_total").alias("d_revenue"))
-    removed = (newer.where(F.col("_old_at").isNotNull())
-               .select(F.col("_old_hour").alias("window_start"), F.lit(-1).alias("d_orders"),
-                       (-F.col("_old_total")).alias("d_revenue")))
-    return (added.unionByName(removed).groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start"))
-            .agg(F.sum("d_orders").alias("d_orders"), F.sum("d_revenue").alias("d_revenue")))
-
-
-def _merge_into(target: str, staging: str, buckets: int, kpi_table: str | None = None):
-    """A sink merging each micro-batch into ``target``, keeping the greatest updated_at per order.
-
-    Only the hash buckets the batch touches are read and rewritten. With
-    ``kpi_table``, the hourly order counts and revenue are kept in step: the
-    batch's corrections (``_hourly_corrections``) are added to the stored hourly
-    table, which has one row per hour.
-
-    Everything a batch will publish is first written to ``staging/batch_id=N``.
-    A replay of a batch whose staging copy is complete publishes that copy
-    instead of merging again, so a stop between the writes neither loses nor
-    double-applies the batch.
+    hour = F.date_trunc("hour", "order_date").cast("timestamp_ntz")
+    incoming = incoming.select("order_id", "updated_at", hour.alias("hour"), "order_total")
+    if stored is None:
+        return incoming.select(F.col("hour").alias("window_start"), F.lit(1).cast("bigint").alias("orders"),
+                               F.col("order_total").cast("decimal(22,2)").alias("revenue"))
+    old = stored.select("order_id", F.col("updated_at").alias("old_at"), hour.alias("old_hour"), F.col("order_total").alias("old_total"))
+    newer = incoming.join(old, "order_id", "left").where("old_at is null or updated_at > old_at")
+    change = F.explode(F.array(
+        F.struct(F.col("hour").alias("window_start"), F.lit(1).cast("bigint").alias("orders"), F.col("order_total").cast("decimal(22,2)").alias("revenue")),
+        F.struct(F.col("old_hour").alias("window_start"), F.lit(-1).cast("bigint").alias("orders"), (-F.col("old_total")).cast("decimal(22,2)").alias("revenue"))))
+    return newer.select(change.alias("c")).select("c.*").where("window_start is not null")
+
+
+def live_order_kpis(spark: SparkSession, orders_path: str, out_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Orders and revenue per hour of order_date, each order counted once at its latest version.
+
+    Late rows and corrections update past hours whenever they arrive: the job
+    keeps the versions of every order (as the upsert does) and appends each
+    batch's corrections to the hourly table.
     """
+    feed = read_feed(spark, orders_path, "shop_orders", files_per_batch).select("order_id", "order_date", "order_total", "updated_at")
+    orders = DeltaTable(spark, os.path.join(out_root, "order_versions"), current_orders)
+    kpis = DeltaTable(spark, os.path.join(out_root, "order_kpis"), _summed("window_start"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Used by the merge and by the corrections; kept for the batch (recomputed if lost).
-        incoming = (current_orders(batch.select(*ORDER_COLUMNS)).withColumn("bucket", _bucket(buckets))
-                    .persist())
-        stage = os.path.join(staging, f"batch_id={batch_id}")
-        stage_orders, stage_kpis = os.path.join(stage, "orders"), os.path.join(stage, "kpis")
-        made_here = False
-        if not _exists(spark, os.path.join(stage, "_COMPLETE")):
-            # At most ``buckets`` small integers.
-            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
-                incoming.unpersist()
-                return
-            # Dynamic partition overwrite leaves no marker at the root; the folder is the table.
-            if _exists(spark, target):
-                existing = (spark.read.parquet(target).where(F.col("bucket").isin(touched))
-                            .select(*ORDER_COLUMNS, "bucket"))
-            else:
-                existing = spark.createDataFrame([], incoming.schema)
-            merged = current_orders(existing.unionByName(incoming))
-            # Rows of a bucket go to the same writers, so a bucket gets a few files rather
-            # than one per task; AQE splits a large bucket over several writers and packs
-            # small ones together, so no single task writes a whole big bucket.
-            (merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(stage_orders))
-            if kpi_table:
-                corrections = _hourly_corrections(existing, incoming)
-                if _exists(spark, kpi_table):
-                    stored = spark.read.parquet(kpi_table)
-                    corrections = (stored.select("window_start", F.col("orders").alias("d_orders"),
-                                                 F.col("revenue").alias("d_revenue"))
-                                   .unionByName(corrections))
-                (corrections.groupBy("window_start")
-                 .agg(F.sum("d_orders").cast("bigint").alias("orders"),
-                      F.sum("d_revenue").cast("decimal(22,2)").alias("revenue"))
-                 .write.mode("overwrite").parquet(stage_kpis))
-            fs, p = _fs(spark, os.path.join(stage, "_COMPLETE"))
-            fs.create(p, True).close()
-            made_here = True
-        (spark.read.parquet(stage_orders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(target))
-        if kpi_table:
-            spark.read.parquet(stage_kpis).write.mode("overwrite").parquet(kpi_table)
-        incoming.unpersist()
-        if made_here:
-            fs, p = _fs(spark, stage)
-            fs.delete(p, True)
-    return sink
+        batch.persist()  # read three times below
+        # Corrections come first: after a stop between the two, the versions before the batch are still known.
+        if not kpis.has(batch_id):
+            kpis.append(_hourly_corrections(_versions_of(batch, orders.read_parts()), current_orders(batch)), batch_id)
+        orders.append(batch, batch_id)
+        batch.unpersist()
 
+    _run(feed, "append", os.path.join(out_root, "_checkpoint"), sink)
+    return _current(kpis, "window_start timestamp_ntz, orders bigint, revenue decimal(22,2)").where("orders > 0")
 
-def orders_stream_upsert(spark: SparkSession, orders_path: str, out_root: str, buckets: int = 64,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Upsert the order feed into ``out_root/orders_current`` keyed by order_id.
 
-    An incoming row replaces the stored row of its order when its updated_at is
-    greater, is inserted when the order is new, and is otherwise ignored.
-    """
-    orders = read_feed(spark, orders_path, "shop_orders", files_per_batch)
-    target = os.path.join(out_root, "orders_current")
-    _run(orders, "append", os.path.join(out_root, "_checkpoint"),
-         _merge_into(target, os.path.join(out_root, "_staging"), buckets))
-    if not _exists(spark, target):  # the feed has had no rows yet
-        return spark.createDataFrame([], schema_of("shop_orders")).select(*ORDER_COLUMNS)
-    return spark.read.parquet(target).select(*ORDER_COLUMNS)
+def _versions_of(batch: DataFrame, rows: DataFrame | None) -> DataFrame | None:
+    """Current stored versions of a batch's orders. Others are left out before any shuffle where the batch is small."""
+    if rows is None:
+        return None
+    return current_orders(rows.join(batch.select("order_id").distinct(), "order_id", "left_semi"))
 
 
-def live_order_kpis(spark: SparkSession, orders_path: str, out_root: str, buckets: int = 64,
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Orders and revenue per hour of order_date, each order counted once at its latest version.
+# Stage of every order, from two feeds
 
-    Late rows and corrections update past hours whenever they arrive: the job
-    keeps the current version of every order (as the upsert does) and applies
-    each batch's corrections to the hourly table.
+_ORDER_STATE = "struct<updated_at:timestamp_ntz,customer_id:bigint,order_date:timestamp_ntz,order_total:decimal(12,2)>"
+_DELIVERY_STATE = "struct<promised_time:timestamp_ntz,actual_time:timestamp_ntz>"
+
+
+def _latest_states(rows: DataFrame) -> DataFrame:
+    """One row per order with its latest version and its delivery, as far as either has come."""
+    return rows.groupBy("order_id").agg(F.max("ordered").alias("ordered"), F.max("delivery").alias("delivery"))
+
+
+def live_order_tracking(spark: SparkSession, orders_path: str, deliveries_path: str, out_root: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """The stage of every order known from the order feed or the delivery feed.
+
+    ``stage`` is 'delivered' once the delivery has an ``actual_time``, 'dispatched' while
+    it has none, and 'placed' before there is a delivery. An order's details are those of
+    its version with the greatest ``updated_at``, null until a version comes. Both feeds
+    run through one query; what they tell about an order is merged by maxima, so neither
+    the order of arrival nor the bounds of batches matter, and nothing comes too late.
     """
-    orders = read_feed(spark, orders_path, "shop_orders", files_per_batch)
-    kpis = os.path.join(out_root, "order_kpis")
-    _run(orders, "append", os.path.join(out_root, "_checkpoint"),
-         _merge_into(os.path.join(out_root, "orders_current"), os.path.join(out_root, "_staging"), buckets,
-                     kpi_table=kpis))
-    if not _exists(spark, kpis):  # the feed has had no rows yet
-        return spark.createDataFrame([], "window_start timestamp_ntz, orders bigint, revenue decimal(22,2)")
-    return (spark.read.parquet(kpis).where(F.col("orders") > 0)
-            .select("window_start", "orders", "revenue"))
+    orders = read_feed(spark, orders_path, "shop_orders", files_per_batch).select(
+        "order_id", F.struct("updated_at", "customer_id", "order_date", "order_total").cast(_ORDER_STATE).alias("ordered"),
+        F.lit(None).cast(_DELIVERY_STATE).alias("delivery"))
+    deliveries = read_feed(spark, deliveries_path, "deliveries", files_per_batch).select(
+        "order_id", F.lit(None).cast(_ORDER_STATE).alias("ordered"),
+        F.struct("promised_time", "actual_time").cast(_DELIVERY_STATE).alias("delivery"))
+    table = DeltaTable(spark, os.path.join(out_root, "order_states"), _latest_states)
+    _run(orders.union(deliveries), "append", os.path.join(out_root, "_checkpoint"), table.append)
+    states = _current(table, f"order_id bigint, ordered {_ORDER_STATE}, delivery {_DELIVERY_STATE}")
+    stage = (F.when(F.col("delivery.actual_time").isNotNull(), "delivered")
+             .when(F.col("delivery").isNotNull(), "dispatched").otherwise("placed"))
+    return states.select("order_id", "ordered.customer_id", "ordered.order_date", "ordered.order_total",
+                         "delivery.promised_time", "delivery.actual_time", stage.alias("stage"))
 
 
 # What each stream's final table holds, stated in SQL over views named after the source tables.
@@ -297,6 +276,16 @@ SELECT date_trunc('hour', order_date) AS window_start, COUNT(*) AS orders,
 FROM cur GROUP BY 1
 """
 
+LIVE_ORDER_TRACKING_SQL = """
+WITH o AS (""" + ORDERS_STREAM_UPSERT_SQL + """),
+d AS (SELECT DISTINCT order_id, promised_time, actual_time FROM deliveries)
+SELECT COALESCE(o.order_id, d.order_id) AS order_id, o.customer_id, o.order_date, o.order_total,
+       d.promised_time, d.actual_time,
+       CASE WHEN d.actual_time IS NOT NULL THEN 'delivered' WHEN d.order_id IS NOT NULL THEN 'dispatched'
+            ELSE 'placed' END AS stage
+FROM o FULL JOIN d ON o.order_id = d.order_id
+"""
+
 LIVE_DELIVERY_MONITOR_SQL = """
 WITH d AS (SELECT DISTINCT * FROM deliveries),
 g AS (SELECT time_bucket(INTERVAL 15 MINUTE, promised_time) AS window_start, COUNT(DISTINCT order_id) AS deliveries,
