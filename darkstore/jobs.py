@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from darkstore.operators import (approx, baskets, checks, customers, delivery, feedback, models, products,
                                  regions, sales)
-from darkstore.plans import facts, refresh
+from darkstore.plans import facts, refresh, star
 from darkstore.session import job_dir
 from darkstore.sources import ingest
 from darkstore.sources.tables import TABLE_NAMES, load_tables, read_table, table_path
@@ -93,8 +93,21 @@ def order_hour_heatmap(spark, folder):
     return sales.order_hour_heatmap(_t(spark, folder, "shop_orders"))
 
 
+def revenue_drivers(spark, folder):
+    return sales.revenue_drivers(_t(spark, folder, "shop_orders"))
+
+
+def order_corrections(spark, folder):
+    return sales.order_corrections(_t(spark, folder, "shop_orders"))
+
+
 # Customers
 
+def first_order_experience(spark, folder):
+    return customers.first_order_experience(_t(spark, folder, "shop_orders"), _t(spark, folder, "deliveries"),
+                                            _t(spark, folder, "feedback"))
+
+
 def top_customers(spark, folder):
     return customers.top_customers(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
 
@@ -323,6 +336,17 @@ def reconcile_orders_to_lines(spark, folder):
     return checks.reconcile_orders_to_lines(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"))
 
 
+# Bottlenecks and causes
+
+def peak_active_orders(spark, folder):
+    return delivery.peak_active_orders(_t(spark, folder, "shop_orders"), _t(spark, folder, "deliveries"),
+                                       _t(spark, folder, "customers"))
+
+
+def delay_rating_correlation(spark, folder):
+    return feedback.delay_rating_correlation(_t(spark, folder, "deliveries"), _t(spark, folder, "feedback"))
+
+
 # Approximate statistics
 
 def approx_distinct_customers_by_month(spark, folder):
@@ -361,6 +385,10 @@ def order_fact_build(spark, folder):
     return facts.write_table(fact, os.path.join(_out(spark, "order_fact_build", folder), "order_fact"))
 
 
+def star_schema_build(spark, folder):
+    return star.star_schema_build(spark, load_tables(spark, folder), _out(spark, "star_schema_build", folder))
+
+
 def order_drill_through(spark, folder):
     return facts.order_drill_through(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"),
                                      _t(spark, folder, "products"), _t(spark, folder, "customers"),

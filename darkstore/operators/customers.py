@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from darkstore.functions.exact import exact_mean, exact_ratio, pct
 from darkstore.functions.ranks import cumulative_counts
 from darkstore.session import shared_dir
-from darkstore.functions.rows import current_orders, is_late, month_text
+from darkstore.functions.rows import current_orders, is_late, is_on_time, month_text
 
 MONEY = "decimal(22,2)"
 AVG_MONEY = "decimal(14,2)"
@@ -492,3 +492,48 @@ SELECT customer_id, recency_days, frequency, monetary,
        CAST((5 * mc + n - 1) // n AS INTEGER) AS m_score
 FROM c, n
 """
+
+
+def first_order_experience(orders: DataFrame, deliveries: DataFrame, feedback: DataFrame, days: int = 90) -> DataFrame:
+    """How many customers came back within ``days`` days, by how their first order was delivered and reviewed.
+
+    Customers whose first order is less than ``days`` days old at the latest order date are
+    left out, as they may still return.
+    """
+    cur = current_orders(orders.select("order_id", "customer_id", "order_date", "updated_at")).where(F.col("customer_id").isNotNull())
+    # The first two orders tell whether a customer came back; Spark drops others before the shuffle.
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date", "order_id"))
+    firsts = (cur.withColumn("place", place).where("place <= 2").groupBy("customer_id")
+              .agg(F.min(F.struct("place", "order_id", "order_date")).alias("first"),
+                   F.max(F.when(F.col("place") == 2, F.col("order_date"))).alias("next")))
+    until = F.col("first.order_date") + F.make_dt_interval(F.lit(days))
+    latest = orders.agg(F.max("order_date").alias("latest"))
+    firsts = (firsts.crossJoin(F.broadcast(latest)).where(until <= F.col("latest"))  # one row
+              .select(F.col("first.order_id").alias("order_id"), F.coalesce(F.col("next") <= until, F.lit(False)).alias("returned")))
+    status = deliveries.select("order_id", "delivery_status").distinct()
+    negative = feedback.groupBy("order_id").agg(F.max(F.coalesce(F.col("sentiment") == "Negative", F.lit(False))).alias("negative"))
+    delivery = F.when(F.col("delivery_status").isNull(), "unknown").when(is_on_time(), "on time").otherwise("late")
+    review = F.when(F.col("negative"), "negative").when(F.col("negative").isNull(), "none").otherwise("other")
+    return (firsts.join(status, "order_id", "left").join(negative, "order_id", "left")
+            .groupBy(delivery.alias("delivery"), review.alias("review"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("returned").alias("returned"))
+            .withColumn("returned_pct", pct("returned", "customers")))
+
+
+FIRST_ORDER_EXPERIENCE_SQL = """
+WITH m AS (SELECT order_id, MAX(updated_at) AS updated_at FROM shop_orders GROUP BY 1),
+o AS (SELECT DISTINCT s.* FROM shop_orders s JOIN m USING (order_id, updated_at) WHERE customer_id IS NOT NULL),
+f AS (SELECT * FROM o QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1),
+x AS (SELECT f.order_id, EXISTS (SELECT 1 FROM o WHERE o.customer_id = f.customer_id AND o.order_id <> f.order_id
+                                 AND o.order_date <= f.order_date + INTERVAL 90 DAY) AS returned
+      FROM f WHERE f.order_date + INTERVAL 90 DAY <= (SELECT MAX(order_date) FROM shop_orders)),
+r AS (SELECT order_id, BOOL_OR(sentiment IS NOT DISTINCT FROM 'Negative') AS negative FROM feedback GROUP BY 1),
+g AS (SELECT CASE WHEN d.delivery_status IS NULL THEN 'unknown' WHEN lower(trim(d.delivery_status)) = 'on time' THEN 'on time'
+                  ELSE 'late' END AS delivery,
+             CASE WHEN r.negative THEN 'negative' WHEN r.order_id IS NULL THEN 'none' ELSE 'other' END AS review,
+             COUNT(*) AS customers, COUNT(*) FILTER (WHERE returned) AS returned
+      FROM x LEFT JOIN (SELECT DISTINCT order_id, delivery_status FROM deliveries) d USING (order_id) LEFT JOIN r USING (order_id)
+      GROUP BY 1, 2)
+SELECT *, CAST(CAST((2 * returned * 10000 + customers) // (2 * customers) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(7,2)) AS returned_pct
+FROM g
+"""

@@ -270,3 +270,52 @@ SELECT level, area, time_slot, deliveries,
          AS avg_order_to_door_minutes
 FROM g
 """
+
+
+def peak_active_orders(orders: DataFrame, deliveries: DataFrame, customers: DataFrame) -> DataFrame:
+    """Most orders under way at once per customer zone and day, and the earliest moment with that many.
+
+    An order is under way from its order_date up to, not including, its delivery's
+    actual_time. Orders start and end at moments; the number under way is a running sum
+    over a zone's moments. It is cut into hours: a running sum over whole hours, of which a
+    zone has few, gives what each hour starts with, and the hours' own moments are then
+    summed independently of each other. So no task needs to hold a zone.
+    """
+    placed = current_orders(orders.select("order_id", "customer_id", "order_date", "updated_at"))
+    zones = customers.select("customer_id", "zone").dropDuplicates(["customer_id"])
+    spans = (placed.join(deliveries.select("order_id", "actual_time").distinct(), "order_id")
+             .where(F.col("actual_time") > F.col("order_date"))
+             .join(zones, "customer_id", "left"))
+    events = spans.select("zone", F.explode(F.array(
+        F.struct(F.col("order_date").alias("moment"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.col("actual_time").alias("moment"), F.lit(0).alias("started"), F.lit(1).alias("ended")))).alias("e"))
+    moments = (events.groupBy("zone", "e.moment").agg(F.sum("e.started").alias("started"), F.sum("e.ended").alias("ended"))
+               .select("zone", F.date_trunc("hour", "moment").cast("timestamp_ntz").alias("hour"), "moment", "started",
+                       (F.col("started") - F.col("ended")).alias("change")))
+    earlier = Window.partitionBy("zone").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (moments.groupBy("zone", "hour").agg(F.sum("change").alias("change"))
+               .select("zone", "hour", F.lit(None).cast("timestamp_ntz").alias("moment"), F.lit(0).cast("bigint").alias("started"),
+                       F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("change")))
+    # What an hour starts with has no moment, so it comes before the hour's first one.
+    so_far = Window.partitionBy("zone", "hour").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    active = moments.union(carried).withColumn("active", F.sum("change").over(so_far)).where("started > 0")
+    return (active.groupBy("zone", F.to_date("moment").alias("order_day"))
+            .agg(F.sum("started").alias("orders"), F.min(F.struct((-F.col("active")).alias("fewer"), "moment")).alias("peak"))
+            .select("zone", "order_day", "orders", (-F.col("peak.fewer")).alias("peak_active"), F.col("peak.moment").alias("peak_time")))
+
+
+PEAK_ACTIVE_ORDERS_SQL = """
+WITH m AS (SELECT order_id, MAX(updated_at) AS updated_at FROM shop_orders GROUP BY 1),
+a AS (SELECT c.zone, o.order_date AS s, d.actual_time AS e
+      FROM (SELECT DISTINCT * FROM shop_orders) o JOIN m USING (order_id, updated_at)
+      JOIN (SELECT DISTINCT order_id, actual_time FROM deliveries) d USING (order_id)
+      LEFT JOIN (SELECT DISTINCT customer_id, zone FROM customers) c USING (customer_id)
+      WHERE d.actual_time > o.order_date),
+n AS (SELECT x.zone, x.s, x.placed, COUNT(*) AS active
+      FROM (SELECT zone, s, COUNT(*) AS placed FROM a GROUP BY 1, 2) x
+      JOIN a y ON x.zone IS NOT DISTINCT FROM y.zone AND y.s <= x.s AND y.e > x.s GROUP BY 1, 2, 3),
+p AS (SELECT *, MAX(active) OVER (PARTITION BY zone, CAST(s AS DATE)) AS most FROM n)
+SELECT zone, CAST(s AS DATE) AS order_day, CAST(SUM(placed) AS BIGINT) AS orders, MAX(most) AS peak_active,
+       MIN(s) FILTER (WHERE active = most) AS peak_time
+FROM p GROUP BY 1, 2
+"""

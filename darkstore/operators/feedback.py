@@ -153,3 +153,68 @@ def low_sample_ratings(feedback: DataFrame, customers: DataFrame, min_count: int
 LOW_SAMPLE_RATINGS_SQL = _AREA_RATINGS_SQL + """
 SELECT * FROM r WHERE feedback_count < 10
 """
+
+
+def delay_rating_correlation(deliveries: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Pearson and rank correlation of delivery delay and review rating, overall and per feedback category.
+
+    Both are figures of how often each pair of delay and rating occurs, and there are only as
+    many pairs as distinct minutes times ratings. So reviews are counted once, and ranks and
+    sums come from the counts. Equal values share their mean rank. All sums are exact
+    integers, so equal shifts of all delays change nothing.
+    """
+    delays = deliveries.select("order_id", F.col("delivery_time_minutes").alias("delay")).where("delay is not null").distinct()
+    reviews = (feedback.select("feedback_id", "order_id", "feedback_category", "rating").where("rating is not null")
+               .dropDuplicates(["feedback_id"]))
+    counts = reviews.join(delays, "order_id").groupBy("feedback_category", "delay", "rating").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.explode(F.array(F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("feedback_category")),
+                               F.struct(F.lit("category").alias("level"), "feedback_category"))).alias("of")
+    row = ["level", "feedback_category"]
+    counts = (counts.select(levels, "delay", "rating", "n").groupBy("of", "delay", "rating").agg(F.sum("n").alias("n"))
+              .select("of.*", "delay", "rating", "n"))
+    whole = F.sum("n").over(Window.partitionBy(*row))
+
+    def rank(value: str):
+        """Twice the mean rank, less twice the mean of all ranks: below minus above."""
+        upward = Window.partitionBy(*row).orderBy(value).rangeBetween(Window.unboundedPreceding, 0)
+        own = F.sum("n").over(Window.partitionBy(*row, value))
+        return 2 * F.sum("n").over(upward) - own - whole
+
+    ranked = counts.select(*row, "n", "delay", "rating", rank("delay").alias("delay_rank"), rank("rating").alias("rating_rank"))
+
+    def total(*factors: str):
+        product = F.col("n").cast("decimal(38,0)")
+        for factor in factors:
+            product = (product * F.col(factor)).cast("decimal(38,0)")
+        return F.sum(product).cast("decimal(38,0)")
+
+    def correlation(x: str, y: str):
+        def spread(a: str, b: str):
+            return (total() * total(a, b) - total(a) * total(b)).cast("double")
+        # Null where all delays or all ratings are equal.
+        scale = F.sqrt(spread(x, x)) * F.sqrt(spread(y, y))
+        return F.when(scale > 0, spread(x, y) / scale)
+
+    def rank_correlation():
+        """Ranks are centred already."""
+        scale = F.sqrt(total("delay_rank", "delay_rank").cast("double")) * F.sqrt(total("rating_rank", "rating_rank").cast("double"))
+        return F.when(scale > 0, total("delay_rank", "rating_rank").cast("double") / scale)
+
+    return ranked.groupBy(*row).agg(F.sum("n").alias("pairs"), correlation("delay", "rating").alias("pearson"),
+                                    rank_correlation().alias("spearman"))
+
+
+DELAY_RATING_CORRELATION_SQL = """
+WITH p AS (SELECT f.feedback_category, d.delivery_time_minutes AS x, f.rating AS y
+           FROM (SELECT DISTINCT * FROM feedback) f JOIN (SELECT DISTINCT * FROM deliveries) d USING (order_id)
+           WHERE x IS NOT NULL AND y IS NOT NULL),
+l AS (SELECT 'all' AS level, NULL AS feedback_category, x, y FROM p UNION ALL SELECT 'category', * FROM p),
+r AS (SELECT *, RANK() OVER (PARTITION BY level, feedback_category ORDER BY x)
+                + (COUNT(*) OVER (PARTITION BY level, feedback_category, x) - 1) / 2.0 AS rx,
+             RANK() OVER (PARTITION BY level, feedback_category ORDER BY y)
+                + (COUNT(*) OVER (PARTITION BY level, feedback_category, y) - 1) / 2.0 AS ry FROM l)
+SELECT level, feedback_category, COUNT(*) AS pairs,
+       CASE WHEN COUNT(DISTINCT x) > 1 AND COUNT(DISTINCT y) > 1 THEN corr(x, y) END AS pearson,
+       CASE WHEN COUNT(DISTINCT x) > 1 AND COUNT(DISTINCT y) > 1 THEN corr(rx, ry) END AS spearman
+FROM r GROUP BY 1, 2
+"""

@@ -304,3 +304,74 @@ SELECT CAST(isodow(order_date) AS INTEGER) AS day_of_week, CAST(hour(order_date)
 FROM cur GROUP BY 1, 2
 """
 
+
+def revenue_drivers(orders: DataFrame) -> DataFrame:
+    """Each month's revenue change, split into more customers, more orders per customer and larger orders.
+
+    Revenue is customers x orders per customer x order value. The factors change from the
+    month before to this one in that order, each with those after it as they were; so the
+    parts add up to the whole change. Only months that follow one with orders are listed.
+    """
+    cur = current_orders(orders.select("order_id", "customer_id", "order_date", "order_total", "updated_at"))
+    monthly = (cur.where(F.col("customer_id").isNotNull()).groupBy(F.trunc("order_date", "month").alias("start"))
+               .agg(F.countDistinct("customer_id").cast("decimal(19,0)").alias("c"), F.count(F.lit(1)).cast("decimal(19,0)").alias("n"),
+                    F.sum("order_total").cast("decimal(22,2)").alias("r")))
+    # One row per month.
+    before = [F.lag(x).over(Window.orderBy("start")).alias(f"{x}0") for x in ("start", "c", "n", "r")]
+    pairs = monthly.select("*", *before).where(F.add_months("start0", 1) == F.col("start"))
+    c, n, r, c0, n0, r0 = (F.col(x) for x in ("c", "n", "r", "c0", "n0", "r0"))
+    money = "decimal(22,2)"
+    return pairs.select(month_text("start").alias("month"), (r - r0).cast(money).alias("revenue_change"),
+                        exact_ratio(r0 * (c - c0), c0, dtype=money).alias("from_customers"),
+                        exact_ratio(r0 * (n * c0 - c * n0), n0 * c0, dtype=money).alias("from_frequency"),
+                        exact_ratio(r * n0 - r0 * n, n0, dtype=money).alias("from_order_value"))
+
+
+REVENUE_DRIVERS_SQL = """
+WITH m AS (SELECT order_id, MAX(updated_at) AS updated_at FROM shop_orders GROUP BY 1),
+o AS (SELECT DISTINCT s.* FROM shop_orders s JOIN m USING (order_id, updated_at) WHERE customer_id IS NOT NULL),
+g AS (SELECT date_trunc('month', order_date) AS t, CAST(COUNT(DISTINCT customer_id) AS HUGEINT) AS c, CAST(COUNT(*) AS HUGEINT) AS n,
+             CAST(SUM(order_total) * 100 AS HUGEINT) AS r FROM o GROUP BY 1),
+p AS (SELECT a.t, a.r - b.r AS change, b.r * (a.c - b.c) AS x1, b.c AS d1, b.r * (a.n * b.c - a.c * b.n) AS x2, b.n * b.c AS d2,
+             a.r * b.n - b.r * a.n AS x3, b.n AS d3
+      FROM g a JOIN g b ON b.t + INTERVAL 1 MONTH = a.t)
+SELECT strftime(t, '%Y-%m') AS month, CAST(CAST(change AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS revenue_change,
+       CAST(CAST(sign(x1) * ((2 * abs(x1) + d1) // (2 * d1)) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS from_customers,
+       CAST(CAST(sign(x2) * ((2 * abs(x2) + d2) // (2 * d2)) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS from_frequency,
+       CAST(CAST(sign(x3) * ((2 * abs(x3) + d3) // (2 * d3)) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) AS from_order_value
+FROM p
+"""
+
+
+def order_corrections(orders: DataFrame) -> DataFrame:
+    """Per month, how later versions of orders changed revenue and payment methods.
+
+    One aggregate over an order's rows gives its first and its current version; versions in
+    between and re-sent rows play no part. ``current_revenue`` is ``first_revenue`` less
+    ``lowered_by`` plus ``raised_by``.
+    """
+    method = F.lower(F.trim("payment_method")).alias("method")
+    per_order = orders.groupBy("order_id").agg(
+        F.min(F.struct("updated_at", "order_total", method)).alias("first"),
+        F.max(F.struct("updated_at", "order_total", method, "order_date")).alias("last"))
+    change = F.col("last.order_total") - F.col("first.order_total")
+    money = "decimal(22,2)"
+    return per_order.groupBy(month_text("last.order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("first.updated_at") < F.col("last.updated_at")).alias("corrected_orders"),
+        F.sum("first.order_total").cast(money).alias("first_revenue"), F.sum("last.order_total").cast(money).alias("current_revenue"),
+        F.sum(F.greatest(-change, F.lit(0))).cast(money).alias("lowered_by"), F.sum(F.greatest(change, F.lit(0))).cast(money).alias("raised_by"),
+        F.count_if(~F.col("first.method").eqNullSafe(F.col("last.method"))).alias("payment_changed"))
+
+
+ORDER_CORRECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, updated_at, order_total, lower(trim(payment_method)) AS method, order_date FROM shop_orders),
+v AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at) AS up,
+             ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS down FROM d)
+SELECT strftime(b.order_date, '%Y-%m') AS month, COUNT(*) AS orders, COUNT(*) FILTER (WHERE b.up > 1) AS corrected_orders,
+       CAST(SUM(a.order_total) AS DECIMAL(22,2)) AS first_revenue, CAST(SUM(b.order_total) AS DECIMAL(22,2)) AS current_revenue,
+       CAST(COALESCE(SUM(a.order_total - b.order_total) FILTER (WHERE b.order_total < a.order_total), 0) AS DECIMAL(22,2)) AS lowered_by,
+       CAST(COALESCE(SUM(b.order_total - a.order_total) FILTER (WHERE b.order_total > a.order_total), 0) AS DECIMAL(22,2)) AS raised_by,
+       COUNT(*) FILTER (WHERE a.method IS DISTINCT FROM b.method) AS payment_changed
+FROM v a JOIN v b ON a.order_id = b.order_id AND a.up = 1 AND b.down = 1 GROUP BY 1
+"""
