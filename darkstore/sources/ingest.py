@@ -3,7 +3,8 @@
 Each file is read with its declared schema; no values are sampled to guess
 types. A column stored with another physical type than declared is read as
 stored and converted with ``try_cast``, so a value that cannot be read as its
-type becomes a rule failure instead of failing the job. Each row gets the first
+type becomes a rule failure instead of failing the job. Files of one feed may store a column
+with different types; they are read in groups of equal types. Each row gets the first
 rule it breaks (``failed_rule``) or none; valid rows go unchanged to one typed
 table per source, bad rows with their rule to a quarantine table per source, where
 converted columns also keep their stored value as text (``raw_<column>``).
@@ -18,7 +19,11 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,18 +54,45 @@ def _value_rules(name: str) -> list[tuple[str, Column]]:
     return rules.get(name, [])
 
 
+def _files_by_types(spark: SparkSession, paths: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """The stored schema of ``paths`` if their types agree, else that of parts of their files with agreeing types.
+
+    Spark reads the footers in parallel. Files are halved until their types agree, so a feed
+    whose types changed once takes a few steps, however many files it has.
+    """
+    try:
+        return [(spark.read.option("mergeSchema", True).parquet(*paths).schema, paths)]
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    files = sorted(unquote(f) for f in spark.read.schema("_none int").parquet(*paths).inputFiles())
+    half = len(files) // 2
+    found: dict[tuple, tuple[T.StructType, list[str]]] = {}
+    for schema, part in _files_by_types(spark, files[:half]) + _files_by_types(spark, files[half:]):
+        types = tuple(sorted((f.name, f.dataType.simpleString()) for f in schema.fields))
+        found.setdefault(types, (schema, []))[1].extend(part)
+    return list(found.values())
+
+
 def read_declared(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Read one feed as its declared schema, with a type rule per column stored as another type.
 
     Returns the typed DataFrame (plus a flag and the stored value, ``raw_<column>``, per
-    converted column) and the type rules. Only the Parquet footer is read to learn the stored types.
+    converted column) and the type rules. Only the Parquet footers are read to learn the stored types.
     """
+    parts = [_read_as_declared(spark, files, schema, name) for schema, files in _files_by_types(spark, [path])]
+    typed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (df for df, _ in parts))
+    return typed, [(f"bad_type_{c}", F.col(f"_bad_type_{c}")) for c in sorted({c for _, converted in parts for c in converted})]
+
+
+def _read_as_declared(spark: SparkSession, paths: list[str], schema: T.StructType, name: str) -> tuple[DataFrame, list[str]]:
+    """Files of one stored schema as the declared one, and the columns that had to be converted."""
     declared = schema_of(name)
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    stored = {f.name: f.dataType for f in schema.fields}
     same = [f for f in declared.fields if stored.get(f.name) == f.dataType]
     if len(same) == len(declared.fields):
-        return spark.read.schema(declared).parquet(path), []
-    cols, rules = [], []
+        return spark.read.schema(declared).parquet(*paths), []
+    cols, converted_columns = [], []
     for f in declared.fields:
         if f.name not in stored:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
@@ -69,12 +101,11 @@ def read_declared(spark: SparkSession, path: str, name: str) -> tuple[DataFrame,
         else:
             converted = F.col(f.name).try_cast(f.dataType)
             cols.append(converted.alias(f.name))
-            flag = f"_bad_type_{f.name}"
-            cols.append((F.col(f.name).isNotNull() & ~_same_value(F.col(f.name), converted, stored[f.name], f.dataType)).alias(flag))
+            cols.append((F.col(f.name).isNotNull() & ~_same_value(F.col(f.name), converted, stored[f.name], f.dataType))
+                        .alias(f"_bad_type_{f.name}"))
             cols.append(F.col(f.name).cast("string").alias(f"raw_{f.name}"))
-            rules.append((f"bad_type_{f.name}", F.col(flag)))
-    typed = spark.read.parquet(path).select(*cols)
-    return typed, rules
+            converted_columns.append(f.name)
+    return spark.read.schema(schema).parquet(*paths).select(*cols), converted_columns
 
 
 def _same_value(stored: Column, converted: Column, stored_type: T.DataType, declared: T.DataType) -> Column:
@@ -121,7 +152,7 @@ def ingest_raw_tables(spark: SparkSession, folder: str, out_root: str,
         tagged.where(F.col("failed_rule").isNull()).select(*columns).write.mode("overwrite").parquet(valid_path)
         (tagged.where(F.col("failed_rule").isNotNull()).drop(*[c for c in tagged.columns if c.startswith("_bad_type_")])
          .write.mode("overwrite").parquet(bad_path))
-        n_read = spark.read.parquet(table_path(folder, name)).count()
+        n_read = spark.read.schema(schema_of(name)).parquet(table_path(folder, name)).count()
         n_valid = spark.read.parquet(valid_path).count()
         n_bad = spark.read.parquet(bad_path).count()
         return name, n_read, n_valid, n_bad

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import itertools
+import math
 import os
+import statistics
 from collections import Counter
 from decimal import Decimal
 
@@ -172,6 +174,39 @@ def test_ingest_keeps_values_that_cannot_be_converted(spark, tmp_path):
     assert (bad.feedback_id, bad.failed_rule, bad.raw_rating) == (2, "bad_type_rating", "4.7")
 
 
+def test_ingest_reads_files_that_store_a_column_with_different_types(spark, tmp_path):
+    folder = tmp_path / "raw feeds" / "feedback.parquet"
+    folder.mkdir(parents=True)
+    # Made-up reviews whose ratings were stored as numbers, then as text, then not at all.
+    for number, rating in enumerate((pa.array([5, 9], pa.int32()), pa.array(["4", "good"]), pa.array(["3", None]), pa.array([2, 1], pa.int32()), None)):
+        ids = pa.array([2 * number, 2 * number + 1], pa.int64())
+        pq.write_table(pa.table({"feedback_id": ids, "order_id": ids} | ({} if rating is None else {"rating": rating})), folder / f"{number}.parquet")
+    report = ingest.ingest_raw_tables(spark, str(folder.parent), str(tmp_path / "out"), names=("feedback",)).first()
+    assert tuple(report) == ("feedback", 10, 8, 2)
+    valid = spark.read.parquet(str(tmp_path / "out" / "valid" / "feedback"))
+    assert {(r.feedback_id, r.rating) for r in valid.collect()} == {(0, 5), (2, 4), (4, 3), (5, None), (6, 2), (7, 1), (8, None), (9, None)}
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "feedback"))
+    assert {(r.feedback_id, r.failed_rule, r.raw_rating) for r in bad.collect()} == {(1, "rating_out_of_range", None), (3, "bad_type_rating", "good")}
+
+
+def test_every_customer_has_a_churn_probability(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    found = jobs.churn_prediction(spark, folder).collect()
+    known = {r.customer_id for r in read_table(spark, folder, "customers").collect()}
+    assert {r.customer_id for r in found} == known and len(found) == len(known)
+    never = [r.churn_probability for r in found if not r.frequency]
+    assert never and min(never) > sum(r.churn_probability for r in found) / len(found)
+
+
+def test_forecast_ignores_orders_dated_in_the_far_future(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    orders, items, products = (read_table(spark, folder, n) for n in ("shop_orders", "order_items", "products"))
+    late = dt.datetime(2200, 1, 1)
+    wrong = spark.createDataFrame([(-5, 1, late, Decimal("1.00"), "Card", late)], schema_of("shop_orders"))  # a made-up mistyped date
+    rows = [sorted(map(tuple, models.demand_forecast(items, o, products).collect())) for o in (orders, orders.union(wrong))]
+    assert rows[0] == rows[1] and rows[0]
+
+
 def test_area_spellings_are_compared_by_unicode_rules(spark):
     names = ["Große Straße", "GROSSE STRASSE", "Οδός", "ΟΔΌΣ", "Pune\u00a0", "pune", "Delhi"]
     customers = spark.createDataFrame([(i, "n", "s", a, "z") for i, a in enumerate(names)], schema_of("customers"))
@@ -206,7 +241,13 @@ def test_kmeans_clusters_cover_all_ordering_customers(spark):
     seg = jobs.customer_kmeans_segments(spark, folder)
     orders = read_table(spark, folder, "shop_orders")
     assert seg.count() == orders.where("customer_id is not null").select("customer_id").distinct().count()
-    assert {r.cluster for r in seg.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+    # Clusters are apart: variance of log spend and recency is mostly between them, not within.
+    rows = [(r.cluster, math.log1p(float(r.monetary)), float(r.recency_days)) for r in seg.collect()]
+    assert {r[0] for r in rows} == {0, 1, 2, 3}
+    for value in (1, 2):
+        of = {c: [r[value] for r in rows if r[0] == c] for c in range(4)}
+        within = sum(statistics.pvariance(v) * len(v) for v in of.values()) / len(rows)
+        assert within < 0.5 * statistics.pvariance([r[value] for r in rows])
 
 
 def test_kmeans_keeps_one_row_per_customer_with_conflicting_segments(spark):
