@@ -8,6 +8,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from darkstore.llm.boilerplate import drop_recurring_lines
 from darkstore.llm.decontamination import Settings as Search
@@ -184,3 +185,15 @@ def test_boilerplate_goes_from_short_pages_that_it_half_fills(spark):
     docs = {i: "\n".join([*frame[:2], text, *frame[2:]]) for i, text in own.items()} | {20: frame[0], 21: "\n".join(frame)}
     kept = {x.doc_id: x.text for x in drop_recurring_lines(rows(spark, docs)).collect()}
     assert kept == own | {20: "", 21: ""}
+
+
+def test_places_that_vary_are_learnt(spark):
+    r = random.Random(12)
+    byline = [f"Posted by {sentence(r, 1)} in {sentence(r, 1)}" for _ in range(8)]
+    # Short lines that begin alike but don't go on alike are no template.
+    own = {i: f"{sentence(r, 40)}\nPosted by {sentence(r, 4)}x" for i in range(8)}
+    docs = {i: f"{byline[i]}\n{text}" for i, text in own.items()} | {50: "Posted by mail only last week", 51: "Posted by"}
+    frame = rows(spark, docs).withColumns({c: F.lit(1) for c in ("_size", "_dropped", "_text_id", "size", "part")})
+    found = drop_recurring_lines(frame)
+    assert found.columns == frame.columns
+    assert {x.doc_id: x.text for x in found.collect()} == own | {50: docs[50], 51: docs[51]}
