@@ -49,8 +49,8 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The words with variable ones masked."""
-    return F.split(F.trim(F.regexp_replace(text, _VARIABLE, "0")), r"\s+")
+    """The words with variable ones masked. The search for these is left out where there is no digit, as it takes longest."""
+    return F.split(F.trim(F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "0")).otherwise(text)), r"\s+")
 
 
 def sentences(line: Column, settings: Settings) -> Column:
@@ -101,7 +101,7 @@ def _learnt_templates(texts: DataFrame, settings: Settings) -> DataFrame:
     leaf of ordinary sentences hardly any later place agrees, so it learns no template.
     """
     lead = settings.leaf_words
-    lines = texts.select("text_id", "size", F.explode("parts").alias("p")).where("p.words is not null") \
+    lines = texts.select("text_id", "size", F.explode(F.filter("parts", lambda x: x["words"].isNotNull())).alias("p")) \
         .select("text_id", "size", "p.part", "p.words", F.xxhash64(F.size("p.words"), F.slice("p.words", 1, lead)).alias("leaf"))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.first(F.size("words")).alias("n")) \
         .where(F.col("lines") >= settings.least_documents)
