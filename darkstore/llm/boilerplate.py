@@ -49,30 +49,32 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The words with variable ones masked. The search for these is left out where there is no digit, as it takes longest."""
-    return F.split(F.trim(F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "0")).otherwise(text)), r"\s+")
+    """The words with variable ones masked. Most texts have only words and single blanks, for which a plain split is enough."""
+    text = F.trim(text)
+    return F.when(text.rlike(r"[0-9]|[^\S ]|  "), F.split(F.regexp_replace(text, _VARIABLE, "0"), r"\s+")).otherwise(F.split(text, " "))
 
 
 def sentences(line: Column, settings: Settings) -> Column:
     """The parts of a line that may recur by themselves; together they are the line."""
-    return F.when(F.size(F.split(line, " ")) < settings.half_from, F.array(line)).otherwise(F.split(line, _AFTER_SENTENCE))
+    long = line.rlike(f"^(?:[^ ]*+ ){{{settings.half_from - 1}}}")
+    return F.when(long, F.split(line, _AFTER_SENTENCE)).otherwise(F.array(line))
 
 
-def template_keys(words: Column, settings: Settings) -> Column:
+def template_keys(words: Column, whole: Column, settings: Settings) -> Column:
     """One key for the whole line or sentence with its variable words masked, and for longer lines one for each constant half."""
     n, lead = F.size(words), settings.leading_words
     half = F.floor((n - lead) / 2).cast("int")
     start = F.slice(words, 1, lead)
     return F.when(n >= settings.half_from, F.array(
-        F.xxhash64(F.lit(0), words), F.xxhash64(F.lit(1), n, start, F.slice(words, lead + 1, half)),
-        F.xxhash64(F.lit(2), n, start, F.slice(words, lead + 1 + half, n)))).otherwise(F.array(F.xxhash64(F.lit(0), words)))
+        whole, F.xxhash64(F.lit(1), n, start, F.slice(words, lead + 1, half)),
+        F.xxhash64(F.lit(2), n, start, F.slice(words, lead + 1 + half, n)))).otherwise(F.array(whole))
 
 
 def _sentence_keys(parts: Column, settings: Settings) -> Column:
     """Per sentence its own keys; a very short one has none and recurs only together with a neighbour."""
-    marks = F.transform(parts, lambda part: _with(_words(part), lambda w: F.struct(
-        F.xxhash64(w).alias("hash"), F.size(w).alias("words"),
-        F.when(F.size(w) >= settings.pair_words, template_keys(w, settings)).otherwise(F.array().cast("array<bigint>")).alias("keys"))))
+    marks = F.transform(parts, lambda part: _with(_words(part), lambda w: _with(F.xxhash64(w), lambda whole: F.struct(
+        whole.alias("hash"), F.size(w).alias("words"),
+        F.when(F.size(w) >= settings.pair_words, template_keys(w, whole, settings)).otherwise(F.array().cast("array<bigint>")).alias("keys")))))
 
     def pair(one: Column, other: Column) -> Column:
         short = F.least(one["words"], other["words"]) < settings.pair_words
@@ -85,7 +87,7 @@ def _sentence_keys(parts: Column, settings: Settings) -> Column:
 def _parts(line: Column, number: Column, settings: Settings) -> Column:
     """The line's parts with their number, length and keys, and the words of a short line."""
     def marked(parts: Column, words: Column) -> Column:
-        keys = F.when(F.size(parts) > 1, _sentence_keys(parts, settings)).otherwise(F.array(F.when(words.isNotNull(), template_keys(words, settings))))
+        keys = F.when(F.size(parts) > 1, _sentence_keys(parts, settings)).otherwise(F.array(F.when(words.isNotNull(), template_keys(words, F.xxhash64(words), settings))))
         short = F.when((F.size(words) < settings.half_from) & (F.size(words) > settings.leaf_words), words)
         return _with(keys, lambda found: F.transform(parts, lambda part, i: F.struct(
             (number * F.lit(_LINE) + i).alias("part"), F.octet_length(part).alias("length"), F.get(found, i).alias("keys"), short.alias("words"))))

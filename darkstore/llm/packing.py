@@ -176,9 +176,13 @@ def _improve(sequences: list[list[int]], lengths: list[int], capacity: int) -> l
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
-    """Cut and pack documents: the pieces of :func:`cut_documents` with their places."""
+    """Cut and pack documents: the pieces of :func:`cut_documents` with their places.
+
+    Pieces with their ids are packed in smaller groups, so that a task needs no more memory for them.
+    """
     scratch = Scratch(docs.sparkSession, "packing")
-    return pack_pieces(scratch.write(cut_documents(docs, capacity, tokenizer, with_ids=with_ids), "pieces"), capacity)
+    pieces = scratch.write(cut_documents(docs, capacity, tokenizer, with_ids=with_ids), "pieces")
+    return pack_pieces(pieces, capacity, 10_000 if with_ids else 50_000)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
