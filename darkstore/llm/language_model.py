@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ _BEFORE, _END = b"\xfe", b"\xff"
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _END_WORD = -1
 _WORD, _BYTE, _TEXT = 0, 1, 2
+_UNIT = 1 << 32  # prices are rounded to such a part of 1
 _STEP = 1 << 19  # bytes of text whose contexts are looked at together
 
 
@@ -54,15 +56,16 @@ def score_texts(docs: DataFrame, learn: Column, settings: Settings = Settings(),
     found = scratch.write(rows.mapInArrow(lambda b: _survey(b, settings), _FOUND), "found")
     words = scratch.write(_counts(found, _WORD), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    word_prices = words.select(F.lit(_WORD).alias("kind"), "key", F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("price"),
-                               (F.col("n") > 0).alias("known"))
-    byte_prices = _prices(_counts(found, _BYTE), settings.order, scratch)
-    prices = word_prices.union(byte_prices.select(F.lit(_BYTE), "key", "price", F.lit(True)))
+    prices = _prices(_counts(found, _BYTE), settings.order, scratch)
+    # Whole numbers in place of fractions, and texts packed, as these rows are moved for every block.
+    values = words.select(F.lit(_WORD).alias("kind"), "key", F.col("n").alias("value")) \
+        .union(prices.select(F.lit(_BYTE), "key", F.round(F.col("price") * _UNIT).cast("bigint")))
     asked = found.where(F.col("kind") != _TEXT).select("block", "kind", "key")
-    answers = asked.join(prices.hint("shuffle_hash"), ["kind", "key"]).select("block", "kind", "key", "price", "known", F.lit(None).alias("text"))
-    texts = found.where(F.col("kind") == _TEXT).select("block", "kind", "key", F.lit(None), F.lit(None), "text")
+    answers = asked.join(values.hint("shuffle_hash"), ["kind", "key"]).select("block", "kind", "key", "value", F.lit(None).alias("text"))
+    texts = found.where(F.col("kind") == _TEXT).select("block", "kind", "key", F.lit(None), "text")
+    all_words = total + 0.5 * (distinct + 1)
     scored = answers.union(texts).repartition("block").sortWithinPartitions("block", "kind") \
-        .mapInArrow(lambda b: _score(b, settings), "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+        .mapInArrow(lambda b: _score(b, settings, all_words), "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scratch.finish(scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score"))
 
 
@@ -97,6 +100,7 @@ def _prices(counts: DataFrame, order: int, scratch: Scratch) -> DataFrame:
             .when(F.col("n_below") > 0, F.log10((F.col("n_below") - 0.5) / F.col("left")))
             .otherwise(F.col("escaped_below") + _escape(F.col("distinct_below") - F.col("distinct"), F.col("left"))).alias("escaped"))
         priced = scratch.write(priced, f"prices-{length}")
+        scratch.drop(f"contexts-{length}", *([f"prices-{length - 1}"] if length > 1 else []))
     return priced.select("key", F.when(seen, F.log10((F.col("n") - 0.5) / F.col("total")))
                          .otherwise(F.col("escaped") + _escape(F.col("distinct"), F.col("total"))).alias("price"))
 
@@ -117,6 +121,7 @@ _FOUND = "block bigint, kind int, key bigint, n bigint, text binary"
 def _survey(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     """Deal texts into blocks; per block, the words and byte runs in it and how often they were learnt."""
     block, held, size = TaskContext.get().partitionId() << 32, [], 0
+    pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         for learnt in (True, False):
             part = batch.filter(pc.equal(batch.column("learn"), learnt))
@@ -127,7 +132,8 @@ def _survey(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[p
             held += [_counted(_BYTE, keys, learnt) for _, keys in _keys(data, settings.order, 1 << 22)]
             size += len(data)
         none = pa.nulls(batch.num_rows, pa.int64())
-        yield _found(block, pa.array(np.full(batch.num_rows, _TEXT, dtype=np.int32)), batch.column("doc_id"), none, batch.column("text"))
+        packed = pa.array([pack(text or b"") for text in batch.column("text").to_pylist()], pa.binary())
+        yield _found(block, pa.array(np.full(batch.num_rows, _TEXT, dtype=np.int32)), batch.column("doc_id"), none, packed)
         held = [_merged(held)]
         if size >= settings.block_bytes:
             yield from _keys_found(block, held[0])
@@ -148,7 +154,7 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
 
 def _keys_found(block: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
     filler = pc.and_(pc.equal(table["kind"], _BYTE), pc.equal(pc.bit_wise_and(table["key"], 255), _BEFORE[0]))
-    for part in table.filter(pc.invert(filler)).combine_chunks().to_batches(max_chunksize=1 << 16):
+    for part in table.filter(pc.invert(filler)).sort_by("key").combine_chunks().to_batches(max_chunksize=1 << 16):
         yield _found(block, part["kind"], part["key"], part["n"], pa.nulls(part.num_rows, pa.binary()))
 
 
@@ -203,9 +209,9 @@ class Lookup:
         return found
 
 
-def _score(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], settings: Settings, all_words: float) -> Iterator[pa.RecordBatch]:
     """Add up the prices of each text. A block's prices come before its texts."""
-    block, tables, model = None, [], None
+    block, tables, model, unpack = None, [], None, zstandard.ZstdDecompressor().decompress
     for batch in batches:
         blocks_here = batch.column("block").to_numpy()
         cuts = [0, *(np.flatnonzero(blocks_here[1:] != blocks_here[:-1]) + 1).tolist(), len(blocks_here)]
@@ -220,18 +226,20 @@ def _score(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa
                 tables.append(part.filter(pc.not_equal(part["kind"], _TEXT)).drop_columns(["text", "block"]))
             if texts.num_rows:
                 if model is None:
-                    model, tables = _Model(pa.Table.from_batches(tables)), []
-                yield model.score(texts["key"], texts["text"].fill_null(b""), settings.order)
+                    model, tables = _Model(pa.Table.from_batches(tables), all_words), []
+                # Some texts at a time, as they are unpacked here.
+                for at in range(0, texts.num_rows, 1000):
+                    own = pa.array([unpack(text) for text in texts["text"].slice(at, 1000).to_pylist()], pa.binary())
+                    yield model.score(texts["key"].slice(at, 1000), own, settings.order)
 
 
 class _Model:
     """What a block's texts need of the model."""
 
-    def __init__(self, prices: pa.Table):
-        runs, words = (prices.filter(pc.equal(prices["kind"], k)) for k in (_BYTE, _WORD))
-        self.runs = Lookup(runs["key"].to_numpy(), runs["price"].to_numpy())
-        self.words = Lookup(words["key"].to_numpy(), words["price"].to_numpy())
-        self.known = Lookup(words["key"].to_numpy(), words["known"].to_numpy().astype(np.int64))
+    def __init__(self, values: pa.Table, all_words: float):
+        runs, words = (values.filter(pc.equal(values["kind"], k)) for k in (_BYTE, _WORD))
+        self.runs = Lookup(runs["key"].to_numpy(), runs["value"].to_numpy() / _UNIT)
+        self.words, self.all_words = Lookup(words["key"].to_numpy(), words["value"].to_numpy()), all_words
 
     def score(self, ids: pa.Array, texts: pa.Array, order: int) -> pa.RecordBatch:
         n = len(texts)
@@ -243,13 +251,14 @@ class _Model:
             first, last = np.searchsorted(starts, [at, at + len(runs) - 1], side="right") - 1
             score[first:last + 1] += np.add.reduceat(found, np.maximum(starts[first:last + 1] - at, 0))
 
-        end = np.array([_END_WORD])
-        sizes, base, known = np.ones(n, dtype=np.int64), np.repeat(self.words.get(end), n), np.repeat(self.known.get(end), n)
+        ends = self.words.get(np.array([_END_WORD]))
+        sizes, base, known = np.ones(n, dtype=np.int64), np.repeat(np.log10((ends + 0.5) / self.all_words), n), np.repeat(np.minimum(ends, 1), n)
         for b in blocks(texts):
-            words, of, rows = b.hashes.view(np.int64), np.repeat(np.arange(len(b)), np.diff(b.first)), slice(b.row, b.row + len(b))
+            counts, of = self.words.get(b.hashes.view(np.int64)), np.repeat(np.arange(len(b)), np.diff(b.first))
+            rows = slice(b.row, b.row + len(b))
             sizes[rows] += np.diff(b.first)
-            base[rows] += np.bincount(of, self.words.get(words), len(b))
-            known[rows] += np.bincount(of, self.known.get(words), len(b)).astype(np.int64)
+            base[rows] += np.bincount(of, np.log10((counts + 0.5) / self.all_words), len(b))
+            known[rows] += np.bincount(of, counts > 0, len(b)).astype(np.int64)
         return pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(known), pa.array(base), pa.array(score)],
                                           names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
