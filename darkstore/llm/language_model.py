@@ -53,7 +53,7 @@ def score_texts(docs: DataFrame, learn: Column, settings: Settings = Settings(),
     scratch = Scratch(docs.sparkSession, "language-model")
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    found = scratch.write(rows.mapInArrow(lambda b: _survey(b, settings), _FOUND), "found")
+    found = scratch.write(rows.mapInArrow(lambda b: _survey(b, settings), _FOUND), "found", "zstd")
     words = scratch.write(_counts(found, _WORD), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     prices = _prices(_counts(found, _BYTE), settings.order, scratch)
@@ -121,25 +121,27 @@ _FOUND = "block bigint, kind int, key bigint, n bigint, text binary"
 def _survey(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     """Deal texts into blocks; per block, the words and byte runs in it and how often they were learnt."""
     block, held, size = TaskContext.get().partitionId() << 32, [], 0
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
-        for learnt in (True, False):
-            part = batch.filter(pc.equal(batch.column("learn"), learnt))
-            texts = part.column("text").fill_null(b"")
-            data, _ = _joined(texts, settings.order)
-            words = [b.hashes.view(np.int64) for b in blocks(texts)] + [np.full(len(texts), _END_WORD)]
-            held.append(_counted(_WORD, np.concatenate(words), learnt))
-            held += [_counted(_BYTE, keys, learnt) for _, keys in _keys(data, settings.order, 1 << 22)]
-            size += len(data)
+        for at in range(0, batch.num_rows, 1000):
+            for learnt in (True, False):
+                part = batch.slice(at, 1000)
+                texts = part.filter(pc.equal(part.column("learn"), learnt)).column("text").fill_null(b"")
+                data, _ = _joined(texts, settings.order)
+                words = [b.hashes.view(np.int64) for b in blocks(texts)] + [np.full(len(texts), _END_WORD)]
+                held.append(_counted(_WORD, np.concatenate(words), learnt))
+                held += [_counted(_BYTE, keys, learnt) for _, keys in _keys(data, settings.order, 1 << 20)]
+                size += len(data)
+                if sum(len(t) for t in held[1:]) > 1_000_000:
+                    held = [_merged(held)]
         none = pa.nulls(batch.num_rows, pa.int64())
         packed = pa.array([pack(text or b"") for text in batch.column("text").to_pylist()], pa.binary())
         yield _found(block, pa.array(np.full(batch.num_rows, _TEXT, dtype=np.int32)), batch.column("doc_id"), none, packed)
-        held = [_merged(held)]
         if size >= settings.block_bytes:
-            yield from _keys_found(block, held[0])
+            yield from _keys_found(block, _merged(held))
             block, held, size = block + 1, [], 0
     if held:
-        yield from _keys_found(block, held[0])
+        yield from _keys_found(block, _merged(held))
 
 
 def _counted(kind: int, keys: np.ndarray, learnt: bool) -> pa.Table:

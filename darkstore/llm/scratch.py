@@ -25,9 +25,9 @@ class Scratch:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def write(self, df: DataFrame, table: str) -> DataFrame:
+    def write(self, df: DataFrame, table: str, compression: str = "snappy") -> DataFrame:
         """Write a table and read it back."""
-        df.write.parquet(self.path(table))
+        df.write.option("compression", compression).parquet(self.path(table))
         self.tables.append(table)
         return self.spark.read.schema(df.schema).parquet(self.path(table))
 
