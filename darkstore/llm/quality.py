@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,6 @@ class Settings:
     steps: int = 24_000  #: of gradient descent; few documents are gone over more often
     rate: float = 0.5
     sample_rows: int = 8000  #: labelled documents to learn from, at most
-    sample_text_bytes: int = 16_000  #: longer texts are scored like any other, but not learnt from
 
 
 def features(column: pa.Array, settings: Settings) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -64,13 +64,16 @@ def features(column: pa.Array, settings: Settings) -> Iterator[tuple[int, int, n
         yield block.row, n, np.concatenate(found), np.concatenate(owners)
 
 
-def train(texts: pa.Array, good: np.ndarray, settings: Settings, seed: int = 3) -> np.ndarray:
-    """Each bucket's share in the difference of the two classes' scores."""
+def train(samples: Iterator[tuple[pa.Array, np.ndarray]], settings: Settings, seed: int = 3) -> np.ndarray:
+    """Each bucket's share in the difference of the two classes' scores, from batches of texts with their classes.
+
+    Of a text only its counts per bucket are held, which a long text doesn't have more of than there are buckets.
+    """
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (1 << settings.buckets_log2, settings.size)).astype(np.float32) / settings.size
     output = np.zeros((2, settings.size), dtype=np.float32)
     bags = []  # per text: its buckets and how often it has each, as parts of one array per block
-    for row, n, buckets, owners in features(texts, settings):
+    for good, (row, n, buckets, owners) in ((good, part) for texts, good in samples for part in features(texts, settings)):
         both, counts = np.unique(owners << settings.buckets_log2 | buckets, return_counts=True)
         used, counts = (both & ((1 << settings.buckets_log2) - 1)).astype(np.uint32), counts.astype(np.float32)
         cuts = np.searchsorted(both, np.arange(n + 1) << settings.buckets_log2)
@@ -93,24 +96,24 @@ def train(texts: pa.Array, good: np.ndarray, settings: Settings, seed: int = 3)
     return (vectors @ (output[1] - output[0])).astype(np.float32)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Adds ``score`` (0 to 1, higher: label 1 is likelier) to the documents.
+def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(), score_column: str = "score") -> DataFrame:
+    """Adds ``score_column`` (0 to 1, higher: label 1 is likelier) to the documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; nulls are ignored). The model learns
     from at most ``sample_rows`` of them, chosen by hash, and reads nothing but ``text``.
     Null texts are scored as empty ones; without labels every score is 0.5. All other
-    columns stay as they are, but for one named ``score``, which is replaced.
+    columns stay as they are, but for one named like the score, which is replaced.
     """
     chosen = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_good")) \
         .distinct().orderBy(F.xxhash64("_id"), "_good").limit(settings.sample_rows)
     rows = docs.select(F.col("doc_id").alias("_id"), F.col("text").cast("binary").alias("text")) \
-        .where(F.octet_length("text") <= settings.sample_text_bytes).join(F.broadcast(chosen), "_id") \
+        .join(F.broadcast(chosen), "_id") \
         .orderBy("_id", "_good").limit(settings.sample_rows).select("text", "_good")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = pa.Table.from_batches(batches, schema=pa.schema([("text", pa.binary()), ("good", pa.int32())]))
-        if sample.num_rows:
-            weights = train(sample.column(0).combine_chunks(), sample.column(1).to_numpy(), settings)
+        first = next((b for b in batches if b.num_rows), None)
+        if first:
+            weights = train(((b.column(0), b.column(1).to_numpy()) for b in chain([first], batches)), settings)
             yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], names=["weights"])
 
     # The sample is bounded, so one task trains; without labels every score is 0.5.
@@ -118,18 +121,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
     weights = np.frombuffer(learnt.weights, dtype=np.float32) if learnt else np.zeros(1 << settings.buckets_log2, dtype=np.float32)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
-    others = [c for c in docs.columns if c != "score"]
-    schema = docs.select(*others).schema.add("score", "double")
+    others = [c for c in docs.columns if c != score_column]
+    schema = docs.select(*others).schema.add(score_column, "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros(batch.num_rows)
-            for row, n, buckets, owners in features(batch.column("_text"), settings):
+            for row, n, buckets, owners in features(batch.columns[-1], settings):
                 sums = np.bincount(owners, weights=model.value[buckets], minlength=n)
                 scores[row:row + n] = 1 / (1 + np.exp(-sums / np.bincount(owners, minlength=n)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names=schema.names)
 
-    return docs.select(*others, F.col("text").cast("binary").alias("_text")).mapInArrow(run, schema)
+    own = "_" * max(map(len, docs.columns)) + "text"  # longer than any column of the documents
+    return docs.select(*others, F.col("text").cast("binary").alias(own)).mapInArrow(run, schema)
 
 
 def held_out(column: str = "doc_id"):
