@@ -9,11 +9,12 @@ the emptiest sequences run empty.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from darkstore.llm.scratch import Scratch
 from darkstore.llm.tokens import default_tokenizer, load
 
 END_ID = 2
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 def cut_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, end_id: int = END_ID,
@@ -34,8 +36,16 @@ def cut_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None =
     one piece of one token. Only documents above the capacity are cut; all their pieces
     are full but the first, which takes what is left over.
     """
+    return _documents(docs).mapInArrow(_cutter(capacity, tokenizer, end_id, with_ids), _PIECES + ", ids array<int>" * with_ids)
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def _cutter(capacity: int, tokenizer: str | None, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     path = tokenizer or default_tokenizer()
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    names = [f.split()[0] for f in _PIECES.split(", ")] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, _ = load(path)
@@ -43,7 +53,7 @@ def cut_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None =
             for at in range(0, batch.num_rows, 256):
                 rows, ids = [], []
                 for doc, text in zip(*(c.slice(at, 256).to_pylist() for c in batch.columns), strict=True):
-                    own = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                    own = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                     cuts = [0, *range(len(own) % capacity or capacity, len(own) + 1, capacity)] if len(own) > capacity \
                         else [0, len(own)]
                     for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -54,10 +64,9 @@ def cut_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None =
                 if with_ids:
                     ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(run, schema)
+    return run
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 50_000) -> DataFrame:
@@ -178,11 +187,46 @@ def _improve(sequences: list[list[int]], lengths: list[int], capacity: int) -> l
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
     """Cut and pack documents: the pieces of :func:`cut_documents` with their places.
 
-    Pieces with their ids are packed in smaller groups, so that a task needs no more memory for them.
+    Pieces that carry their ids are packed by the task that tokenised them, so that ids are
+    neither stored nor moved in between; other pieces are dealt anew, as in :func:`pack_pieces`.
+    Null and empty texts are pieces of one token, repeated rows are packed each, an empty
+    table gives no rows, and columns besides ``doc_id`` and ``text`` are left out.
     """
+    if with_ids:
+        return _pack_where_cut(docs, capacity, tokenizer)
     scratch = Scratch(docs.sparkSession, "packing")
-    pieces = scratch.write(cut_documents(docs, capacity, tokenizer, with_ids=with_ids), "pieces")
-    return pack_pieces(pieces, capacity, 10_000 if with_ids else 50_000)
+    return pack_pieces(scratch.write(cut_documents(docs, capacity, tokenizer, with_ids=False), "pieces"), capacity)
+
+
+def _pack_where_cut(docs: DataFrame, capacity: int, tokenizer: str | None, group_tokens: int = 8 << 20) -> DataFrame:
+    """Pack groups of about ``group_tokens`` consecutive tokens; each leaves at most a few sequences part-full."""
+    cut = _cutter(capacity, tokenizer, END_ID, True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = TaskContext.get().partitionId() << 40  # a task that is run again gives the same numbers
+        held, tokens = [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            nonlocal used
+            places = pack([n for b in held for n in b.column("length").to_pylist()], capacity)
+            at = 0
+            for b in held:
+                own = places[at:at + b.num_rows]
+                at += b.num_rows
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(own[:, 0] + used), pa.array(own[:, 1])],
+                                                 names=[*b.schema.names, "sequence_id", "offset"])
+            used += int(places[:, 0].max()) + 1
+
+        for batch in cut(batches):
+            held.append(batch)
+            tokens += len(batch.column("ids").flatten())
+            if tokens >= group_tokens:
+                yield from packed()
+                held, tokens = [], 0
+        if held:
+            yield from packed()
+
+    return _documents(docs).mapInArrow(run, f"{_PIECES}, ids array<int>, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

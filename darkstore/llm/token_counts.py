@@ -36,7 +36,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str | None = None, separato
                 for doc, text in zip(*(c.slice(at, 256).to_pylist() for c in batch.columns), strict=True):
                     text = text or ""
                     data = text.encode()
-                    spans = np.concatenate([[0], np.cumsum(lengths[encoder.encode_to_numpy(text, disallowed_special=())])])
+                    spans = np.concatenate([[0], np.cumsum(lengths[encoder.encode_to_numpy(text, allowed_special="all")])])
                     bounds = _bounds(data, mark)
                     # Bytes that go on with a character don't count as characters.
                     letters = np.concatenate([[0], np.cumsum(np.frombuffer(data, dtype=np.uint8) & 0xC0 != 0x80)])[bounds]

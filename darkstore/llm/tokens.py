@@ -23,21 +23,22 @@ def load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder of a ``tokenizers`` JSON file, and each id's length in bytes.
 
     ``tiktoken`` gives the same ids several times faster where ids follow the order of
-    merges, which is checked. Strings of special tokens in a text are ordinary text.
+    merges, which is checked. Special tokens written out in a text are these tokens; pass
+    ``allowed_special="all"`` when encoding.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     letters = _letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
     merges = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
     vocabulary = model["model"]["vocab"]
     if any(vocabulary["".join(m)] != i for i, m in enumerate(merges, 256)):
         raise ValueError(f"{path}: ids don't follow the order of merges")
-    lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-    for token, i in ranks.items():
+    lengths = np.zeros(max(*ranks.values(), *special.values()) + 1, dtype=np.int64)
+    for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
         lengths[i] = len(token)
-    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
+    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special), lengths
 
 
 def _letters() -> dict[str, int]:
