@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -116,7 +116,18 @@ class Normalised:
         return self.old[k] + place - self.new[k]
 
     def touched(self, start: int, end: int) -> bool:
-        return any(a < end and (b > start or a == b >= start) for a, b in self.edited)
+        """Whether a replacement lies in the span; the last one that starts before its end reaches furthest."""
+        k = bisect_left(self.edited, (end,)) - 1
+        if k < 0:
+            return False
+        a, b = self.edited[k]
+        return b > start or a == b == start
+
+
+def _covered(spans: list[Span], start: int, end: int) -> bool:
+    """Whether one of the ordered, separate spans holds all from ``start`` to ``end``."""
+    k = bisect_right(spans, start, key=lambda s: s[0]) - 1
+    return k >= 0 and end <= spans[k][1]
 
 
 def _letters(text: str) -> list[tuple[int, int, str]]:
@@ -156,7 +167,7 @@ def _digits(text: str) -> list[tuple[int, int, str]]:
             addresses.append(m.span())
             edits += parts
     for run in _DIGIT_RUN.finditer(text):
-        words = [w for w in _DIGIT_WORD.finditer(text, *run.span()) if not any(a <= w.start() < b for a, b in addresses)]
+        words = [w for w in _DIGIT_WORD.finditer(text, *run.span()) if not _covered(addresses, w.start(), w.start() + 1)]
         for word, after in zip(words, [*words[1:], None], strict=False):
             # The gap up to the next digit goes too, so that any separators between them do no harm.
             end = after.start() if after and not re.search(r"[^ ,.-]", text[word.end():after.start()]) else word.end()
@@ -182,7 +193,7 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
             for step in reversed(steps):
                 touched = touched or step.touched(start, end)
                 start, end = step.source(start, end)
-            if touched and not any(x <= start and end <= y for x, y in plain[kind]):
+            if touched and not _covered(plain[kind], start, end):
                 found[kind].append((start, end))
     return found
 
