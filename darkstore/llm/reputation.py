@@ -39,7 +39,11 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def registered_domain(host: Column) -> tuple[Column, Column]:
-    """The domain that was registered and the suffix it lies under; an address or a single label is its own domain."""
+    """The domain that was registered and the suffix it lies under; an address or a single label is its own domain.
+
+    A user name before the host and a port after it are no part of either.
+    """
+    host = F.regexp_replace(host, "^.*@|:[0-9]*$", "")
     suffix = F.regexp_extract(host, rf"((?:\.(?:{_SECOND_LEVEL}))?\.[a-z]{{2}}|\.[^.]*)$", 1)
     domain = F.regexp_extract(host, rf"([^.]+(?:(?:\.(?:{_SECOND_LEVEL}))?\.[a-z]{{2}}|\.[^.]*))$", 1)
     own = (domain == "") | host.rlike(r"^[0-9.:]+$")

@@ -106,11 +106,30 @@ def test_quality_is_learnt_and_others_are_left_alone(spark):
     assert [x.score for x in unlabelled] == [0.5]
 
 
+def test_quality_is_learnt_from_long_texts_too(spark):
+    r = random.Random(6)
+    docs = [(i, sentence(r, 4000) if i % 2 else " ".join(f"{w}%%" for w in sentence(r, 4000).split()), 7.0, "x") for i in range(40)]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string, score double, _text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id bigint, quality int")
+    found = score_quality(table, labels, score_column="quality").collect()
+    assert len(found) == 40 and all((x.quality > 0.5) == (x.doc_id % 2 == 1) for x in found)
+    assert all(x.score == 7.0 and x._text == "x" for x in found)
+
+
+def test_places_of_packed_pieces_need_few_sequences(spark, texts):
+    table = rows(spark, {i: sentence(random.Random(i), i % 90) for i in range(600)}).repartition(3)
+    for with_ids in (True, False):
+        packed = pack_documents(table, capacity=128, with_ids=with_ids)
+        found = packed.agg(F.countDistinct("sequence_id").alias("used"), F.sum("length").alias("tokens"), F.countDistinct("doc_id").alias("n")).first()
+        assert found.n == 600 and found.used <= found.tokens / 128 * 1.02 + 3
+
+
 def test_packed_pieces_restore_every_document(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     from darkstore.llm.tokens import default_tokenizer
 
     reference = tokenizers.Tokenizer.from_file(default_tokenizer())
+    texts = texts | {900: "<|endoftext|>", 901: "one <|endoftext|> two  <|endoftext|><|endoftext|>\nthree<|endoftext"}
     packed = pack_documents(rows(spark, texts), capacity=128).collect()
     for i, text in texts.items():
         pieces = sorted((x for x in packed if x.doc_id == i), key=lambda x: x.piece)

@@ -23,6 +23,16 @@ def test_every_stage_takes_effect(spark, sf_small, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
 
 
+def test_columns_named_like_those_of_the_stages_come_through(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(60) \
+        .selectExpr("*", "7.5D as score", "1 as _row", "2 as _size", "3 as _text", "4 as _dropped", "5 as _text_id").cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_small)
+        assert kept.columns == docs.columns
+        found = kept.select("score", "_row", "_size", "_text", "_dropped", "_text_id").distinct().collect()
+        assert [tuple(r) for r in found] == [(7.5, 1, 2, 3, 4, 5)]
+
+
 def test_rows_with_missing_or_repeated_ids_are_judged_one_by_one(spark, sf_small):
     leak = spark.read.parquet(f"{sf_small}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
     copied, own, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("copied", "own", "other"))

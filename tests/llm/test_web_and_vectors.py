@@ -7,10 +7,11 @@ import zipfile
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from darkstore.llm.links import connected_components
-from darkstore.llm.personal_data import disguised_spans, find_personal_data, plain_spans
-from darkstore.llm.reputation import host_reputation, judge_pages
+from darkstore.llm.personal_data import Normalised, disguised_spans, find_personal_data, plain_spans
+from darkstore.llm.reputation import host_reputation, judge_pages, registered_domain
 from darkstore.llm.scratch import Scratch
 from darkstore.llm.vector_duplicates import Settings, link_similar_vectors
 from darkstore.llm.web_archives import members, read_packages, write_packages
@@ -111,6 +112,24 @@ def test_unlabelled_hosts_follow_their_domain(spark):
     assert share["new.bad.com"] < 0.3 < 0.7 < share["new.fine.com"]
 
 
+def test_registered_domains_leave_out_ports_and_user_names(spark):
+    hosts = {"a.example.co.uk:8080": "example.co.uk", "me:x@b.example.com": "example.com", "shop.de:": "shop.de", "10.0.0.1:80": "10.0.0.1",
+             "localhost:1": "localhost", "": ""}
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    found = table.select("host", registered_domain(F.col("host"))[0].alias("domain")).collect()
+    assert {r.host: r.domain for r in found} == hosts
+
+
+def test_spans_know_the_replacements_that_they_touch():
+    random = np.random.default_rng(8)
+    for _ in range(200):
+        cuts = sorted(random.choice(40, 8, replace=False).tolist())
+        text = Normalised("x" * 40, [(a, b, "y" * int(random.integers(0, 3))) for a, b in zip(cuts[::2], cuts[1::2], strict=True)])
+        for start in range(len(text.text)):
+            for end in range(start + 1, len(text.text) + 1):
+                assert text.touched(start, end) == any(a < end and (b > start or a == b >= start) for a, b in text.edited)
+
+
 def test_personal_data_plain_and_disguised(spark):
     cases = {
         "write to jo.doe+x@mail.example.org, or a@b": ["jo.doe+x@mail.example.org"],
