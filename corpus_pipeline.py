@@ -17,15 +17,17 @@ from darkstore.llm.quality import PREDICT_FROM, score_quality
 from darkstore.llm.scratch import Scratch
 
 
-def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """The documents with a written number of each row, as ids may be missing or repeated."""
-    return Scratch(docs.sparkSession, name).write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def _numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The documents with a written number of each row, as ids may be missing or repeated, and that column's name."""
+    row = "_" * max(map(len, docs.columns)) + "row"  # longer than any column of the documents
+    return Scratch(docs.sparkSession, name).write(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored.where(F.col("score") >= PREDICT_FROM).select(*docs.columns)
+    score = "_" * max(map(len, docs.columns)) + "score"  # longer than any column of the documents
+    scored = score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), score_column=score)
+    return scored.where(F.col(score) >= PREDICT_FROM).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,19 +37,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id; any id counts before a missing one."""
-    rows = _numbered(docs, "near-duplicate-rows")
-    groups = link_near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, row = _numbered(docs, "near-duplicate-rows")
+    groups = link_near_duplicates(rows, id_column=row).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rows that hold no passage of the benchmark."""
-    rows = _numbered(docs, "benchmark-rows")
-    leaks = find_benchmark_passages(rows.withColumn("doc_id", F.col("_row")), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaks = leaks.select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs, "benchmark-rows")
+    leaks = find_benchmark_passages(rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = leaks.select(F.col("doc_id").alias(row)).distinct()
+    return rows.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
