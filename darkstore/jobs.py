@@ -214,6 +214,15 @@ def category_contribution(spark, folder):
     return products.category_contribution(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
 
 
+def stock_low_points(spark, folder):
+    return products.stock_low_points(_t(spark, folder, "inventory"), _t(spark, folder, "order_items"),
+                                     _t(spark, folder, "shop_orders"))
+
+
+def reorder_reminders(spark, folder):
+    return customers.reorder_reminders(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"))
+
+
 def stock_sell_through(spark, folder):
     return products.stock_sell_through(_t(spark, folder, "inventory"), _t(spark, folder, "order_items"),
                                        _t(spark, folder, "shop_orders"))
@@ -367,6 +376,10 @@ def frequently_bought_together(spark, folder):
     return baskets.frequently_bought_together(_t(spark, folder, "order_items"))
 
 
+def basket_pairs_by_category(spark, folder):
+    return baskets.basket_pairs_by_category(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
+
+
 # Ingestion and current state
 
 def ingest_raw_tables(spark, folder):
@@ -447,6 +460,10 @@ def churn_prediction(spark, folder):
                                    _t(spark, folder, "deliveries"), _t(spark, folder, "feedback"))
 
 
+def delay_causes(spark, folder):
+    return models.delay_causes(_t(spark, folder, "deliveries"), _t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
+
+
 def demand_forecast(spark, folder):
     return models.demand_forecast(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"),
                                   _t(spark, folder, "products"))

@@ -91,3 +91,32 @@ SELECT product_a, product_b, orders_together,
        (orders_together / n) / ((pa.c / n) * (pb.c / n)) AS lift
 FROM pr JOIN p pa ON pa.product_id = pr.product_a JOIN p pb ON pb.product_id = pr.product_b, n
 """
+
+
+def basket_pairs_by_category(order_items: DataFrame, products: DataFrame, min_orders: int = 20) -> DataFrame:
+    """Category pairs found together in at least ``min_orders`` baskets, for shelf placement.
+
+    A basket is the set of categories of an order's products; lines of unknown products don't count.
+    """
+    catalogue = products.where(F.col("category").isNotNull()).select("product_id", "category").distinct()
+    # A category takes a product's place; a basket then has a few rows at most.
+    categories = (order_items.select("order_id", "product_id").join(catalogue, "product_id")
+                  .select("order_id", F.col("category").alias("product_id")))
+    return (frequently_bought_together(categories, min_orders)
+            .withColumnsRenamed({"product_a": "category_a", "product_b": "category_b"}))
+
+
+BASKET_PAIRS_BY_CATEGORY_SQL = """
+WITH b AS (SELECT DISTINCT l.order_id, p.category FROM order_items l JOIN products p ON l.product_id = p.product_id),
+n AS (SELECT COUNT(DISTINCT order_id) AS n FROM b),
+c AS (SELECT category, COUNT(*) AS c FROM b GROUP BY category),
+pr AS (SELECT x.category AS category_a, y.category AS category_b, COUNT(*) AS orders_together
+       FROM b x JOIN b y ON x.order_id = y.order_id AND x.category < y.category
+       GROUP BY 1, 2 HAVING COUNT(*) >= 20)
+SELECT category_a, category_b, orders_together,
+       orders_together / n AS support,
+       orders_together / ca.c AS confidence_a_to_b,
+       orders_together / cb.c AS confidence_b_to_a,
+       (orders_together / n) / ((ca.c / n) * (cb.c / n)) AS lift
+FROM pr JOIN c ca ON ca.category = pr.category_a JOIN c cb ON cb.category = pr.category_b, n
+"""

@@ -537,3 +537,42 @@ g AS (SELECT CASE WHEN d.delivery_status IS NULL THEN 'unknown' WHEN lower(trim(
 SELECT *, CAST(CAST((2 * returned * 10000 + customers) // (2 * customers) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(7,2)) AS returned_pct
 FROM g
 """
+
+
+def reorder_reminders(orders: DataFrame, order_items: DataFrame, min_days: int = 3) -> DataFrame:
+    """When each customer is due to buy a regular product again, by the median gap between purchases.
+
+    Products bought on at least ``min_days`` dates are regular. A customer's dates of one
+    product are collected as a set, which never has more entries than the calendar has days.
+    """
+    if min_days < 2:
+        raise ValueError("min_days must be at least 2, as one date has no gap")
+    bought = current_orders(orders).where(F.col("customer_id").isNotNull()) \
+        .select("order_id", "customer_id", F.to_date("order_date").alias("day"))
+    days = (order_items.where(F.col("quantity") > 0).select("order_id", "product_id").join(bought, "order_id")
+            .groupBy("customer_id", "product_id").agg(F.array_sort(F.collect_set("day")).alias("days"))
+            .where(F.size("days") >= min_days))
+    gaps = F.array_sort(F.zip_with(F.slice("days", 2, F.size("days")), F.slice("days", 1, F.size("days") - 1),
+                                   lambda later, earlier: F.date_diff(later, earlier)))
+    n = F.size("gaps")
+    middle = F.get("gaps", F.floor((n - 1) / 2).cast("int")) + F.get("gaps", F.floor(n / 2).cast("int"))
+    last = F.element_at("days", -1)
+    return (days.withColumn("gaps", gaps).withColumn("two_gaps", middle)
+            .select("customer_id", "product_id", F.size("days").cast("bigint").alias("buying_days"), last.alias("last_bought"),
+                    (F.col("two_gaps") / 2).cast("decimal(10,1)").alias("usual_gap_days"),
+                    F.date_add(last, F.ceil(F.col("two_gaps") / 2).cast("int")).alias("due_date")))
+
+
+REORDER_REMINDERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_orders),
+m AS (SELECT order_id, MAX(updated_at) AS mu FROM d GROUP BY order_id),
+cur AS (SELECT d.* FROM d JOIN m ON d.order_id = m.order_id AND d.updated_at = m.mu),
+b AS (SELECT DISTINCT cur.customer_id, l.product_id, CAST(cur.order_date AS DATE) AS day
+      FROM order_items l JOIN cur ON l.order_id = cur.order_id
+      WHERE l.quantity > 0 AND cur.customer_id IS NOT NULL),
+g AS (SELECT *, day - LAG(day) OVER (PARTITION BY customer_id, product_id ORDER BY day) AS gap FROM b)
+SELECT customer_id, product_id, COUNT(*) AS buying_days, MAX(day) AS last_bought,
+       CAST(MEDIAN(gap) AS DECIMAL(10,1)) AS usual_gap_days,
+       MAX(day) + CAST(CEIL(MEDIAN(gap)) AS INTEGER) AS due_date
+FROM g GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""

@@ -414,3 +414,44 @@ SELECT basket_size, orders,
             * 0.01 AS DECIMAL(14,2)) AS avg_order_value
 FROM i
 """
+
+
+def stock_low_points(inventory: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product: the least opening stock that its sales need, the day its stock ran lowest, and the closing stock.
+
+    Undamaged receipts come in and order lines go out on the order's date, all stores
+    together; receipts serve the sales of their day. Movements are summed per product and
+    day first, so the running balance of even the best-selling product has a row per day.
+    """
+    received = (inventory.distinct()
+                .select("product_id", F.col("date").alias("day"),
+                        (F.col("stock_received") - F.coalesce("damaged_stock", F.lit(0))).cast("bigint").alias("units")))
+    order_day = current_orders(orders).select("order_id", F.to_date("order_date").alias("day"))
+    sold = (order_items.distinct().join(order_day, "order_id")
+            .select("product_id", "day", (-F.col("quantity")).cast("bigint").alias("units")))
+    days = received.unionByName(sold).groupBy("product_id", "day").agg(F.sum("units").alias("units"))
+    so_far = F.sum("units").over(Window.partitionBy("product_id").orderBy("day"))
+    found = (days.withColumn("balance", so_far).groupBy("product_id")
+             .agg(F.min(F.struct("balance", "day")).alias("lowest"), F.max(F.struct("day", "balance")).alias("last")))
+    opening = F.greatest(F.lit(0), -F.col("lowest.balance")).cast("bigint")
+    return found.select("product_id", opening.alias("opening_stock"), F.col("lowest.day").alias("lowest_day"),
+                        (opening + F.col("last.balance")).alias("closing_stock"))
+
+
+STOCK_LOW_POINTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_orders),
+m AS (SELECT order_id, MAX(updated_at) AS mu FROM d GROUP BY order_id),
+cur AS (SELECT d.* FROM d JOIN m ON d.order_id = m.order_id AND d.updated_at = m.mu),
+mv AS (SELECT product_id, date AS day, stock_received - COALESCE(damaged_stock, 0) AS units
+       FROM (SELECT DISTINCT * FROM inventory) i
+       UNION ALL
+       SELECT l.product_id, CAST(cur.order_date AS DATE), -l.quantity
+       FROM (SELECT DISTINCT * FROM order_items) l JOIN cur ON l.order_id = cur.order_id),
+g AS (SELECT product_id, day, SUM(units) AS units FROM mv GROUP BY 1, 2),
+b AS (SELECT *, SUM(units) OVER (PARTITION BY product_id ORDER BY day) AS balance FROM g),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY balance, day) AS low,
+             ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY day DESC) AS late FROM b)
+SELECT x.product_id, CAST(GREATEST(0, -x.balance) AS BIGINT) AS opening_stock, x.day AS lowest_day,
+       CAST(GREATEST(0, -x.balance) + y.balance AS BIGINT) AS closing_stock
+FROM r x JOIN r y ON x.product_id = y.product_id AND x.low = 1 AND y.late = 1
+"""

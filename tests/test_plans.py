@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "area_name_variants", "table_census", "null_profile", "duplicate_report", "referential_integrity",
     "delay_consistency", "damage_consistency", "join_fanout", "reconcile_orders_to_lines",
     "approx_distinct_customers_by_month", "approx_delay_quantiles", "approx_order_value_quantiles",
-    "frequently_bought_together", "order_drill_through",
+    "frequently_bought_together", "order_drill_through", "basket_pairs_by_category", "stock_low_points", "reorder_reminders",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
