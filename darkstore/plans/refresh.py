@@ -9,10 +9,11 @@ Each dataset is a lazy plan over the raw tables. A rerun replaces the published
 copies: the refresh by switching to a new version, the analysis run by overwriting. The datasets are independent and
 mostly small, so up to ``concurrent_jobs`` of them are written at once, each
 from its own thread; Spark runs the jobs side by side and a small dataset no
-longer leaves the rest of the executors idle. The source tables are read once per
-dataset; Spark prunes their columns per plan. The report refresh collapses the
-order feed to current orders once, into a written table that the current-order
-datasets read. The returned report has one row
+longer leaves the rest of the executors idle. The analysis run reads the source
+tables once per dataset; Spark prunes their columns per plan. The report refresh
+first deals the tables with an order_id out by it, once for all datasets: what a
+dataset does per order (the latest version, distinct lines, joins) then needs no
+shuffle of its own. The returned report has one row
 per dataset with its row count, read back from the written table.
 """
 
@@ -20,10 +21,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +40,15 @@ from darkstore.plans import facts
 
 Tables = dict[str, DataFrame]
 
+# Rows of the largest table that a task of the report refresh gets at most, on average.
+ROWS_PER_TASK = 500_000
+
 
 def report_pages(t: Tables, current: DataFrame | None = None) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     """The datasets of each report page, as plans over the raw tables ``t``.
 
     Datasets defined on current orders read ``current`` when given (the order
-    feed already collapsed to one row per order, e.g. a written table); their
+    feed already collapsed to one row per order, e.g. a kept table); their
     own collapse to current orders then leaves it unchanged. Datasets defined on
     every stored order row read the raw feed.
     """
@@ -145,6 +151,17 @@ def _publish(spark: SparkSession, datasets: list[tuple[str | None, str, Callable
         return list(pool.map(publish, datasets))
 
 
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed once and kept on the executors' disks until the end of the block."""
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.count()  # from now on Spark knows how the kept rows are partitioned and sorted
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str,
                       concurrent_jobs: int = 4) -> DataFrame:
     """Recompute every report dataset and publish them together; one report row per dataset.
@@ -154,17 +171,25 @@ def dashboard_refresh(spark: SparkSession, tables: Tables, out_root: str,
     refresh that fails half-way changes nothing for readers, and readers of the previous
     version are not disturbed. Old versions stay until someone removes them.
 
-    The current orders are collapsed once and written; the datasets defined on current
-    orders read that table instead of each collapsing the raw feed again.
+    Most datasets need the rows of an order together. The tables with an order_id are dealt
+    out by it once and kept for the run; Spark knows how the kept rows lie and shuffles only
+    what a dataset sums up by other keys. The current orders are collapsed once, too, and
+    written beside the datasets.
     """
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = os.path.join(out_root, "versions", version)
-    current_path = os.path.join(folder, "_current_orders")
-    facts.orders_current_state(tables["shop_orders"]).write.parquet(current_path)
-    current = spark.read.parquet(current_path)
-    datasets = [(page, name, build) for page, builds in report_pages(tables, current).items()
-                for name, build in builds.items()]
-    rows = _publish(spark, datasets, folder, concurrent_jobs)
+    per_order = {name: table for name, table in tables.items() if "order_id" in table.columns}
+    # The same number for all tables, so that their partitions match; it grows with the largest, and a task's memory doesn't.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     max(table.count() for table in per_order.values()) // ROWS_PER_TASK)
+    with ExitStack() as run:
+        by_order = tables | {name: run.enter_context(_kept(table.repartition(partitions, "order_id")))
+                             for name, table in per_order.items()}
+        current = run.enter_context(_kept(facts.orders_current_state(by_order["shop_orders"])))
+        current.write.parquet(os.path.join(folder, "_current_orders"))
+        datasets = [(page, name, build) for page, builds in report_pages(by_order, current).items()
+                    for name, build in builds.items()]
+        rows = _publish(spark, datasets, folder, concurrent_jobs)
     # One row per published dataset.
     report = spark.createDataFrame(rows, "page string, dataset string, rows bigint, path string")
     report.coalesce(1).write.parquet(os.path.join(out_root, "reports", f"version={version}"))

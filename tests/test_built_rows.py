@@ -236,6 +236,29 @@ def test_a_failed_refresh_leaves_the_published_datasets(spark, tmp_path, monkeyp
     assert spark.read.parquet(before[0].path).count() == 3
 
 
+def test_datasets_of_a_refresh_need_no_shuffle_by_order(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2024, 1, 1)
+    tables = {"shop_orders": spark.createDataFrame([(i % 7, 1, day, Decimal("1.00"), "Card", day) for i in range(20)], schema_of("shop_orders")),
+              "order_items": spark.createDataFrame([(i % 7, i % 3, 1, 1, Decimal("1.00"), Decimal("0")) for i in range(20)], schema_of("order_items"))}
+    plans = []
+
+    def pages(t, current):
+        per_order = (t["order_items"].distinct(), t["order_items"].groupBy("order_id").count(), facts.orders_current_state(current),
+                     t["order_items"].distinct().hint("merge").join(current, "order_id"))
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in per_order)
+        return {"page": {"lines": lambda: per_order[0], "orders": lambda: per_order[2]}}
+
+    monkeypatch.setattr(refresh, "report_pages", pages)
+    assert [r.rows for r in refresh.dashboard_refresh(spark, tables, str(tmp_path)).collect()] == [20, 7]
+    for plan in plans:
+        kept_at = None  # the depth of the kept rows; what is below was done once, for all datasets
+        for line in plan.splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            if kept_at is None or depth <= kept_at:
+                assert "Exchange" not in line, plan
+                kept_at = depth if "InMemoryRelation" in line else None
+
+
 def test_kmeans_clusters_cover_all_ordering_customers(spark):
     folder = os.path.join(data_root(), "sf0.001")
     seg = jobs.customer_kmeans_segments(spark, folder)
