@@ -8,22 +8,22 @@ Apriori way first, which keeps the answer exact: a pair can be in at least
 1. ``(order_id, product_id)`` is made distinct (repeated lines count once);
 2. per product, the number of baskets holding it; products below
    ``min_orders`` are dropped before any pair is formed;
-3. the surviving basket rows are self-joined on ``order_id`` with
-   ``product_a < product_b``. An ordinary basket is joined whole: both sides
-   are partitioned by ``order_id``, one exchange, and a staple product on a
-   tenth of all lines is not a join key, so it causes no skew. A basket with
-   more than ``block_size`` frequent products (a bulk or bad order; one such
-   order may hold a large share of all lines) would put all of its pairs in
-   one task, so its products are hashed into ``ceil(size / block_size)``
-   blocks and the join key becomes ``(order_id, block of a, block of b)``:
-   each product row is repeated once per block of the other side, every pair
-   is formed in exactly one block pair, and the block pairs spread over tasks;
-4. pairs are counted with a partial (map-side) aggregation before the shuffle,
-   so a hot pair is combined per task, and filtered to ``min_orders``.
+3. every pair of the surviving products of a basket is formed, an ordinary basket
+   at once. A basket with more than ``block_size`` frequent products (a bulk or bad
+   order; one such order may hold a large share of all lines) would put all of its
+   pairs in one task, so its products are hashed into ``ceil(size / block_size)``
+   blocks and every two blocks (or one with itself) are a unit of their own: each
+   product row is repeated once per block, every pair is formed in exactly one unit,
+   and the units spread over tasks. A staple product on a tenth of all lines is no
+   key here, so it causes no skew;
+4. pairs are counted in the task that forms them before they are shuffled, so a hot
+   pair is combined per task, then summed and filtered to ``min_orders``. A task's
+   memory follows the number of different pairs it counts, so the number of tasks
+   follows the number of pairs.
 
 The per-product basket counts are joined back to the pairs by product id; the
-frequent-product table has at most one row per catalogue product. The number
-of baskets is a single figure computed first.
+frequent-product table has at most one row per catalogue product. The numbers of
+baskets and pairs are two figures computed first.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Lines that a task compares, and pairs that one forms or counts, at most, on average.
+LINES_PER_TASK = 500_000
+PAIRS_PER_TASK = 1_000_000
+
 
 def frequently_bought_together(order_items: DataFrame, min_orders: int = 20,
                                block_size: int = 1024) -> DataFrame:
@@ -39,13 +43,21 @@ def frequently_bought_together(order_items: DataFrame, min_orders: int = 20,
         raise ValueError("min_orders must be at least 1")
     if block_size < 2:
         raise ValueError("block_size must be at least 2")
-    baskets = order_items.select("order_id", "product_id").distinct()
-    # One number: the count of baskets, brought to the driver as a literal.
-    n_baskets = baskets.select(F.count_distinct("order_id")).first()[0] or 0
+    least_tasks = int(order_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = order_items.select("order_id", "product_id")
+    baskets = lines.repartition(max(least_tasks, lines.count() // LINES_PER_TASK), "order_id", "product_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    frequent = per_product.where(F.col("baskets") >= min_orders)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    pairs = _pair_counts(kept, block_size).where(F.col("orders_together") >= min_orders)
+    # Hashed, so that the baskets need no sorting to meet it.
+    frequent = per_product.where(F.col("baskets") >= min_orders).hint("shuffle_hash")
+    # Two numbers, brought to the driver: baskets, and pairs of frequent products in them.
+    size = F.col("size")
+    n_baskets, n_pairs = (baskets.where(F.col("order_id").isNotNull()).join(frequent, "product_id", "left")
+                          .groupBy("order_id").agg(F.count("baskets").alias("size"))
+                          .agg(F.count("order_id"), F.sum((size * (size - 1) / 2).cast("bigint"))).first())
+    tasks = max(least_tasks, (n_pairs or 0) // PAIRS_PER_TASK)
+    kept = (baskets.where(F.col("order_id").isNotNull())
+            .join(frequent.select("product_id").hint("shuffle_hash"), "product_id", "left_semi"))
+    pairs = _pair_counts(kept, block_size, tasks).where(F.col("orders_together") >= min_orders)
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
     together = F.col("orders_together").cast("double")
@@ -59,22 +71,31 @@ def frequently_bought_together(order_items: DataFrame, min_orders: int = 20,
                     (support / ((F.col("baskets_a") / n) * (F.col("baskets_b") / n))).alias("lift")))
 
 
-def _pair_counts(kept: DataFrame, block_size: int) -> DataFrame:
+def _pair_counts(kept: DataFrame, block_size: int, tasks: int) -> DataFrame:
     """Baskets holding each product pair, from distinct ``(order_id, product_id)`` rows."""
     # Products of a basket are dealt into blocks, and every two blocks (or one block with
     # itself) are a unit of their own; an ordinary basket is a single block.
-    sizes = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+    large = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > block_size)
              .select("order_id", F.ceil(F.col("size") / F.lit(block_size)).cast("int").alias("blocks")))
-    dealt = (kept.join(sizes, "order_id")
-             .withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks").cast("long")).cast("int")))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    a = dealt.select("order_id", F.col("block").alias("block_a"), others.alias("block_b"),
-                     F.col("product_id").alias("product_a"))
-    b = dealt.select("order_id", others.alias("block_a"), F.col("block").alias("block_b"),
-                     F.col("product_id").alias("product_b"))
-    return (a.join(b, ["order_id", "block_a", "block_b"])
-            .where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    # Large baskets are fewer than one in ``block_size`` lines.
+    dealt = (kept.join(F.broadcast(large), "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks").cast("long")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    unit = ("order_id", "block_a", "block_b")
+    units = (dealt.select("order_id", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
+                          F.struct("product_id", "block").alias("product"))
+             .withColumn("task", F.pmod(F.xxhash64(*unit), F.lit(tasks)).cast("int"))
+             .repartitionById(tasks, "task")
+             .groupBy("task", *unit).agg(F.collect_list("product").alias("products")))
+    formed = (units.select("task", *unit, "products", F.explode("products").alias("a"))
+              .select("task", *unit, "a", F.explode("products").alias("b"))
+              .where((F.col("a.product_id") < F.col("b.product_id"))
+                     & ((F.col("block_a") == F.col("block_b")) | (F.col("a.block") != F.col("b.block"))))
+              .select("task", F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")))
+    # The task's rows are together already, so its own counts need no shuffle.
+    return (formed.groupBy("task", "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+            .repartition(tasks, "product_a", "product_b")
+            .groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders_together")))
 
 
 FREQUENTLY_BOUGHT_TOGETHER_SQL = """

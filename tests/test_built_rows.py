@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import os
+import re
 import statistics
 from collections import Counter
 from decimal import Decimal
@@ -236,6 +237,17 @@ def test_a_failed_refresh_leaves_the_published_datasets(spark, tmp_path, monkeyp
     assert spark.read.parquet(before[0].path).count() == 3
 
 
+def test_tasks_of_the_pair_count_follow_its_pairs_and_lines(spark, monkeypatch):
+    lines = spark.range(600).selectExpr("id div 6 as order_id", "id % 6 as product_id")  # 100 baskets of 15 pairs
+    few = baskets.frequently_bought_together(lines)
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 50)
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 20)
+    many = baskets.frequently_bought_together(lines)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(product_a#\d+L, product_b#\d+L, 30\)", plan) and re.search(r"hashpartitioning\(order_id#\d+L, product_id#\d+L, 30\)", plan)
+    assert sorted(few.collect()) == sorted(many.collect()) and few.count() == 15
+
+
 def test_datasets_of_a_refresh_need_no_shuffle_by_order(spark, tmp_path, monkeypatch):
     day = dt.datetime(2024, 1, 1)
     tables = {"shop_orders": spark.createDataFrame([(i % 7, 1, day, Decimal("1.00"), "Card", day) for i in range(20)], schema_of("shop_orders")),
